@@ -59,8 +59,8 @@ def attach_fight_stats(appearances: DataFrame, totals: DataFrame,
                  .agg(F.map_from_entries(F.collect_list(F.struct("fighter_id", entry)))
                       .alias("_by_fighter")))
     joined = appearances.join(per_fight, "fight_id", "left")
-    own = F.col("_by_fighter").getItem(F.col("fighter_id"))
-    opp = F.col("_by_fighter").getItem(F.col("opponent_id"))
+    own = F.col("_by_fighter")[F.col("fighter_id")]
+    opp = F.col("_by_fighter")[F.col("opponent_id")]
     last_round = own.getField("last_round")
     return joined.select(
         *APPEARANCE_COLUMNS,
@@ -87,3 +87,40 @@ def attach_profiles(fights: DataFrame, profiles: DataFrame) -> DataFrame:
     return (fights
             .join(corner("f1", "fighter1_id"), "fighter1_id", "left")
             .join(corner("f2", "fighter2_id"), "fighter2_id", "left"))
+
+
+# SQL statements (DuckDB dialect) of the same results, for the tests.
+def _stats_list(prefix: str, alias: str) -> str:
+    return ", ".join(f"{prefix}.{s} AS {alias}{s}" for s in STATS)
+
+
+APPEARANCES_CTE = """
+apps AS (
+  SELECT fight_id, 1 AS corner, fighter1_id AS fighter_id, fighter2_id AS opponent_id,
+    fight_date,
+    CASE WHEN winner_id = fighter1_id THEN 'win' WHEN loser_id = fighter1_id THEN 'loss' END AS result,
+    method, fight_format, end_s, weight_class
+  FROM clean
+  UNION ALL
+  SELECT fight_id, 2, fighter2_id, fighter1_id, fight_date,
+    CASE WHEN winner_id = fighter2_id THEN 'win' WHEN loser_id = fighter2_id THEN 'loss' END,
+    method, fight_format, end_s, weight_class
+  FROM clean
+)"""
+
+TOTALS_CTE = """
+totals AS (
+  SELECT fight_id, fighter_id, max(round_number) AS last_round, count(*) AS n_rounds,
+    """ + ", ".join(f"sum({s}) AS {s}" for s in STATS) + """
+  FROM clean_rounds GROUP BY fight_id, fighter_id
+)"""
+
+STATS_CTE = APPEARANCES_CTE + "," + TOTALS_CTE + """,
+stats AS (
+  SELECT a.*, t.last_round, t.n_rounds, (t.last_round - 1) * 300 + a.end_s AS duration_s,
+    """ + _stats_list("t", "") + """,
+    """ + _stats_list("o", "opp_") + """
+  FROM apps a
+  LEFT JOIN totals t ON t.fight_id = a.fight_id AND t.fighter_id = a.fighter_id
+  LEFT JOIN totals o ON o.fight_id = a.fight_id AND o.fighter_id = a.opponent_id
+)"""

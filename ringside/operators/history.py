@@ -228,3 +228,95 @@ def strength_of_schedule(appearances: DataFrame, record: DataFrame) -> DataFrame
             .select("fight_id", "fighter_id",
                     ratio(F.col("s"), F.col("c")).alias("sos"),
                     F.coalesce(F.col("c"), F.lit(0)).cast("long").alias("n_rated")))
+
+
+# SQL statements (DuckDB dialect) of the same results, for the tests. They use
+# an inequality self-join (every earlier fight of the fighter) instead of the
+# ledger, so they share no logic with the DataFrame code above.
+PRIOR_ROWS_CTE = """
+prior AS (
+  SELECT a.fight_id AS at_fight, a.fighter_id AS at_fighter, a.fight_date AS at_date, p.*
+  FROM apps a LEFT JOIN stats p
+    ON p.fighter_id = a.fighter_id AND p.fight_date < a.fight_date
+)"""
+
+_OWN = "n_rounds IS NOT NULL"
+MEASURES_CTE = PRIOR_ROWS_CTE + """,
+measures AS (
+  SELECT at_fight AS fight_id, at_fighter AS fighter_id,
+    count(fight_id) AS prior_cnt,
+    count(*) FILTER (WHERE result = 'win') AS win,
+    count(*) FILTER (WHERE result = 'loss') AS loss,
+    60 * sum(sig_str_landed) FILTER (WHERE sig_str_landed IS NOT NULL AND duration_s IS NOT NULL)
+      / nullif(sum(duration_s) FILTER (WHERE sig_str_landed IS NOT NULL AND duration_s IS NOT NULL), 0) AS slpm,
+    sum(sig_str_landed) / nullif(sum(sig_str_attempts), 0) AS str_acc,
+    60 * sum(opp_sig_str_landed) FILTER (WHERE opp_sig_str_landed IS NOT NULL AND duration_s IS NOT NULL)
+      / nullif(sum(duration_s) FILTER (WHERE opp_sig_str_landed IS NOT NULL AND duration_s IS NOT NULL), 0) AS sapm,
+    1 - sum(opp_sig_str_landed) / nullif(sum(opp_sig_str_attempts), 0) AS str_def,
+    avg(td_landed) FILTER (WHERE %(own)s) AS td_avg,
+    sum(td_landed) FILTER (WHERE %(own)s) / nullif(sum(td_attempts) FILTER (WHERE %(own)s), 0) AS td_acc,
+    1 - sum(opp_td_landed) FILTER (WHERE %(own)s) / nullif(sum(opp_td_attempts) FILTER (WHERE %(own)s), 0) AS td_def,
+    avg(sub_att) FILTER (WHERE %(own)s) AS sub_avg,
+    date_diff('day', max(fight_date), any_value(at_date)) AS layoff_days
+  FROM prior GROUP BY at_fight, at_fighter
+),
+ranked_prior AS (
+  SELECT at_fight, at_fighter, result,
+    row_number() OVER (PARTITION BY at_fight, at_fighter ORDER BY fight_date DESC, fight_id DESC) AS back
+  FROM prior WHERE fight_id IS NOT NULL
+),
+form AS (
+  SELECT a.fight_id, a.fighter_id,
+    count(*) FILTER (WHERE back <= 3 AND r.result = 'win')
+      / nullif(count(*) FILTER (WHERE back <= 3 AND r.result IN ('win', 'loss')), 0) AS form_3,
+    count(*) FILTER (WHERE back <= 5 AND r.result = 'win')
+      / nullif(count(*) FILTER (WHERE back <= 5 AND r.result IN ('win', 'loss')), 0) AS form_5
+  FROM apps a LEFT JOIN ranked_prior r ON r.at_fight = a.fight_id AND r.at_fighter = a.fighter_id
+  GROUP BY a.fight_id, a.fighter_id
+),
+same_day AS (
+  SELECT a.fight_id, a.fighter_id, count(o.fight_id) AS fights_same_day
+  FROM apps a LEFT JOIN apps o ON o.fighter_id = a.fighter_id AND o.fight_date = a.fight_date
+    AND o.fight_id <> a.fight_id
+  GROUP BY a.fight_id, a.fighter_id
+)""" % {"own": _OWN}
+
+
+def _measures_sql(select: str) -> str:
+    from ringside.operators.appearances import STATS_CTE
+    from ringside.operators.ingest import CLEAN_ROUNDS_CTE
+    return "WITH" + CLEAN_ROUNDS_CTE + "," + STATS_CTE + "," + MEASURES_CTE + "\n" + select
+
+
+PRIOR_RECORD_SQL = _measures_sql(
+    "SELECT fight_id, fighter_id, prior_cnt, win, loss FROM measures")
+STRIKING_RATES_SQL = _measures_sql(
+    "SELECT fight_id, fighter_id, slpm, str_acc, sapm, str_def FROM measures")
+GRAPPLING_RATES_SQL = _measures_sql(
+    "SELECT fight_id, fighter_id, td_avg, td_acc, td_def, sub_avg FROM measures")
+RECENT_FORM_SQL = _measures_sql("SELECT fight_id, fighter_id, form_3, form_5 FROM form")
+LAYOFF_DAYS_SQL = _measures_sql(
+    "SELECT m.fight_id, m.fighter_id, m.layoff_days, s.fights_same_day "
+    "FROM measures m JOIN same_day s USING (fight_id, fighter_id)")
+STRENGTH_OF_SCHEDULE_SQL = _measures_sql("""
+SELECT a.fight_id, a.fighter_id,
+  avg(m.win / nullif(m.win + m.loss, 0)) AS sos,
+  count(m.win / nullif(m.win + m.loss, 0)) AS n_rated
+FROM apps a
+LEFT JOIN apps p ON p.fighter_id = a.fighter_id AND p.fight_date < a.fight_date
+LEFT JOIN measures m ON m.fight_id = p.fight_id AND m.fighter_id = p.opponent_id
+GROUP BY a.fight_id, a.fighter_id""")
+WIN_STREAKS_SQL = _measures_sql("""
+, seq AS (
+  SELECT fighter_id, coalesce(result = 'win', false) AS w,
+    sum(CASE WHEN coalesce(result = 'win', false) THEN 0 ELSE 1 END) OVER (
+      PARTITION BY fighter_id ORDER BY fight_date, fight_id ROWS UNBOUNDED PRECEDING) AS grp,
+    row_number() OVER (PARTITION BY fighter_id ORDER BY fight_date DESC, fight_id DESC) AS from_end
+  FROM apps
+), runs AS (
+  SELECT fighter_id, grp, count(*) FILTER (WHERE w) AS len, min(from_end) AS last_pos
+  FROM seq GROUP BY fighter_id, grp
+)
+SELECT fighter_id, CAST(max(len) AS INTEGER) AS longest_streak,
+  CAST(max(CASE WHEN last_pos = 1 THEN len END) AS INTEGER) AS current_streak
+FROM runs GROUP BY fighter_id""")

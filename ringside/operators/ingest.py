@@ -158,7 +158,7 @@ PROFILE_COLUMNS = ["fighter_id", "name", "height_in", "weight_lbs", "reach_in",
 def conform_profiles(scrapes: DataFrame) -> DataFrame:
     """Normalise name, stance and unknown weight of profile scrapes."""
     return scrapes.select(
-        F.trim(F.col("fighter_id")).alias("fighter_id"),
+        F.col("fighter_id"),
         normalise_name(F.col("name")).alias("name"),
         F.col("height_in").cast("double").alias("height_in"),
         F.when(F.col("weight_lbs") != 0, F.col("weight_lbs").cast("double")).alias("weight_lbs"),
@@ -198,3 +198,112 @@ def placeholder_ids(profiles: DataFrame) -> DataFrame:
     """Ids the source uses for opponents it could not link to a real profile."""
     return (profiles.where(F.trim(F.col("name")) == PLACEHOLDER_NAME)
             .select("fighter_id").distinct())
+
+
+# SQL statements (DuckDB dialect, raw tables as views under their names) that
+# state the same results independently of the DataFrame code; the tests
+# compare both.
+def sql_nan_to_null(expr: str) -> str:
+    """NaN to null in DuckDB; the text test survives its constant folding of isnan."""
+    return f"CASE WHEN CAST({expr} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {expr} END"
+
+
+_MEASURES_NAN_TO_NULL = ",\n".join(
+    f"  {sql_nan_to_null('r.' + s)} AS {s}" for s in STATS)
+
+CONFORMED_FIGHTS_CTE = """
+conformed AS (
+  SELECT
+    nullif(trim(fight_id), '') AS fight_id,
+    nullif(trim(event_id), '') AS event_id,
+    CASE WHEN regexp_full_match(trim(fight_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(trim(fight_date), '%Y-%m-%d')::DATE END AS fight_date,
+    nullif(trim(fight_link), '') AS fight_link,
+    nullif(trim(fighter1_id), '') AS fighter1_id,
+    nullif(trim(fighter2_id), '') AS fighter2_id,
+    nullif(trim(winner_id), '') AS winner_id,
+    nullif(trim(loser_id), '') AS loser_id,
+    lower(nullif(trim(method), '')) AS method,
+    CASE WHEN try_cast(trim(fight_format) AS DOUBLE) = floor(try_cast(trim(fight_format) AS DOUBLE))
+         THEN try_cast(try_cast(trim(fight_format) AS DOUBLE) AS INTEGER) END AS fight_format,
+    nullif(trim(fight_type), '') AS fight_type,
+    nullif(trim(referee), '') AS referee,
+    nullif(trim(end_time), '') AS end_time,
+    CASE WHEN regexp_full_match(trim(end_time), '[0-9]{1,2}:[0-5][0-9]')
+         THEN CAST(split_part(trim(end_time), ':', 1) AS INTEGER) * 60
+              + CAST(split_part(trim(end_time), ':', 2) AS INTEGER) END AS end_s,
+    nullif(trim(weight_class), '') AS weight_class,
+    scraped_at
+  FROM fights
+)"""
+
+TAGGED_FIGHTS_CTE = CONFORMED_FIGHTS_CTE + """,
+checked AS (
+  SELECT *, CASE
+    WHEN fight_id IS NULL OR fighter1_id IS NULL OR fighter2_id IS NULL THEN 'missing_key'
+    WHEN fight_date IS NULL THEN 'bad_date'
+    WHEN fighter1_id = fighter2_id THEN 'same_fighter'
+    WHEN winner_id IS NOT NULL AND winner_id <> fighter1_id AND winner_id <> fighter2_id THEN 'bad_winner'
+    WHEN fight_format IS NULL OR fight_format NOT IN (3, 5) THEN 'bad_format'
+  END AS row_reason
+  FROM conformed
+),
+tagged AS (
+  SELECT * EXCLUDE (row_reason, rk),
+    coalesce(row_reason, CASE WHEN rk > 1 THEN 'duplicate' END) AS reject_reason
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY fight_id, row_reason IS NULL ORDER BY scraped_at DESC) AS rk
+        FROM checked)
+),
+clean AS (SELECT * EXCLUDE (reject_reason) FROM tagged WHERE reject_reason IS NULL)"""
+
+CLEAN_ROUNDS_CTE = TAGGED_FIGHTS_CTE + f""",
+valid_rounds AS (
+  SELECT r.fight_id, r.fighter_id, r.round_number,
+{_MEASURES_NAN_TO_NULL},
+    r.scraped_at
+  FROM rounds r JOIN clean f ON r.fight_id = f.fight_id
+  WHERE r.fighter_id IN (f.fighter1_id, f.fighter2_id)
+    AND r.round_number = floor(r.round_number)
+    AND r.round_number BETWEEN 1 AND f.fight_format
+),
+clean_rounds AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY fight_id, fighter_id, round_number
+                                 ORDER BY scraped_at DESC) AS rk
+    FROM valid_rounds) WHERE rk = 1
+)"""
+
+PROFILES_CTE = """
+profiles AS (
+  SELECT fighter_id,
+    trim(regexp_replace(name, '\\s+', ' ', 'g')) AS name,
+    height_in,
+    CASE WHEN weight_lbs <> 0 THEN weight_lbs END AS weight_lbs,
+    reach_in,
+    CASE lower(trim(stance)) WHEN 'orthodox' THEN 'Orthodox' WHEN 'southpaw' THEN 'Southpaw'
+      WHEN 'switch' THEN 'Switch' WHEN 'open stance' THEN 'Open Stance' END AS stance,
+    dob, scraped_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY fighter_id ORDER BY scraped_at DESC) AS rk
+        FROM fighters) WHERE rk = 1
+)"""
+
+CONFORM_FIGHTS_SQL = "WITH" + CONFORMED_FIGHTS_CTE + """
+SELECT fight_id, event_id, fight_date, fighter1_id, fighter2_id, winner_id, loser_id,
+  method, fight_format, fight_type, referee, end_time, end_s, weight_class, scraped_at
+FROM conformed"""
+
+CLEAN_FIGHTS_SQL = "WITH" + TAGGED_FIGHTS_CTE + """
+SELECT fight_id, fight_date, fighter1_id, fighter2_id, winner_id, fight_format, end_s,
+  scraped_at, reject_reason
+FROM tagged"""
+
+INGEST_FIGHTS_SQL = "WITH" + TAGGED_FIGHTS_CTE + """
+SELECT fight_id, event_id, fight_date, fight_link, fighter1_id, fighter2_id, winner_id,
+  loser_id, method, fight_format, fight_type, referee, end_time, end_s, weight_class,
+  scraped_at
+FROM clean"""
+
+INGEST_ROUNDS_SQL = "WITH" + CLEAN_ROUNDS_CTE + "\nSELECT * FROM clean_rounds"
+
+UPSERT_FIGHTER_PROFILES_SQL = "WITH" + PROFILES_CTE + "\nSELECT * FROM profiles"
