@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.operators import appearances as ap
+from ringside.operators import evaluate as ev
 from ringside.operators import history as hi
 from ringside.operators import ingest as ig
 from ringside.operators import features as ft
@@ -179,3 +180,45 @@ def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     d = FightData(spark, data_dir)
     record = d.measures.select("fight_id", "fighter_id", "win", "loss")
     return hi.strength_of_schedule(d.appearances, record)
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = FightData(spark, data_dir)
+    return ev.scored_rows(d.table("model_scores"), d.labels)
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored fights per model, true label and prediction."""
+    return ev.confusion_matrix(_scored(spark, data_dir))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 per model."""
+    return ev.classification_metrics(_scored(spark, data_dir))
+
+
+def model_aic(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """AIC per model from its scored outcomes."""
+    return ev.model_aic(_scored(spark, data_dir), k)
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models ranked by accuracy with F1 and AIC, best flagged."""
+    scored = _scored(spark, data_dir)
+    return ev.compare_models(ev.classification_metrics(scored), ev.model_aic(scored))
+
+
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed win rates in ten bins per model."""
+    return ev.calibration_table(_scored(spark, data_dir))
+
+
+def score_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean log loss and Brier score per model."""
+    return ev.score_losses(_scored(spark, data_dir))
+
+
+def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test fights scored, missed and re-scored per model."""
+    d = FightData(spark, data_dir)
+    return ev.score_coverage(d.table("model_scores"), d.labels, d.fights)

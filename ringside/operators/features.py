@@ -127,3 +127,71 @@ def temporal_split(df: DataFrame, cutoff: str = "2021-01-01") -> DataFrame:
     return df.withColumn(
         "split", F.when(F.col("fight_date") < F.to_date(F.lit(cutoff)), F.lit("train"))
         .otherwise(F.lit("test")))
+
+
+# SQL statements (DuckDB dialect) of the same results, for the tests.
+_CORNER_MEASURES = ["prior_cnt", "win", "loss", "win_rate", "form_3", "form_5", *RATE_DIFFS]
+_PROFILE = ["name", "height_in", "weight_lbs", "reach_in", "stance", "dob"]
+
+
+def _frame_cte() -> str:
+    from ringside.operators.appearances import STATS_CTE
+    from ringside.operators.history import MEASURES_CTE
+    from ringside.operators.ingest import CLEAN_ROUNDS_CTE, PROFILES_CTE
+    corner_cols = ",\n    ".join(
+        f"k{c}.{m} AS f{c}_{m}" for c in (1, 2) for m in _CORNER_MEASURES)
+    profile_cols = ",\n    ".join(
+        f"p{c}.{m} AS f{c}_{m}" for c in (1, 2) for m in _PROFILE)
+    ages = ",\n    ".join(
+        f"date_diff('day', p{c}.dob, c.fight_date) / 365.25 AS f{c}_age" for c in (1, 2))
+    return ("WITH" + CLEAN_ROUNDS_CTE + "," + STATS_CTE + "," + MEASURES_CTE + "," + PROFILES_CTE
+            + """,
+corner_rows AS (
+  SELECT m.*, f.form_3, f.form_5, m.win / nullif(m.win + m.loss, 0) AS win_rate
+  FROM measures m JOIN form f USING (fight_id, fighter_id)
+),
+frame AS (
+  SELECT c.fight_id, c.fight_date, c.fighter1_id, c.fighter2_id, c.winner_id, c.weight_class,
+    c.fight_format, c.fight_type,
+    """ + corner_cols + """,
+    """ + profile_cols + """,
+    """ + ages + """
+  FROM clean c
+  LEFT JOIN corner_rows k1 ON k1.fight_id = c.fight_id AND k1.fighter_id = c.fighter1_id
+  LEFT JOIN corner_rows k2 ON k2.fight_id = c.fight_id AND k2.fighter_id = c.fighter2_id
+  LEFT JOIN profiles p1 ON p1.fighter_id = c.fighter1_id
+  LEFT JOIN profiles p2 ON p2.fighter_id = c.fighter2_id
+),
+labelled AS (
+  SELECT fight_id, fight_date,
+    CASE WHEN winner_id = fighter1_id THEN 1.0 WHEN winner_id = fighter2_id THEN 0.0 END AS label
+  FROM clean
+  WHERE winner_id = fighter1_id OR winner_id = fighter2_id
+)""")
+
+
+def _d(m: str) -> str:
+    return f"f1_{m} - f2_{m} AS diff_{m}"
+
+
+FRAME_CTE = _frame_cte()
+
+LABEL_OUTCOME_SQL = FRAME_CTE + "\nSELECT fight_id, fight_date, label FROM labelled"
+WIN_RATE_SQL = FRAME_CTE + """
+SELECT fight_id, f1_win_rate, f2_win_rate, f1_win_rate - f2_win_rate AS win_rate_diff FROM frame"""
+EXPERIENCE_GAP_SQL = FRAME_CTE + """
+SELECT fight_id, f1_prior_cnt AS prior_cnt_f1, f2_prior_cnt AS prior_cnt_f2,
+  f1_prior_cnt - f2_prior_cnt AS experience_gap FROM frame"""
+STAT_DIFFERENTIALS_SQL = FRAME_CTE + "\nSELECT fight_id, " + ", ".join(
+    _d(m) for m in RATE_DIFFS + PHYSICAL) + " FROM frame"
+ATTACH_PROFILES_SQL = FRAME_CTE + "\nSELECT fight_id, fighter1_id, fighter2_id, " + ", ".join(
+    f"f{c}_{m}" for c in (1, 2) for m in _PROFILE) + " FROM frame"
+MATCHUP_FEATURES_SQL = FRAME_CTE + """
+SELECT l.fight_id, l.fight_date, l.label, f.weight_class, f.fight_format,
+  coalesce(f.fight_type = 'title', false) AS title, f.f1_stance, f.f2_stance,
+  """ + ",\n  ".join(f"f1_{m}, f2_{m}, {_d(m)}" for m in MATCHUP_MEASURES) + """
+FROM labelled l JOIN frame f USING (fight_id)"""
+TEMPORAL_SPLIT_SQL = FRAME_CTE + """
+SELECT fight_id, fight_date,
+  CASE WHEN fight_date < DATE '2021-01-01' THEN 'train' ELSE 'test' END AS split
+FROM labelled"""
