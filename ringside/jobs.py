@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ringside.operators import appearances as ap
 from ringside.operators import evaluate as ev
+from ringside.operators import filesets as fs
 from ringside.operators import history as hi
 from ringside.operators import ingest as ig
 from ringside.operators import features as ft
@@ -222,3 +223,68 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test fights scored, missed and re-scored per model."""
     d = FightData(spark, data_dir)
     return ev.score_coverage(d.table("model_scores"), d.labels, d.fights)
+
+
+def _local(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.normalize_local(FightData(spark, data_dir).table("local_files"))
+
+
+def _remote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fs.normalize_listing(FightData(spark, data_dir).table("remote_objects"))
+
+
+def normalize_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remote listing as a clean manifest, one row per file."""
+    return _remote(spark, data_dir)
+
+
+def rebase_manifest(spark: SparkSession, data_dir: str, old: str = "raw",
+                    new: str = "archive/raw") -> DataFrame:
+    """Local keys under ``old`` moved under ``new``."""
+    return fs.rebase_manifest(_local(spark, data_dir), old, new)
+
+
+def filter_prefix(spark: SparkSession, data_dir: str, prefix: str = "models/") -> DataFrame:
+    """Remote keys starting with a prefix."""
+    return fs.filter_prefix(_remote(spark, data_dir), prefix)
+
+
+def exclude_suffix(spark: SparkSession, data_dir: str, suffix: str = ".md") -> DataFrame:
+    """Local keys without documentation files."""
+    return fs.exclude_suffix(_local(spark, data_dir), suffix)
+
+
+def sync_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload plan: local files the remote lacks, documentation excluded."""
+    return fs.plan_upload(_local(spark, data_dir), _remote(spark, data_dir))
+
+
+def sync_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download plan: copy, skip or error for every remote key."""
+    return fs.plan_download(_remote(spark, data_dir), _local(spark, data_dir))
+
+
+def delete_remote_folder(spark: SparkSession, data_dir: str, path: str = "models") -> DataFrame:
+    """Preview of the remote keys a folder delete would remove."""
+    return fs.plan_delete(_remote(spark, data_dir), path)
+
+
+def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success, skip and error counts and MiB per logged run."""
+    return fs.transfer_summary(FightData(spark, data_dir).table("transfer_log"))
+
+
+def changed_content_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys on both sides whose sizes differ."""
+    return fs.changed_content(_local(spark, data_dir), _remote(spark, data_dir))
+
+
+def storage_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remote storage rolled up by first and second folder level."""
+    return fs.storage_by_folder(_remote(spark, data_dir))
+
+
+def resume_interrupted_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys the latest logged run planned but had not finished."""
+    return fs.resume_plan(FightData(spark, data_dir).table("transfer_log"),
+                          _local(spark, data_dir), _remote(spark, data_dir))
