@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringside.operators import analytics as an
 from ringside.operators import appearances as ap
 from ringside.operators import evaluate as ev
 from ringside.operators import filesets as fs
@@ -17,6 +18,7 @@ from ringside.operators import history as hi
 from ringside.operators import ingest as ig
 from ringside.operators import features as ft
 from ringside.operators import preprocess as pp
+from ringside.operators import quality as qa
 from ringside.plans.fightdata import FightData
 from ringside.schema import STATS
 
@@ -288,3 +290,105 @@ def resume_interrupted_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys the latest logged run planned but had not finished."""
     return fs.resume_plan(FightData(spark, data_dir).table("transfer_log"),
                           _local(spark, data_dir), _remote(spark, data_dir))
+
+
+def fighter_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career totals per fighter."""
+    return an.fighter_career_summary(FightData(spark, data_dir).stats)
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of fighters who met more than once."""
+    return an.head_to_head(FightData(spark, data_dir).fights)
+
+
+def method_mix_by_class_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fights end per weight class and year."""
+    return an.method_mix_by_class_year(FightData(spark, data_dir).fights)
+
+
+def finish_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finishes per method and round with mean elapsed time."""
+    d = FightData(spark, data_dir)
+    return an.finish_time_profile(d.fights, d.rounds)
+
+
+def referee_stoppage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fights, stoppages and title fights per referee."""
+    return an.referee_stoppage_rates(FightData(spark, data_dir).fights)
+
+
+def round_pace_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Striking pace and accuracy per scheduled length and round."""
+    d = FightData(spark, data_dir)
+    return an.round_pace_profile(d.fights, d.rounds)
+
+
+def upset_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how often the corner with the worse prior record wins."""
+    d = FightData(spark, data_dir)
+    return an.upset_rate(d.fights, ft.with_win_rates(d.corners))
+
+
+def event_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: date, fights, title fights, finishes and strikes."""
+    d = FightData(spark, data_dir)
+    return an.event_card_summary(d.fights, d.totals)
+
+
+def label_balance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: how often fighter 1 wins and how many fights are undecided."""
+    return an.label_balance_by_year(FightData(spark, data_dir).fights)
+
+
+def top_strikers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten fighters with most strikes landed per weight class."""
+    d = FightData(spark, data_dir)
+    return an.top_strikers(d.fights, d.totals)
+
+
+def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct opponents per fighter."""
+    return an.approx_distinct_opponents(FightData(spark, data_dir).appearances)
+
+
+def approx_strike_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate strike quantiles per weight class."""
+    d = FightData(spark, data_dir)
+    return an.approx_strike_quantiles(d.fights, d.totals)
+
+
+def stratified_fight_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
+                            seed: int = 7) -> DataFrame:
+    """About a tenth of clean fights from every weight class."""
+    return an.stratified_fight_sample(FightData(spark, data_dir).fights, fraction, seed)
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every numeric column of the stored rounds table."""
+    return qa.profile_columns(FightData(spark, data_dir).raw_rounds, ["round_number", *STATS])
+
+
+def rounds_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept round rows that break strike-count rules."""
+    return qa.rounds_quality_report(FightData(spark, data_dir).rounds)
+
+
+def fights_rounds_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fights and rounds that do not line up."""
+    d = FightData(spark, data_dir)
+    return qa.fights_rounds_reconciliation(d.fights, d.raw_rounds)
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late fight scrapes arrive, per year of fight."""
+    return qa.late_arrivals_report(ig.conform_fights(FightData(spark, data_dir).raw_fights))
+
+
+def duplicate_scrapes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats and superseded re-scrapes in the three scraped tables."""
+    d = FightData(spark, data_dir)
+    return (qa.duplicate_report(d.raw_fights, "fights", ["fight_id"])
+            .unionByName(qa.duplicate_report(d.raw_rounds, "rounds",
+                                             ["fight_id", "fighter_id", "round_number"]))
+            .unionByName(qa.duplicate_report(d.raw_fighters, "fighters", ["fighter_id"])))
