@@ -16,11 +16,13 @@ from ringside.operators import evaluate as ev
 from ringside.operators import filesets as fs
 from ringside.operators import history as hi
 from ringside.operators import ingest as ig
+from ringside.operators import nested as ne
 from ringside.operators import features as ft
 from ringside.operators import preprocess as pp
 from ringside.operators import quality as qa
 from ringside.plans.fightdata import FightData
 from ringside.schema import STATS
+from ringside.sources import snapshots as sn
 
 
 def ingest_fights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,3 +394,48 @@ def duplicate_scrapes_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(qa.duplicate_report(d.raw_rounds, "rounds",
                                              ["fight_id", "fighter_id", "round_number"]))
             .unionByName(qa.duplicate_report(d.raw_fighters, "fighters", ["fighter_id"])))
+
+
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = FightData(spark, data_dir).table("snapshot_docs")
+    return sn.typed_snapshots(sn.parse_documents(docs))
+
+
+def load_snapshot_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of every valid exported snapshot document."""
+    return ne.document_summary(_snapshots(spark, data_dir))
+
+
+def lookup_fight(spark: SparkSession, data_dir: str, fight_id: str | None = None) -> DataFrame:
+    """One snapshot by fight id, or the earliest fight."""
+    return ne.lookup_fight(_snapshots(spark, data_dir), fight_id)
+
+
+def explode_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior fights of each snapshot as rows."""
+    return ne.explode_history(_snapshots(spark, data_dir))
+
+
+def explode_rounds(spark: SparkSession, data_dir: str, index: int | None = None) -> DataFrame:
+    """Round entries of the prior fights of each snapshot."""
+    return ne.explode_rounds(_snapshots(spark, data_dir), index)
+
+
+def first_prior_field(spark: SparkSession, data_dir: str, field: str = "fight_date") -> DataFrame:
+    """A field of each corner's first listed prior fight."""
+    return ne.first_prior_field(_snapshots(spark, data_dir), field)
+
+
+def filter_rounds(spark: SparkSession, data_dir: str, fighter: str | None = None) -> DataFrame:
+    """One fighter's round entries per prior fight, counted and summed."""
+    return ne.filter_rounds(_snapshots(spark, data_dir), fighter)
+
+
+def snapshot_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated records of each snapshot against its own history arrays."""
+    return ne.snapshot_record_check(_snapshots(spark, data_dir))
+
+
+def snapshot_docs_vs_fights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported documents that disagree with the clean fights."""
+    return ne.docs_vs_fights(_snapshots(spark, data_dir), FightData(spark, data_dir).fights)
