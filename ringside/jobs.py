@@ -7,6 +7,8 @@ calls; the work itself lives in ``ringside.operators``.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from ringside.operators import nested as ne
 from ringside.operators import features as ft
 from ringside.operators import preprocess as pp
 from ringside.operators import quality as qa
+from ringside.plans import models as md
 from ringside.plans.fightdata import FightData
+from ringside.session import scratch_path
 from ringside.schema import STATS
 from ringside.sources import snapshots as sn
 
@@ -439,3 +443,94 @@ def snapshot_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_docs_vs_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported documents that disagree with the clean fights."""
     return ne.docs_vs_fights(_snapshots(spark, data_dir), FightData(spark, data_dir).fights)
+
+
+def _train(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+    d = FightData(spark, data_dir)
+    df = d.split_matchups
+    fitted = md.fit(df, family)
+    fitted.save(scratch_path(spark, f"model-{family}"))
+    return md.test_predictions(fitted, df)
+
+
+def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression on training matchups, scored on test fights."""
+    return _train(spark, data_dir, "logistic")
+
+
+def train_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decision tree on training matchups, scored on test fights."""
+    return _train(spark, data_dir, "decision_tree")
+
+
+def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest on training matchups, scored on test fights."""
+    return _train(spark, data_dir, "random_forest")
+
+
+def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-layer perceptron on training matchups, scored on test fights."""
+    return _train(spark, data_dir, "mlp")
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each family tuned over date-ordered folds of the training rows."""
+    return md.cross_validate(FightData(spark, data_dir).split_matchups)
+
+
+def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four tuned families evaluated on later fights; best flagged."""
+    df = FightData(spark, data_dir).split_matchups
+    params = md.best_params(md.cross_validate(df))
+    return md.compare_families(df, params, scratch_path(spark, "models"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked input features of each fitted family."""
+    df = FightData(spark, data_dir).split_matchups
+    out = None
+    for family in md.FAMILIES:
+        part = md.importance(md.fit(df, family), df)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def predict_win_probability(spark: SparkSession, data_dir: str,
+                            model_path: str | None = None) -> DataFrame:
+    """Every decided fight scored by a saved logistic model."""
+    d = FightData(spark, data_dir)
+    df = d.split_matchups
+    if model_path is None:
+        model_path = scratch_path(spark, "model-logistic")
+        md.fit(df, "logistic").save(model_path)
+    fitted = md.FittedModel.load(spark, model_path)
+    scored = fitted.score(df).join(d.fights.select("fight_id", "fighter1_id", "fighter2_id"),
+                                   "fight_id")
+    return scored.select("fight_id", "fighter1_id", "fighter2_id", "p_f1", "p_f2",
+                         F.when(F.col("p_f1") > 0.5, F.col("fighter1_id"))
+                         .otherwise(F.col("fighter2_id")).alias("predicted_winner_id"))
+
+
+def predict_matchup(spark: SparkSession, data_dir: str, fighter_a: str | None = None,
+                    fighter_b: str | None = None, fight_date: str | None = None,
+                    model_path: str | None = None) -> DataFrame:
+    """Win probability of a proposed bout, from what was known before it.
+
+    Without fighters, the two most active real fighters are matched the day
+    after the last recorded fight.
+    """
+    d = FightData(spark, data_dir)
+    if fighter_a is None or fighter_b is None:
+        busiest = (d.appearances.join(ig.placeholder_ids(d.profiles), "fighter_id", "left_anti")
+                   .groupBy("fighter_id").agg(F.count(F.lit(1)).alias("n"))
+                   .orderBy(F.col("n").desc(), "fighter_id").limit(2).collect())
+        fighter_a, fighter_b = busiest[0]["fighter_id"], busiest[1]["fighter_id"]
+    if fight_date is None:
+        last = d.fights.agg(F.max("fight_date").alias("d")).first()["d"]
+        fight_date = str(last + timedelta(days=1))
+    if model_path is None:
+        model_path = scratch_path(spark, "model-logistic")
+        md.fit(d.split_matchups, "logistic").save(model_path)
+    fitted = md.FittedModel.load(spark, model_path)
+    bout = md.proposed_bout(d.stats, d.profiles, fighter_a, fighter_b, fight_date)
+    return md.predict_bout(fitted, bout)

@@ -320,3 +320,29 @@ WIN_STREAKS_SQL = _measures_sql("""
 SELECT fighter_id, CAST(max(len) AS INTEGER) AS longest_streak,
   CAST(max(CASE WHEN last_pos = 1 THEN len END) AS INTEGER) AS current_streak
 FROM runs GROUP BY fighter_id""")
+
+
+def measures_as_of(stats: DataFrame, fighters: DataFrame, on: str) -> DataFrame:
+    """Record, rates and form of the given fighters going into a fight on ``on``.
+
+    Only fights on strictly earlier dates count; a fighter with none (or an
+    unknown id) gets zero counts and null rates. ``fighters`` has a
+    ``fighter_id`` column.
+    """
+    day = F.to_date(F.lit(on))
+    ledger = daily_ledger(stats.join(fighters.select("fighter_id"), "fighter_id", "left_semi")
+                          ).where(F.col("fight_date") < day)
+    sums = ledger.groupBy("fighter_id").agg(
+        *[F.sum(f"d_{c}").alias(f"p_{c}") for c in SUM_COLUMNS])
+    latest_days = Window.partitionBy("fighter_id").orderBy(F.col("fight_date").desc())
+    recent = (ledger.withColumn("_k", F.row_number().over(latest_days))
+              .where(F.col("_k") <= MAX_FORM)
+              .groupBy("fighter_id")
+              .agg(F.sort_array(F.collect_list(F.struct("fight_date", "d_results"))).alias("_days"))
+              .select("fighter_id",
+                      F.flatten(F.transform("_days", lambda s: s["d_results"])).alias("p_results")))
+    return (fighters.select("fighter_id").distinct()
+            .join(sums, "fighter_id", "left").join(recent, "fighter_id", "left")
+            .select("fighter_id", *measures_from_sums("p_"),
+                    *[form_value(F.coalesce(F.col("p_results"), F.array().cast("array<string>")), n)
+                      .alias(f"form_{n}") for n in FORM_WINDOWS]))
