@@ -20,13 +20,17 @@ from ringside.operators import history as hi
 from ringside.operators import ingest as ig
 from ringside.operators import nested as ne
 from ringside.operators import features as ft
+from ringside.operators import graph as gr
 from ringside.operators import preprocess as pp
 from ringside.operators import quality as qa
+from ringside.operators import ratings as ra
 from ringside.plans import models as md
 from ringside.plans.fightdata import FightData
-from ringside.session import scratch_path
+from ringside.session import scratch_path, ship_package
 from ringside.schema import STATS
 from ringside.sources import snapshots as sn
+from ringside.sources.tables import table_glob
+from ringside.streaming import running as st
 
 
 def ingest_fights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,7 +451,7 @@ def snapshot_docs_vs_fights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     d = FightData(spark, data_dir)
-    df = d.split_matchups
+    df = d.model_input
     fitted = md.fit(df, family)
     fitted.save(scratch_path(spark, f"model-{family}"))
     return md.test_predictions(fitted, df)
@@ -475,19 +479,19 @@ def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family tuned over date-ordered folds of the training rows."""
-    return md.cross_validate(FightData(spark, data_dir).split_matchups)
+    return md.cross_validate(FightData(spark, data_dir).model_input)
 
 
 def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four tuned families evaluated on later fights; best flagged."""
-    df = FightData(spark, data_dir).split_matchups
+    df = FightData(spark, data_dir).model_input
     params = md.best_params(md.cross_validate(df))
     return md.compare_families(df, params, scratch_path(spark, "models"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked input features of each fitted family."""
-    df = FightData(spark, data_dir).split_matchups
+    df = FightData(spark, data_dir).model_input
     out = None
     for family in md.FAMILIES:
         part = md.importance(md.fit(df, family), df)
@@ -499,7 +503,7 @@ def predict_win_probability(spark: SparkSession, data_dir: str,
                             model_path: str | None = None) -> DataFrame:
     """Every decided fight scored by a saved logistic model."""
     d = FightData(spark, data_dir)
-    df = d.split_matchups
+    df = d.model_input
     if model_path is None:
         model_path = scratch_path(spark, "model-logistic")
         md.fit(df, "logistic").save(model_path)
@@ -530,7 +534,33 @@ def predict_matchup(spark: SparkSession, data_dir: str, fighter_a: str | None =
         fight_date = str(last + timedelta(days=1))
     if model_path is None:
         model_path = scratch_path(spark, "model-logistic")
-        md.fit(d.split_matchups, "logistic").save(model_path)
+        md.fit(d.model_input, "logistic").save(model_path)
     fitted = md.FittedModel.load(spark, model_path)
     bout = md.proposed_bout(d.stats, d.profiles, fighter_a, fighter_b, fight_date)
     return md.predict_bout(fitted, bout)
+
+
+def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both corners' Elo ratings going into every clean fight."""
+    ship_package(spark)
+    return ra.elo_ratings(FightData(spark, data_dir).fights)
+
+
+def fighter_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the who-fought-whom graph of clean fights."""
+    return gr.fighter_components(FightData(spark, data_dir).fights)
+
+
+def stream_fighter_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running fighter records from the fight scrapes read as a stream."""
+    ship_package(spark)
+    return st.run_fighter_records(spark, table_glob(data_dir, "fights"),
+                                  scratch_path(spark, "stream-fighter-records"))
+
+
+def stream_round_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fight strike totals from the round scrapes read as a stream."""
+    ship_package(spark)
+    work = scratch_path(spark, "stream-round-totals")
+    return st.run_round_totals(spark, table_glob(data_dir, "rounds"), f"{work}/totals",
+                               f"{work}/checkpoint")

@@ -7,7 +7,7 @@ reason instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.functions import (
@@ -54,15 +54,13 @@ def conform_fights(raw: DataFrame) -> DataFrame:
     )
 
 
-def tag_fight_rejects(raw: DataFrame) -> DataFrame:
-    """Every raw fight row, conformed, with the first reason it is rejected.
+def fight_row_reason() -> Column:
+    """First check a conformed fight row fails on its own, or null.
 
-    Row checks come first; among rows that pass them, every row of a fight_id
-    except one with the latest scrape is a duplicate. The window is keyed by
-    fight_id, so a fight's scrapes meet in one task and nothing else does.
+    Only the row's own values are used (no window), so the same checks run on
+    a stream.
     """
-    c = conform_fights(raw)
-    row_reason = (
+    return (
         F.when(F.col("fight_id").isNull() | F.col("fighter1_id").isNull()
                | F.col("fighter2_id").isNull(), F.lit("missing_key"))
         .when(F.col("fight_date").isNull(), F.lit("bad_date"))
@@ -72,7 +70,17 @@ def tag_fight_rejects(raw: DataFrame) -> DataFrame:
               & (F.col("winner_id") != F.col("fighter2_id")), F.lit("bad_winner"))
         .when(~F.coalesce(F.col("fight_format").isin(3, 5), F.lit(False)),
               F.lit("bad_format")))
-    tagged = c.withColumn("_row_reason", row_reason)
+
+
+def tag_fight_rejects(raw: DataFrame) -> DataFrame:
+    """Every raw fight row, conformed, with the first reason it is rejected.
+
+    Row checks come first; among rows that pass them, every row of a fight_id
+    except one with the latest scrape is a duplicate. The window is keyed by
+    fight_id, so a fight's scrapes meet in one task and nothing else does.
+    """
+    c = conform_fights(raw)
+    tagged = c.withColumn("_row_reason", fight_row_reason())
     # Rows already rejected are ranked alone (keyed by a hash of the whole row),
     # so null or bad ids never pile up in one window partition.
     part = F.when(F.col("_row_reason").isNull(), F.col("fight_id")).otherwise(

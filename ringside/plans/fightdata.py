@@ -96,3 +96,14 @@ class FightData:
     @cached_property
     def split_matchups(self) -> DataFrame:
         return ft.temporal_split(self.matchups, self.cutoff)
+
+    @cached_property
+    def model_input(self) -> DataFrame:
+        """``split_matchups`` stored once in the checkpoint folder.
+
+        Fitting reads its input many times (fill values, scaling, categories,
+        each model, each fold). Storing it cuts the long ingest-to-features
+        lineage, so every read is a scan and a lost executor never re-runs
+        the whole feature pipeline.
+        """
+        return self.split_matchups.checkpoint(eager=True)

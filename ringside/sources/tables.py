@@ -18,6 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching one table, for the streaming file source.
+
+    The file source needs a folder or a glob; a glob that matches exactly the
+    table's path accepts both a single Parquet file and a folder of them.
+    """
+    return os.path.join(data_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; tables with a declared schema are read with it."""
     reader = spark.read
