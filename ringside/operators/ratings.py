@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringside.session import scratch_path
+from ringside.session import scratch_path, ship_package
 
 START = 1500.0
 K_FACTOR = 32.0
@@ -91,6 +91,7 @@ def elo_ratings(fights: DataFrame, start: float = START, k: float = K_FACTOR,
     folder per chunk; the returned DataFrame reads them.
     """
     spark = fights.sparkSession
+    ship_package(spark)
     work_dir = work_dir or scratch_path(spark, "elo")
     scored = fight_scores(fights)
     n = scored.count()

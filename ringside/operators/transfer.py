@@ -18,6 +18,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringside.session import ship_package
+
 RESULT_SCHEMA = "key string, status string, size_bytes long, error string"
 LISTING_SCHEMA = "key string, size_bytes long, modified_at timestamp_ntz"
 CHUNK = 8 << 20
@@ -61,6 +63,7 @@ def list_manifest(spark: SparkSession, root: str) -> DataFrame:
     The top level is read once; each sub-folder is then listed by an
     executor task, so a wide tree is listed in parallel.
     """
+    ship_package(spark)
     fs, base = _filesystem(root)
     top = fs.get_file_info(pafs.FileSelector(base, recursive=False))
     here = [(posixpath.relpath(i.path, base), i.size,
@@ -118,6 +121,7 @@ def copy_files(plan: DataFrame, src_root: str, dst_root: str,
     Parents are created; a missing source or a key escaping the root gives an
     error row. Keys are spread by hash over ``partitions`` tasks.
     """
+    ship_package(plan.sparkSession)
     n = partitions or plan.sparkSession.sparkContext.defaultParallelism
     keys = plan.select("key").repartition(n, "key")
     return keys.mapInArrow(_copy(src_root, dst_root), RESULT_SCHEMA)
@@ -155,6 +159,7 @@ def delete_files(plan: DataFrame, root: str, confirm: bool = False,
     A dry run returns status 'skip' for every key and touches nothing. A key
     already gone counts as success, so a re-run task is harmless.
     """
+    ship_package(plan.sparkSession)
     n = partitions or plan.sparkSession.sparkContext.defaultParallelism
     keys = plan.select("key").repartition(n, "key")
     return keys.mapInArrow(_delete(root, confirm), RESULT_SCHEMA)

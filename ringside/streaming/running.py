@@ -34,6 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ringside.functions import nan_to_null
 from ringside.operators.ingest import conform_fights, fight_row_reason
 from ringside.schema import RAW_FIGHTS, RAW_ROUNDS
+from ringside.session import ship_package
 
 ROUND_MEASURES = ["sig_str_landed", "sig_str_attempts", "td_landed", "td_attempts", "kd",
                   "ctrl_time_s"]
@@ -152,6 +153,7 @@ def run_round_totals(spark: SparkSession, source: str, out_dir: str, checkpoint:
     Re-running with the same ``out_dir`` and ``checkpoint`` picks up only
     files that arrived since.
     """
+    ship_package(spark)
     reader = spark.readStream.schema(RAW_ROUNDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -241,6 +243,7 @@ def run_fighter_records(spark: SparkSession, source: str, work_dir: str,
     ``work_dir`` holds the change log, the record output and both
     checkpoints; re-running with the same folder picks up only new files.
     """
+    ship_package(spark)
     reader = spark.readStream.schema(RAW_FIGHTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
