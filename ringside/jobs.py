@@ -25,6 +25,7 @@ from ringside.operators import preprocess as pp
 from ringside.operators import quality as qa
 from ringside.operators import ratings as ra
 from ringside.plans import models as md
+from ringside.plans import snapshots as sp
 from ringside.plans.fightdata import FightData
 from ringside.session import scratch_path
 from ringside.schema import STATS
@@ -561,3 +562,32 @@ def stream_round_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "stream-round-totals")
     return st.run_round_totals(spark, table_glob(data_dir, "rounds"), f"{work}/totals",
                                f"{work}/checkpoint")
+
+
+def build_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested point-in-time snapshot table of every clean fight."""
+    d = FightData(spark, data_dir)
+    return sp.build_snapshots(d.fights, d.rounds, d.profiles)
+
+
+def refresh_snapshots_late_rows(spark: SparkSession, data_dir: str,
+                                since: str | None = None) -> DataFrame:
+    """A snapshot table stored as of ``since``, brought up to date with later scrapes.
+
+    ``since`` defaults to a year before the latest fight scrape. The table as
+    of that time is built and stored first; the refresh then rebuilds only
+    the fights the later fight, round and profile scrapes touch.
+    """
+    d = FightData(spark, data_dir)
+    if since is None:
+        latest = d.raw_fights.agg(F.max("scraped_at").alias("t")).first()["t"]
+        since = latest - timedelta(days=365)
+    fights, rounds, profiles = sp.clean_inputs(
+        sp.scraped_by(d.raw_fights, since), sp.scraped_by(d.raw_rounds, since),
+        sp.scraped_by(d.raw_fighters, since))
+    path = scratch_path(spark, "snapshots")
+    placeholders = ig.placeholder_ids(d.profiles)
+    sp.write_snapshots(sp.build_snapshots(fights, rounds, profiles, placeholders=placeholders),
+                       path)
+    sp.refresh_snapshots(spark, path, d.raw_fights, d.raw_rounds, d.raw_fighters, since)
+    return sp.read_snapshots(spark, path)
