@@ -24,6 +24,7 @@ from ringside.operators import graph as gr
 from ringside.operators import preprocess as pp
 from ringside.operators import quality as qa
 from ringside.operators import ratings as ra
+from ringside.plans import ingest_runs as ir
 from ringside.plans import models as md
 from ringside.plans import snapshots as sp
 from ringside.plans.fightdata import FightData
@@ -34,9 +35,16 @@ from ringside.sources.tables import table_glob
 from ringside.streaming import running as st
 
 
-def ingest_fights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean fights: typed, validated, one latest row per fight."""
-    return FightData(spark, data_dir).fights.select(
+def ingest_fights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean fights: typed, validated, one latest row per fight.
+
+    Writes the clean table and the quarantine of rejected rows under
+    ``out_dir`` (default: a new folder under the checkpoint folder) and
+    returns the stored clean table.
+    """
+    out_dir = out_dir or scratch_path(spark, "ingest")
+    d = FightData(spark, data_dir)
+    return ir.ingest_fights(spark, d.raw_fights, out_dir).select(
         "fight_id", "event_id", "fight_date", "fight_link", "fighter1_id",
         "fighter2_id", "winner_id", "loser_id", "method", "fight_format",
         "fight_type", "referee", "end_time", "end_s", "weight_class", "scraped_at")
@@ -57,14 +65,23 @@ def clean_fights(spark: SparkSession, data_dir: str) -> DataFrame:
         "fight_format", "end_s", "scraped_at", "reject_reason")
 
 
-def ingest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rounds: validated against clean fights, latest scrape per round."""
-    return FightData(spark, data_dir).rounds
+def ingest_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean rounds: validated against clean fights, latest scrape per round.
 
+    Writes the clean fights, the clean rounds and both quarantines under
+    ``out_dir`` and returns the stored clean rounds.
+    """
+    out_dir = out_dir or scratch_path(spark, "ingest")
+    d = FightData(spark, data_dir)
+    fights = ir.ingest_fights(spark, d.raw_fights, out_dir)
+    return ir.ingest_rounds(spark, d.raw_rounds, fights, out_dir)
 
-def upsert_fighter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fighter dimension merged from all profile scrapes."""
-    return FightData(spark, data_dir).profiles
+
+def upsert_fighter_profiles(spark: SparkSession, data_dir: str,
+                            dimension_path: str | None = None) -> DataFrame:
+    """Fighter dimension at ``dimension_path`` after merging all profile scrapes into it."""
+    path = dimension_path or scratch_path(spark, "fighters")
+    return ir.upsert_profiles(spark, FightData(spark, data_dir).raw_fighters, path)
 
 
 def fighter_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,9 +427,15 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return sn.typed_snapshots(sn.parse_documents(docs))
 
 
-def load_snapshot_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary of every valid exported snapshot document."""
-    return ne.document_summary(_snapshots(spark, data_dir))
+def load_snapshot_docs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Summary of every valid exported snapshot document.
+
+    Valid documents are stored as a nested snapshot table and invalid ones in
+    a quarantine, under ``out_dir``; the summary reads the stored table.
+    """
+    out_dir = out_dir or scratch_path(spark, "snapshot-docs")
+    docs = FightData(spark, data_dir).table("snapshot_docs")
+    return ne.document_summary(ir.load_snapshot_docs(spark, docs, out_dir))
 
 
 def lookup_fight(spark: SparkSession, data_dir: str, fight_id: str | None = None) -> DataFrame:

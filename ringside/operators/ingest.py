@@ -139,21 +139,26 @@ def tag_round_rejects(raw_rounds: DataFrame, fights: DataFrame) -> DataFrame:
     return joined.withColumn("reject_reason", reason).drop("_f1", "_f2", "_format", "_known")
 
 
-def clean_rounds(raw_rounds: DataFrame, fights: DataFrame) -> DataFrame:
-    """Kept round rows: the latest scrape of each (fight, fighter, round).
+def latest_rounds(kept: DataFrame) -> DataFrame:
+    """The latest scrape of each (fight, fighter, round) among kept round rows.
 
     Identical copies collapse into one. A grouped ``max_by`` rather than a
     window lets Spark combine partially before any shuffle.
     """
-    ok = tag_round_rejects(raw_rounds, fights).where(F.col("reject_reason").isNull())
     measures = F.struct(*[F.col(s) for s in STATS], F.col("scraped_at"))
-    latest = (ok.groupBy("fight_id", "fighter_id", "round_number")
+    latest = (kept.groupBy("fight_id", "fighter_id", "round_number")
               .agg(F.max_by(measures, F.col("scraped_at")).alias("_m")))
     return latest.select("fight_id", "fighter_id", "round_number",
                          *[F.col(f"_m.{s}").alias(s) for s in STATS],
                          F.col("_m.scraped_at").alias("scraped_at"))
 
 
+def clean_rounds(raw_rounds: DataFrame, fights: DataFrame) -> DataFrame:
+    """Kept round rows: the latest scrape of each (fight, fighter, round)."""
+    return latest_rounds(
+        tag_round_rejects(raw_rounds, fights).where(F.col("reject_reason").isNull()))
+
+
 def round_quarantine(raw_rounds: DataFrame, fights: DataFrame) -> DataFrame:
     """Rejected round rows with their reason."""
     return tag_round_rejects(raw_rounds, fights).where(F.col("reject_reason").isNotNull())

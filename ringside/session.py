@@ -69,7 +69,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _SHIPPED: set[str] = set()
 
 
-def _filesystem_path(path: str) -> tuple[pafs.FileSystem, str]:
+def filesystem_for(path: str) -> tuple[pafs.FileSystem, str]:
+    """A pyarrow filesystem and the path inside it, for a local path or a URI."""
     if path.startswith("file:") and not path.startswith("file://"):
         path = "file://" + path[len("file:"):]
     if "://" not in path:
@@ -96,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     target = scratch_path(spark, "package") + ".zip"
-    fs, path = _filesystem_path(target)
+    fs, path = filesystem_for(target)
     fs.create_dir(os.path.dirname(path), recursive=True)
     with fs.open_output_stream(path) as out:
         out.write(buf.getvalue())
