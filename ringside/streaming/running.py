@@ -6,8 +6,9 @@ scrape in Spark's state store (``applyInPandasWithState``), so a late copy of
 an older scrape never undoes a newer one, and restarting from the checkpoint
 resumes exactly where the stream stopped.
 
-* Round totals: state per (fight_id, fighter_id) holds the latest row of each
-  round (at most five), and every change emits the fighter's new totals.
+* Round totals: state per fight holds the latest row of each fighter's round
+  (both fighters, at most five rounds each), and every change emits the new
+  totals of the fighters it touched.
 * Fighter records: state per fight_id holds the current valid scrape; a
   change emits a retraction of the old outcome and the new outcome for each
   fighter into an append-only change log. A second stream folds that log into
@@ -40,7 +41,8 @@ ROUND_MEASURES = ["sig_str_landed", "sig_str_attempts", "td_landed", "td_attempt
                   "ctrl_time_s"]
 
 ROUND_STATE = T.StructType(
-    [T.StructField("rounds", T.ArrayType(T.DoubleType())),
+    [T.StructField("fighters", T.ArrayType(T.StringType())),
+     T.StructField("rounds", T.ArrayType(T.DoubleType())),
      T.StructField("scraped", T.ArrayType(T.LongType()))]
     + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in ROUND_MEASURES])
 ROUND_TOTALS = T.StructType(
@@ -110,28 +112,38 @@ def _is_missing(v) -> bool:
 
 def _round_totals(key: tuple, batches: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
-    current: dict[float, tuple[int, list[float]]] = {}
+    # One state per fight: the latest row of each (fighter, round), at most
+    # both fighters' rounds, so the state stays small whatever the data size.
+    current: dict[tuple[str, float], tuple[int, list[float]]] = {}
     if state.exists:
         st = state.get
-        for i, r in enumerate(st[0]):
-            current[r] = (st[1][i], [st[2 + j][i] for j in range(len(ROUND_MEASURES))])
-    changed = False
+        for i, (f, r) in enumerate(zip(st[0], st[1])):
+            current[(f, r)] = (st[2][i], [st[3 + j][i] for j in range(len(ROUND_MEASURES))])
+    changed: set[str] = set()
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            r, ts = float(row.round_number), int(row.scraped)
-            if r not in current or ts > current[r][0]:
-                current[r] = (ts, [float("nan") if _is_missing(getattr(row, m))
-                                   else float(getattr(row, m)) for m in ROUND_MEASURES])
-                changed = True
+        cols = [pdf[m].to_numpy(dtype=float, na_value=np.nan) for m in ROUND_MEASURES]
+        for i, (f, r, ts) in enumerate(zip(pdf["fighter_id"], pdf["round_number"],
+                                           pdf["scraped"])):
+            k, ts = (f, float(r)), int(ts)
+            if k not in current or ts > current[k][0]:
+                current[k] = (ts, [float(c[i]) for c in cols])
+                changed.add(f)
     if not changed:
         return
-    rounds = sorted(current)
-    state.update(tuple([rounds, [current[r][0] for r in rounds]]
-                       + [[current[r][1][j] for r in rounds] for j in range(len(ROUND_MEASURES))]))
-    out = {"fight_id": [key[0]], "fighter_id": [key[1]], "n_rounds": [len(rounds)]}
-    for j, m in enumerate(ROUND_MEASURES):
-        vals = np.array([current[r][1][j] for r in rounds], dtype=float)
-        out[m] = [float(np.nansum(vals)) if (~np.isnan(vals)).any() else None]
+    keys = sorted(current)
+    state.update(tuple([[k[0] for k in keys], [k[1] for k in keys],
+                        [current[k][0] for k in keys]]
+                       + [[current[k][1][j] for k in keys] for j in range(len(ROUND_MEASURES))]))
+    out = {"fight_id": [], "fighter_id": [], "n_rounds": []}
+    out.update({m: [] for m in ROUND_MEASURES})
+    for f in sorted(changed):
+        mine = [current[k][1] for k in keys if k[0] == f]
+        out["fight_id"].append(key[0])
+        out["fighter_id"].append(f)
+        out["n_rounds"].append(len(mine))
+        for j, m in enumerate(ROUND_MEASURES):
+            vals = np.array([v[j] for v in mine], dtype=float)
+            out[m].append(float(np.nansum(vals)) if (~np.isnan(vals)).any() else None)
     yield pd.DataFrame(out)
 
 
@@ -142,7 +154,7 @@ def round_totals_stream(rounds: DataFrame) -> DataFrame:
             .select("fight_id", "fighter_id", "round_number",
                     _micros(F.col("scraped_at")).alias("scraped"),
                     *[nan_to_null(F.col(m)).alias(m) for m in ROUND_MEASURES]))
-    return rows.groupBy("fight_id", "fighter_id").applyInPandasWithState(
+    return rows.groupBy("fight_id").applyInPandasWithState(
         _round_totals, ROUND_TOTALS, ROUND_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
