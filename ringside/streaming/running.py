@@ -186,8 +186,11 @@ def current_round_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 # Fighter records -----------------------------------------------------------
 
 def _side_rows(f: tuple, sign: int) -> list[tuple]:
+    # As in fighter_appearances: a win when the fighter is the winner, else a
+    # loss when the fighter is the loser.
     _, f1, f2, winner, loser, day = f
-    return [(me, day, int(winner == me), int(loser == me), sign) for me in (f1, f2)]
+    return [(me, day, int(winner == me), int(winner != me and loser == me), sign)
+            for me in (f1, f2)]
 
 
 def _fight_changes(key: tuple, batches: Iterator[pd.DataFrame],

@@ -7,12 +7,13 @@ copy of a scrape that was already replaced.
 
 import os
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ringside.operators import ingest
+from ringside.schema import RAW_FIGHTS
 from ringside.session import ship_package
 from ringside.streaming import running
 from tests.oracle import assert_same
@@ -92,10 +93,13 @@ def test_fighter_records_stream_equals_batch(spark, data_dir, con, tmp_path):
     sql = f"""
     WITH clean AS ({ingest.INGEST_FIGHTS_SQL}),
     apps AS (
-      SELECT fighter1_id AS fighter_id, fight_date, winner_id = fighter1_id AS w,
-             loser_id = fighter1_id AS l FROM clean
+      SELECT fighter1_id AS fighter_id, fight_date, coalesce(winner_id = fighter1_id, false) AS w,
+             coalesce(winner_id IS DISTINCT FROM fighter1_id AND loser_id = fighter1_id, false) AS l
+      FROM clean
       UNION ALL
-      SELECT fighter2_id, fight_date, winner_id = fighter2_id, loser_id = fighter2_id FROM clean
+      SELECT fighter2_id, fight_date, coalesce(winner_id = fighter2_id, false),
+             coalesce(winner_id IS DISTINCT FROM fighter2_id AND loser_id = fighter2_id, false)
+      FROM clean
     )
     SELECT fighter_id,
       count(*) FILTER (WHERE w) AS wins,
@@ -109,13 +113,11 @@ def test_fighter_records_stream_equals_batch(spark, data_dir, con, tmp_path):
 def test_fighter_records_late_overturn(spark, tmp_path):
     """A result overturned to no contest moves a win to other; an older copy does not undo it."""
     ship_package(spark)
-    from ringside.schema import RAW_FIGHTS
     cols = [f.name for f in RAW_FIGHTS.fields]
     base = dict(fight_id="f1", event_id="e1", fight_date="2020-05-01", fight_link="x",
                 fighter1_id="a", fighter2_id="b", winner_id="a", loser_id="b", method="ko_tko",
                 fight_format="3", fight_type=None, referee="r", end_time="1:00",
                 weight_class="w")
-    from datetime import datetime
     # Made-up scrapes of one fight: the result, its overturn, then a stale copy of the result.
     first = {**base, "scraped_at": datetime(2020, 5, 2)}
     overturned = {**base, "winner_id": None, "loser_id": None, "method": "nc",
