@@ -100,13 +100,17 @@ def duplicate_report(df: DataFrame, name: str, key: list[str]) -> DataFrame:
     cond = [distinct[k].eqNullSafe(lat[f"_k_{k}"]) for k in key]
     superseded = (distinct.join(lat, cond, "left")
                   .agg(F.count_if(F.col("scraped_at") < F.col("_latest")).alias("n_superseded")))
-    totals = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    n_distinct = distinct.agg(F.count(F.lit(1)).alias("_d"))
-    n_keys = latest.agg(F.count(F.lit(1)).alias("n_keys"))
-    return (totals.crossJoin(n_distinct).crossJoin(superseded).crossJoin(n_keys)
-            .select(F.lit(name).alias("table_name"), "n_rows",
-                    (F.col("n_rows") - F.col("_d")).alias("n_exact_repeats"),
-                    "n_superseded", "n_keys"))
+    # Four global counts, each one row, combined by a union and one aggregate.
+    parts = [df.agg(F.lit("n_rows").alias("m"), F.count(F.lit(1)).alias("v")),
+             distinct.agg(F.lit("_d").alias("m"), F.count(F.lit(1)).alias("v")),
+             superseded.select(F.lit("n_superseded").alias("m"), F.col("n_superseded").alias("v")),
+             latest.agg(F.lit("n_keys").alias("m"), F.count(F.lit(1)).alias("v"))]
+    counts = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    row = counts.agg(*[F.max(F.when(F.col("m") == k, F.col("v"))).cast("long").alias(k)
+                       for k in ("n_rows", "_d", "n_superseded", "n_keys")])
+    return row.select(F.lit(name).alias("table_name"), "n_rows",
+                      (F.col("n_rows") - F.col("_d")).alias("n_exact_repeats"),
+                      "n_superseded", "n_keys")
 
 
 # SQL statements (DuckDB dialect) of the same results, for the tests.
