@@ -50,25 +50,32 @@ def attach_fight_stats(appearances: DataFrame, totals: DataFrame,
                        round_seconds: int = 300) -> DataFrame:
     """Each appearance with its own fight totals and the opponent's as ``opp_*``.
 
-    The totals of both fighters of a fight are folded into one row per fight
-    first, so the appearances meet them in a single join on fight_id rather
-    than in two joins on different keys, each with its own shuffle.
+    The totals of a fight's (at most two) fighters are folded into one row per
+    fight first, so the appearances meet them in a single join on fight_id
+    rather than in two joins on different keys, each with its own shuffle.
+    Each measure becomes two columns, the value of the smaller and of the
+    larger fighter id, through separate ``min_by``/``max_by`` aggregates: a
+    measure no query uses is pruned all the way down to the rounds scan.
     """
-    entry = F.struct("last_round", "n_rounds", *STATS)
-    per_fight = (totals.groupBy("fight_id")
-                 .agg(F.map_from_entries(F.collect_list(F.struct("fighter_id", entry)))
-                      .alias("_by_fighter")))
+    cols = ["last_round", "n_rounds", *STATS]
+    per_fight = totals.groupBy("fight_id").agg(
+        F.min("fighter_id").alias("_lo"), F.max("fighter_id").alias("_hi"),
+        *[F.min_by(c, "fighter_id").alias(f"_lo_{c}") for c in cols],
+        *[F.max_by(c, "fighter_id").alias(f"_hi_{c}") for c in cols])
     joined = appearances.join(per_fight, "fight_id", "left")
-    own = F.col("_by_fighter")[F.col("fighter_id")]
-    opp = F.col("_by_fighter")[F.col("opponent_id")]
-    last_round = own.getField("last_round")
+
+    def value(c: str, who: str):
+        return (F.when(F.col(who) == F.col("_lo"), F.col(f"_lo_{c}"))
+                .when(F.col(who) == F.col("_hi"), F.col(f"_hi_{c}")))
+
+    last_round = value("last_round", "fighter_id")
     return joined.select(
         *APPEARANCE_COLUMNS,
         last_round.alias("last_round"),
-        own.getField("n_rounds").alias("n_rounds"),
+        value("n_rounds", "fighter_id").alias("n_rounds"),
         ((last_round - 1) * round_seconds + F.col("end_s")).alias("duration_s"),
-        *[own.getField(s).alias(s) for s in STATS],
-        *[opp.getField(s).alias(o) for s, o in zip(STATS, OPP_STATS)],
+        *[value(s, "fighter_id").alias(s) for s in STATS],
+        *[value(s, "opponent_id").alias(o) for s, o in zip(STATS, OPP_STATS)],
     )
 
 

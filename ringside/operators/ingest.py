@@ -143,14 +143,14 @@ def latest_rounds(kept: DataFrame) -> DataFrame:
     """The latest scrape of each (fight, fighter, round) among kept round rows.
 
     Identical copies collapse into one. A grouped ``max_by`` rather than a
-    window lets Spark combine partially before any shuffle.
+    window lets Spark combine partially before any shuffle. Rows of one key
+    with the same scrape time are copies, so taking each measure's latest
+    value separately gives the latest row; separate aggregates also let a
+    query that uses a few measures read only those from the scan.
     """
-    measures = F.struct(*[F.col(s) for s in STATS], F.col("scraped_at"))
-    latest = (kept.groupBy("fight_id", "fighter_id", "round_number")
-              .agg(F.max_by(measures, F.col("scraped_at")).alias("_m")))
-    return latest.select("fight_id", "fighter_id", "round_number",
-                         *[F.col(f"_m.{s}").alias(s) for s in STATS],
-                         F.col("_m.scraped_at").alias("scraped_at"))
+    return (kept.groupBy("fight_id", "fighter_id", "round_number")
+            .agg(*[F.max_by(s, "scraped_at").alias(s) for s in STATS],
+                 F.max("scraped_at").alias("scraped_at")))
 
 
 def clean_rounds(raw_rounds: DataFrame, fights: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from ringside.operators import appearances as ap
 from ringside.operators import features as ft
 from ringside.operators import history as hi
 from ringside.operators import ingest as ig
+from ringside.session import stored
 from ringside.sources.tables import read_table
 
 
@@ -43,8 +44,14 @@ class FightData:
 
     @cached_property
     def fights(self) -> DataFrame:
-        """Clean fights: one current row per fight."""
-        return ig.clean_fights(self.raw_fights)
+        """Clean fights: one current row per fight, stored once.
+
+        Most outputs read the clean fights in several branches (appearances,
+        round validation, labels, profiles). Storing them as a Parquet table in
+        the shared folder runs the deduplication window once instead of once
+        per branch, and each branch still reads only the columns it needs.
+        """
+        return stored(ig.clean_fights(self.raw_fights), "clean-fights")
 
     @cached_property
     def rounds(self) -> DataFrame:

@@ -66,6 +66,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df, name: str):
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    Cuts lineage like a checkpoint, but later reads keep column pruning and
+    filter pushdown, since the copy is a Parquet table.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
