@@ -614,3 +614,13 @@ def refresh_snapshots_late_rows(spark: SparkSession, data_dir: str,
                        path)
     sp.refresh_snapshots(spark, path, d.raw_fights, d.raw_rounds, d.raw_fighters, since)
     return sp.read_snapshots(spark, path)
+
+
+def rematch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs who met more than once and how their rematches went."""
+    return an.rematch_outcomes(FightData(spark, data_dir).fights)
+
+
+def stance_matchup_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fighter 1's win rate per pair of stances over labelled fights."""
+    return an.stance_matchup_rates(FightData(spark, data_dir).matchups)

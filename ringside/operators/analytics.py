@@ -47,6 +47,45 @@ def head_to_head(fights: DataFrame, min_meetings: int = 2) -> DataFrame:
             .where(F.col("n_meetings") >= min_meetings))
 
 
+def rematch_outcomes(fights: DataFrame) -> DataFrame:
+    """For pairs who met more than once: did the first meeting's winner win again?
+
+    One grouped aggregate per unordered pair: the first meeting (by date,
+    then fight_id) gives the first winner; rematches are the other meetings.
+    When the first meeting had no winner, the first-winner counts are null.
+    """
+    a = F.least("fighter1_id", "fighter2_id")
+    b = F.greatest("fighter1_id", "fighter2_id")
+    g = (fights.select(a.alias("fighter_a"), b.alias("fighter_b"), "winner_id", "fight_date",
+                       "fight_id")
+         .groupBy("fighter_a", "fighter_b").agg(
+             F.count(F.lit(1)).alias("n_meetings"),
+             F.min("fight_date").alias("first_date"),
+             F.min_by("winner_id", F.struct("fight_date", "fight_id")).alias("first_winner_id"),
+             F.count_if(F.col("winner_id") == F.col("fighter_a")).alias("_a"),
+             F.count_if(F.col("winner_id") == F.col("fighter_b")).alias("_b"),
+             F.count_if(F.col("winner_id").isNull()).alias("_u"))
+         .where(F.col("n_meetings") >= 2))
+    first = F.col("first_winner_id")
+    won_first = F.when(first == F.col("fighter_a"), F.col("_a") - 1).when(
+        first == F.col("fighter_b"), F.col("_b") - 1)
+    won_other = F.when(first == F.col("fighter_a"), F.col("_b")).when(
+        first == F.col("fighter_b"), F.col("_a"))
+    return g.select("fighter_a", "fighter_b", "n_meetings", "first_date", "first_winner_id",
+                    won_first.cast("long").alias("rematches_won_by_first_winner"),
+                    won_other.cast("long").alias("rematches_won_by_other"),
+                    (F.col("_u") - F.when(first.isNull(), 1).otherwise(0)).cast("long")
+                    .alias("rematches_undecided"))
+
+
+def stance_matchup_rates(matchups: DataFrame) -> DataFrame:
+    """Fighter 1's win rate per pair of stances, over labelled decided fights."""
+    return (matchups.groupBy("f1_stance", "f2_stance")
+            .agg(F.count(F.lit(1)).alias("n_fights"),
+                 F.sum("label").cast("long").alias("f1_wins"),
+                 F.avg("label").alias("f1_win_rate")))
+
+
 def method_mix_by_class_year(fights: DataFrame) -> DataFrame:
     """Fights per weight class, year and method, with the method's share."""
     counts = (fights.groupBy("weight_class", F.year("fight_date").alias("year"), "method")
@@ -199,6 +238,34 @@ SELECT least(fighter1_id, fighter2_id) AS fighter_a, greatest(fighter1_id, fight
   min(fight_date) AS first_date, max(fight_date) AS last_date
 FROM clean GROUP BY 1, 2 HAVING count(*) >= 2"""
 
+REMATCH_OUTCOMES_SQL = _base() + """,
+pairs AS (
+  SELECT least(fighter1_id, fighter2_id) AS a, greatest(fighter1_id, fighter2_id) AS b,
+    fight_date, fight_id, winner_id,
+    row_number() OVER (PARTITION BY least(fighter1_id, fighter2_id),
+      greatest(fighter1_id, fighter2_id) ORDER BY fight_date, fight_id) AS k
+  FROM clean
+), firsts AS (
+  SELECT a, b, winner_id AS first_winner_id FROM pairs WHERE k = 1
+)
+SELECT p.a AS fighter_a, p.b AS fighter_b, count(*) AS n_meetings, min(p.fight_date) AS first_date,
+  any_value(f.first_winner_id) AS first_winner_id,
+  CASE WHEN any_value(f.first_winner_id) IS NOT NULL THEN
+    count(*) FILTER (WHERE p.k > 1 AND p.winner_id = f.first_winner_id) END
+    AS rematches_won_by_first_winner,
+  CASE WHEN any_value(f.first_winner_id) IS NOT NULL THEN
+    count(*) FILTER (WHERE p.k > 1 AND p.winner_id IS NOT NULL
+                     AND p.winner_id <> f.first_winner_id) END AS rematches_won_by_other,
+  count(*) FILTER (WHERE p.k > 1 AND p.winner_id IS NULL) AS rematches_undecided
+FROM pairs p JOIN firsts f USING (a, b)
+GROUP BY p.a, p.b HAVING count(*) >= 2"""
+
+STANCE_MATCHUP_RATES_SQL = _base() + """
+SELECT f.f1_stance, f.f2_stance, count(*) AS n_fights, CAST(sum(l.label) AS BIGINT) AS f1_wins,
+  avg(l.label) AS f1_win_rate
+FROM labelled l JOIN frame f USING (fight_id)
+GROUP BY f.f1_stance, f.f2_stance"""
+
 METHOD_MIX_BY_CLASS_YEAR_SQL = _base() + """
 SELECT weight_class, CAST(year(fight_date) AS INTEGER) AS year, method, count(*) AS n,
   count(*) / sum(count(*)) OVER (PARTITION BY weight_class, year(fight_date)) AS share

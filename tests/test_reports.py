@@ -21,6 +21,8 @@ CASES = [
     ("event_card_summary", analytics.EVENT_CARD_SUMMARY_SQL),
     ("label_balance_by_year", analytics.LABEL_BALANCE_BY_YEAR_SQL),
     ("top_strikers", analytics.TOP_STRIKERS_SQL),
+    ("rematch_outcomes", analytics.REMATCH_OUTCOMES_SQL),
+    ("stance_matchup_rates", analytics.STANCE_MATCHUP_RATES_SQL),
     ("profile_columns", quality.PROFILE_COLUMNS_SQL),
     ("rounds_quality_report", quality.ROUNDS_QUALITY_REPORT_SQL),
     ("fights_rounds_reconciliation", quality.FIGHTS_ROUNDS_RECONCILIATION_SQL),
