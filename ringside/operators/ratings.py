@@ -87,8 +87,9 @@ def elo_ratings(fights: DataFrame, start: float = START, k: float = K_FACTOR,
 
     Fights are processed in order of fight_date then fight_id; fights on the
     same day see each other's updates in that order. ``work_dir`` (default: a
-    new folder under the session's checkpoint folder) receives one result
-    folder per chunk; the returned DataFrame reads them.
+    new folder under the session's checkpoint folder) receives the ordered
+    fights partitioned by chunk and one result folder per chunk; the returned
+    DataFrame reads the results.
     """
     spark = fights.sparkSession
     ship_package(spark)
@@ -96,9 +97,11 @@ def elo_ratings(fights: DataFrame, start: float = START, k: float = K_FACTOR,
     scored = fight_scores(fights)
     n = scored.count()
     chunks = max(1, math.ceil(n / chunk_rows))
-    ordered = (scored.repartitionByRange(chunks, "fight_date", "fight_id")
-               .withColumn("chunk", F.spark_partition_id())
-               .checkpoint(eager=True))
+    # Stored partitioned by chunk: each step below reads only its own chunk.
+    (scored.repartitionByRange(chunks, "fight_date", "fight_id")
+     .withColumn("chunk", F.spark_partition_id())
+     .write.partitionBy("chunk").parquet(f"{work_dir}/ordered"))
+    ordered = spark.read.parquet(f"{work_dir}/ordered")
     state = spark.createDataFrame([], "fighter_id string, rating double")
     run = _run_chunk(start, k)
     for c in range(chunks):
@@ -113,10 +116,10 @@ def elo_ratings(fights: DataFrame, start: float = START, k: float = K_FACTOR,
         (out.where(F.col("kind") == "fight")
          .select(F.col("id").alias("fight_id"), F.col("r1").alias("f1_elo_pre"),
                  F.col("r2").alias("f2_elo_pre"))
-         .write.mode("overwrite").parquet(f"{work_dir}/chunk={c}"))
+         .write.mode("overwrite").parquet(f"{work_dir}/ratings/chunk={c}"))
         touched = out.where(F.col("kind") == "rating").select(
             F.col("id").alias("fighter_id"), F.col("r1").alias("rating"))
         state = (state.join(touched.select("fighter_id"), "fighter_id", "left_anti")
                  .unionByName(touched).checkpoint(eager=True))
-    return spark.read.schema(RESULT_SCHEMA).parquet(work_dir).select(
+    return spark.read.schema(RESULT_SCHEMA).parquet(f"{work_dir}/ratings").select(
         "fight_id", "f1_elo_pre", "f2_elo_pre")
