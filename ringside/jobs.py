@@ -624,3 +624,9 @@ def rematch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stance_matchup_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fighter 1's win rate per pair of stances over labelled fights."""
     return an.stance_matchup_rates(FightData(spark, data_dir).matchups)
+
+
+def opponent_elo_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pre-fight Elo of each fighter's opponents, and the fighter's own peak."""
+    d = FightData(spark, data_dir)
+    return ra.opponent_strength(d.appearances, ra.elo_ratings(d.fights))

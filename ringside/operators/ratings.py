@@ -123,3 +123,24 @@ def elo_ratings(fights: DataFrame, start: float = START, k: float = K_FACTOR,
                  .unionByName(touched).checkpoint(eager=True))
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{work_dir}/ratings").select(
         "fight_id", "f1_elo_pre", "f2_elo_pre")
+
+
+def opponent_strength(appearances: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per fighter: fights rated, mean pre-fight rating of opponents, own peak.
+
+    ``ratings`` is the output of :func:`elo_ratings`. Each fight's two
+    pre-fight ratings are turned into one row per corner in one scan, joined
+    to the appearances on (fight_id, corner) and averaged per fighter with a
+    grouped aggregate that combines map-side.
+    """
+    sides = ratings.select("fight_id", F.inline(F.array(
+        F.struct(F.lit(1).alias("corner"), F.col("f1_elo_pre").alias("own"),
+                 F.col("f2_elo_pre").alias("opp")),
+        F.struct(F.lit(2).alias("corner"), F.col("f2_elo_pre").alias("own"),
+                 F.col("f1_elo_pre").alias("opp")))))
+    return (appearances.select("fight_id", "corner", "fighter_id")
+            .join(sides, ["fight_id", "corner"])
+            .groupBy("fighter_id").agg(
+                F.count(F.lit(1)).alias("n_fights"),
+                F.avg("opp").alias("mean_opponent_elo"),
+                F.max("own").alias("peak_elo_pre")))

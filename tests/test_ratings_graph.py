@@ -75,6 +75,24 @@ def test_elo_same_day_and_no_contest(spark):
     assert got["f3"] == got["f4"]
 
 
+def test_opponent_strength_matches_loop(spark, data_dir):
+    fights = FightData(spark, data_dir).fights.select(
+        "fight_id", "fight_date", "fighter1_id", "fighter2_id", "winner_id", "method").collect()
+    pre = brute_force_elo([f.asDict() for f in fights])
+    opp, own = {}, {}
+    for f in fights:
+        r1, r2 = pre[f["fight_id"]]
+        for me, mine, theirs in ((f["fighter1_id"], r1, r2), (f["fighter2_id"], r2, r1)):
+            opp.setdefault(me, []).append(theirs)
+            own[me] = max(own.get(me, mine), mine)
+    got = {r["fighter_id"]: r for r in jobs.opponent_elo_strength(spark, data_dir).collect()}
+    assert got.keys() == opp.keys()
+    for k, vals in opp.items():
+        assert got[k]["n_fights"] == len(vals)
+        assert math.isclose(got[k]["mean_opponent_elo"], sum(vals) / len(vals), abs_tol=1e-9)
+        assert math.isclose(got[k]["peak_elo_pre"], own[k], abs_tol=1e-9)
+
+
 def union_find(edges):
     parent = {}
 
