@@ -515,12 +515,7 @@ def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked input features of each fitted family."""
-    df = FightData(spark, data_dir).model_input
-    out = None
-    for family in md.FAMILIES:
-        part = md.importance(md.fit(df, family), df)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return md.importances(FightData(spark, data_dir).model_input)
 
 
 def predict_win_probability(spark: SparkSession, data_dir: str,
