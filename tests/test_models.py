@@ -127,3 +127,20 @@ def test_predict_matchup_debut_and_known(spark, sf_small):
     assert r["prior_cnt_a"] == 0 and r["prior_cnt_b"] == 0
     assert 0.0 <= r["p_a"] <= 1.0 and math.isclose(r["p_b"], 1 - r["p_a"], abs_tol=1e-12)
     assert r["favourite"] in ("no-such-fighter", "another-unknown")
+
+
+def test_saved_model_scores_every_fight_like_training(spark, sf_small):
+    df = FightData(spark, sf_small).model_input
+    path = scratch_path(spark, "model-logistic-test")
+    fitted = md.fit(df, "logistic")
+    fitted.save(path)
+    trained = {r["fight_id"]: r["p_f1"] for r in md.test_predictions(fitted, df).collect()}
+    scored = jobs.predict_win_probability(spark, sf_small, model_path=path).collect()
+    assert len(scored) == df.count() == len({r["fight_id"] for r in scored})
+    for r in scored:
+        assert math.isclose(r["p_f2"], 1 - r["p_f1"], abs_tol=1e-12)
+        want = r["fighter1_id"] if r["p_f1"] > 0.5 else r["fighter2_id"]
+        assert r["predicted_winner_id"] == want
+        if r["fight_id"] in trained:
+            assert math.isclose(r["p_f1"], trained[r["fight_id"]], abs_tol=1e-12)
+    assert trained.keys() <= {r["fight_id"] for r in scored}
