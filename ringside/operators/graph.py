@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def fight_edges(fights: DataFrame) -> DataFrame:
     """One undirected edge per pair of fighters who met, as (a, b) with a > b."""
@@ -51,22 +49,20 @@ def small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """Every node of ``edges`` (a, b) with the smallest node of its component.
 
-    Output: node, component_id. Nodes are compared as strings in code-point
-    (UTF-8 byte) order.
+    Output: node, component_id. Nodes may be of any ordered type; strings
+    compare in code-point (UTF-8 byte) order. Steps repeat until the edge
+    table no longer changes, which holds for every finite graph.
     """
-    current = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    current, size = edges.checkpoint(eager=True), -1
+    while True:
         nxt = small_star(large_star(current)).checkpoint(eager=True)
-        settled = (nxt.count() == current.count()
-                   and nxt.exceptAll(current).isEmpty())
-        current = nxt
-        if settled:
+        before, size = size, nxt.count()
+        if size == before and nxt.exceptAll(current).isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        current = nxt
     sym = _both_ways(current)
     return sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component_id")).select(
         F.col("u").alias("node"), "component_id")
