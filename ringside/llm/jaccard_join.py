@@ -3,19 +3,19 @@
 Two documents link when ``100 * |A and B| >= percent * |A or B|`` over their
 sets of word shingles. The join is exact:
 
-1. Shingles get one total order in which frequent ones come last. Two linked
+1. Shingles get one total order in which common ones come last. Two linked
    sets then share a shingle among their first few, the prefix.
 2. Documents with the same prefix and set size form one group. Groups that
    share a prefix shingle and pass the size and position tests are candidates.
 3. Groups are expanded to their distinct sets, and each pair of sets is
    verified on the full sets.
 
-Only connected components are needed, so candidates are verified in two
-passes. The first compares a set with at most two neighbours per shared
-shingle, which links large groups of near copies at linear cost. The second
-takes every candidate pair whose sets are still in different components. No
-link between components can be missed, and the pairs inside a large group are
-never listed.
+Only connected components are needed, so most candidates are never verified.
+First come passes that compare a set with at most two neighbours per shared
+shingle, from other components; they join large groups of near copies at linear
+cost. A last pass takes every candidate
+pair whose sets are still in different components, so no link between components
+can be missed, while the pairs inside a large group are never listed.
 """
 
 from __future__ import annotations
@@ -32,51 +32,63 @@ from ringside.llm import textblocks as tb
 from ringside.operators.graph import components
 from ringside.session import ship_package, stored
 
-#: A shingle found this often in one batch is counted over the corpus; from
-#: ``FREQUENT`` on it is ordered last. Both only affect speed.
-BATCH_COUNT = 4
-FREQUENT = 20
-#: Bits of the bitmap that marks frequent shingles (8 MB at any corpus size).
-#: Rare shingles that share a bit are also ordered last, which stays exact.
-MARK_BITS = 1 << 26
+#: Counts from which on a shingle is common, more common and so on, with the bits
+#: of the bitmap that marks such shingles. The bitmaps have this size for every
+#: corpus. Shingles that share a bit count as equally common, which costs time
+#: where they are rare but never a link.
+COMMON = [(2, 1 << 28), (8, 1 << 25), (64, 1 << 22)]
+#: Parts into which the shingles of a set are counted. Two sets share at most the
+#: smaller count of each part, which rules out most candidates without their sets.
+PARTS = 64
+#: Passes over neighbours. More of them leave fewer pairs to the last pass.
+PASSES = 3
 #: Document ids up to this number are broadcast to select texts; more are joined.
 BROADCAST_IDS = 1_000_000
 
 
-def _frequent_marks(docs: DataFrame, words: int) -> np.ndarray:
-    """A bitmap of the hashes of frequent shingles, ``MARK_BITS`` bits long."""
+def _common_marks(docs: DataFrame, words: int) -> list[np.ndarray]:
+    """Bitmaps of the hashes of common shingles, one for each entry of ``COMMON``.
+
+    Only shingles that repeat within a batch are counted.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [tb.shingles(data, bounds, words)[0]
                      for _, _, data, bounds in tb.blocks(batch.column(0))]
             if found:
-                value, times = np.unique(np.concatenate(found), return_counts=True)
-                often = times >= BATCH_COUNT
+                value = np.sort(np.concatenate(found))
+                first = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+                times = np.diff(np.append(first, len(value)))
+                often = times > 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(value[often].view(np.int64)), pa.array(times[often])], ["h", "n"])
-
-    # Positions start at 1, as the bitmap functions number them.
-    position = F.col("h").bitwiseAND(F.lit(MARK_BITS - 1)) + 1
-    rows = (docs.select("text").mapInArrow(count, "h long, n long")
-            .groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
-            .select(position.alias("p"))
-            .groupBy(F.expr("bitmap_bucket_number(p)").alias("part"))
-            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(p))").alias("bits"))
-            .collect())  # at most MARK_BITS / 32768 rows of 4 KB
-    marks = np.zeros((MARK_BITS // 32768, 4096), np.uint8)
-    for part, bits in rows:
-        marks[part - 1] = np.frombuffer(bits, np.uint8)
-    return marks.ravel()
-
-
-def _ordered_sets(column: pa.Array, words: int, marks: np.ndarray) -> Iterator[np.ndarray]:
-    """Each row's distinct shingles as 64-bit values in the total order."""
+                    [pa.array(value[first[often]].view(np.int64)), pa.array(times[often])], ["h", "n"])
+
+    counts = stored(docs.select("text").mapInArrow(count, "h long, n long")
+                    .groupBy("h").agg(F.sum("n").alias("n")), "common-shingles")
+    marks = []
+    for least, bits in COMMON:
+        # Positions start at 1, as the bitmap functions number them.
+        rows = (counts.where(F.col("n") >= least).select((F.col("h").bitwiseAND(bits - 1) + 1).alias("p"))
+                .groupBy(F.expr("bitmap_bucket_number(p)").alias("part"))
+                .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(p))").alias("bits"))
+                .collect())  # at most bits / 32768 rows of 4 KB
+        mark = np.zeros((bits // 32768, 4096), np.uint8)
+        for part, chunk in rows:
+            mark[part - 1] = np.frombuffer(chunk, np.uint8)
+        marks.append(mark.ravel())
+    return marks
+
+
+def _ordered_sets(column: pa.Array, words: int, marks: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Each row's distinct shingles as 64-bit values in the total order, rare ones first."""
     for first, last, data, bounds in tb.blocks(column):
         value, _, offset = tb.shingles(data, bounds, words)
-        at = value & np.uint64(MARK_BITS - 1)
-        often = (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1)
-        value = (value >> np.uint64(1)) | (often.astype(np.uint64) << np.uint64(63))
+        level = np.zeros(len(value), np.uint8)
+        for mark in marks:
+            at = value & np.uint64(8 * len(mark) - 1)
+            level += (mark[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1)
+        value = (value >> np.uint64(2)) | (level.astype(np.uint64) << np.uint64(62))
         for row in range(last - first):
             yield np.unique(value[offset[row]:offset[row + 1]])
 
@@ -86,18 +98,19 @@ def _prefix_length(size: int, percent: int) -> int:
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int, marks) -> DataFrame:
-    """Per document: set size, key of the set, key of its group, and prefix.
+    """Per document: set size, keys of the set and its group, prefix, and counts by part.
 
-    ``marks`` is the broadcast bitmap of frequent shingles.
+    ``marks`` is the broadcast list of bitmaps of common shingles.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, keys, groups, prefixes = [], [], [], []
+            size, keys, groups, prefixes, parts = [], [], [], [], []
             for values in _ordered_sets(batch.column(1), words, marks.value):
                 size.append(len(values))
                 prefix = values[:_prefix_length(len(values), percent)] if len(values) else values
                 prefixes.append(prefix.view(np.int64))
+                parts.append(np.bincount((values & np.uint64(PARTS - 1)).view(np.int64), minlength=PARTS))
                 head = len(values).to_bytes(8, "little") + prefix.tobytes()
                 groups.append(int.from_bytes(hashlib.blake2b(head, digest_size=8).digest(),
                                              "little", signed=True))
@@ -107,11 +120,15 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, marks) -> DataFrame:
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(groups, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(flat))],
-                ["doc_id", "n", "set_key", "group_key", "prefix"])
+                 pa.array(groups, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(flat)),
+                 pa.ListArray.from_arrays(
+                     np.arange(0, PARTS * len(parts) + 1, PARTS, dtype=np.int32),
+                     pa.array(np.concatenate(parts).astype(np.int32) if parts else np.zeros(0, np.int32)))],
+                ["doc_id", "n", "set_key", "group_key", "prefix", "parts"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        build, "doc_id long, n long, set_key binary, group_key long, prefix array<long>")
+        build, "doc_id long, n long, set_key binary, group_key long, prefix array<long>, "
+               "parts array<int>")
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, words: int, marks) -> DataFrame:
@@ -140,6 +157,11 @@ def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return shared * (100 + percent) >= (a + b) * percent
 
 
+def _may_link(n: Column, pos: Column, m: Column, at: Column, percent: int) -> Column:
+    """Whether sets of n <= m shingles can link if their first common one is at pos and at."""
+    return (n * 100 >= m * percent) & _similar(F.least(n - pos, m - at), n, m, percent)
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int,
               marks) -> DataFrame:
     """The pairs (a, b) of set keys whose full sets link."""
@@ -158,6 +180,62 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
             .select("a", "b"))
 
 
+def _spread(postings: DataFrame, joined: DataFrame) -> DataFrame:
+    """Postings of shingles that still connect different components.
+
+    A group's sets belong to components from ``low`` to ``high``; its smallest
+    set, ``leader``, stands for it where one set is enough.
+    """
+    groups = joined.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.min("set_key").alias("leader"))
+    placed = postings.join(groups, "group_key")
+    tokens = (placed.groupBy("token").agg(F.min("low").alias("least"), F.max("high").alias("most"))
+              .where("least != most").select("token"))
+    return placed.join(tokens, "token")
+
+
+def _neighbours(postings: DataFrame, joined: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs (a, b) of sets: each group's neighbours in some order of each shingle's groups.
+
+    The first order is by size, later ones are random. Sets of one group are
+    paired with its leader.
+    """
+    order = F.col("n") if turn == 0 else F.xxhash64("group_key", F.lit(turn))
+    by_token = Window.partitionBy("token").orderBy(order, "group_key")
+    place = F.struct("n", "pos", "low", "leader")
+    pairs = (_spread(postings, joined)
+             .select("n", "pos", "low", "leader", F.array(F.lag(place).over(by_token),
+                                                          F.first(place).over(by_token)).alias("others"))
+             .select("*", F.explode("others").alias("x")).where("x is not null and x.low != low")
+             .where(_may_link(F.least("x.n", "n"), F.when(F.col("x.n") <= F.col("n"), F.col("x.pos")).otherwise(F.col("pos")),
+                              F.greatest("x.n", "n"), F.when(F.col("x.n") <= F.col("n"), F.col("pos")).otherwise(F.col("x.pos")),
+                              percent))
+             .select(F.col("leader").alias("a"), F.col("x.leader").alias("b")))
+    leader = F.min(F.struct("set_key", "component")).over(Window.partitionBy("group_key"))
+    inside = (joined.withColumn("x", leader).where("x.component != component")
+              .select(F.col("set_key").alias("a"), F.col("x.set_key").alias("b")))
+    return pairs.union(inside) if turn == 0 else pairs
+
+
+def _across(postings: DataFrame, groups: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """All candidate pairs (a, b) of sets that are in different components."""
+    rest = _spread(postings, joined).join(groups.select("group_key", "parts"), "group_key")
+    a, b = rest.alias("a"), rest.alias("b")
+    shared = F.aggregate(F.zip_with("a.parts", "b.parts", lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
+    pairs = (a.join(b, (F.col("a.token") == F.col("b.token"))
+                    & (F.struct("a.n", "a.group_key") < F.struct("b.n", "b.group_key"))
+                    & ~((F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low")))
+                    & _may_link(F.col("a.n"), F.col("a.pos"), F.col("b.n"), F.col("b.pos"), percent)
+                    & _similar(shared, F.col("a.n"), F.col("b.n"), percent))
+             .select(F.col("a.group_key").alias("g"), F.col("b.group_key").alias("h")))
+    mixed = (joined.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("group_key", "group_key"))
+    members = joined.select("group_key", "set_key", "component")
+    return (pairs.union(mixed).distinct()
+            .join(members.toDF("g", "a", "component_a"), "g").join(members.toDF("h", "b", "component_b"), "h")
+            .where("component_a != component_b").select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Each document's shingle count and connected component of similar documents.
 
@@ -175,58 +253,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spark: SparkSession = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", "text")
-    marks = spark.sparkContext.broadcast(_frequent_marks(docs, words))
+    marks = spark.sparkContext.broadcast(_common_marks(docs, words))
     sets = stored(shingle_sets(docs, words, percent, marks), "shingle-sets")
 
     classes = stored(sets.where("n > 0").groupBy("set_key", "group_key", "n")
                      .agg(F.min("doc_id").alias("first_id")), "shingle-classes")
-    leaders = classes.groupBy("group_key").agg(F.min("set_key").alias("leader"))
 
     # One posting per group and prefix shingle; only shared shingles are kept.
     by_token = Window.partitionBy("token").orderBy("n", "group_key")
+    groups = sets.where("n > 0").select("group_key", "n", "prefix", "parts").dropDuplicates(["group_key"])
     postings = stored(
-        sets.where("n > 0").select("group_key", "n", "prefix").dropDuplicates(["group_key"])
-        .select("group_key", "n", F.posexplode("prefix").alias("pos", "token"))
-        .select("*", F.lag("group_key").over(by_token).alias("before"),
-                F.lead("group_key").over(by_token).alias("after"),
-                F.first("group_key").over(by_token).alias("first"))
-        .where("before is not null or after is not null"), "shared-shingles")
-
-    near = (postings.where("before is not null")
-            .select("group_key", F.explode(F.array("before", "first")).alias("other")).distinct())
-    other = leaders.select(F.col("group_key").alias("other"), F.col("leader").alias("b"))
-    linear = (near.join(leaders, "group_key").join(other, "other")
-              .select(F.col("leader").alias("a"), "b")
-              .union(classes.join(leaders, "group_key").select("set_key", "leader")))
-    links = stored(_verified(linear, classes, docs, words, percent, marks), "links")
-
-    # What is still apart: candidate groups that hold sets of different components.
-    joined = stored(_with_component(classes, links), "components")
-    spread = joined.groupBy("group_key").agg(F.min("component").alias("low"),
-                                             F.max("component").alias("high"))
-    open_tokens = (postings.join(spread, "group_key").groupBy("token")
-                   .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-                   .where("low != high").select("token"))
-    rest = (postings.select("token", "group_key", "n", "pos").join(open_tokens, "token")
-            .join(spread, "group_key"))
-    a, b = rest.alias("a"), rest.alias("b")
-    need = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-9)
-    group_pairs = (
-        a.join(b, (F.col("a.token") == F.col("b.token"))
-               & (F.struct("a.n", "a.group_key") < F.struct("b.n", "b.group_key"))
-               & (F.col("a.n") * 100 >= F.col("b.n") * percent)
-               & (F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos")) >= need)
-               & ~((F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low"))))
-        .select(F.col("a.group_key").alias("g"), F.col("b.group_key").alias("h"))
-        .union(spread.where("low != high").select("group_key", "group_key")).distinct())
-    members = joined.select("group_key", "set_key", "component")
-    across = (group_pairs
-              .join(members.toDF("g", "a", "component_a"), "g")
-              .join(members.toDF("h", "b", "component_b"), "h")
-              .where("component_a != component_b").select("a", "b"))
-    more = stored(_verified(across, classes, docs, words, percent, marks), "links")
-    if not more.isEmpty():
-        joined = stored(_with_component(classes, links.union(more)), "components")
+        groups.select("group_key", "n", F.posexplode("prefix").alias("pos", "token"))
+        .withColumn("before", F.lag("n").over(by_token)).withColumn("after", F.lead("n").over(by_token))
+        .where("before is not null or after is not null").drop("before", "after"), "shared-shingles")
+
+    links = None
+    joined = classes.withColumn("component", F.col("set_key"))
+    for turn in range(PASSES):
+        near = _neighbours(postings, joined, percent, turn)
+        found = stored(_verified(near, classes, docs, words, percent, marks), "links")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        joined = stored(_with_component(classes, links), "components")
+
+    rest = _verified(_across(postings, groups, joined, percent), classes, docs, words, percent, marks)
+    rest = stored(rest, "links")
+    if not rest.isEmpty():
+        links = rest if links is None else links.union(rest)
+        joined = stored(_with_component(classes, links), "components")
 
     lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = joined.join(lowest, "component").select("set_key", "component_id")

@@ -144,16 +144,18 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> tuple[np.ndarra
     root = vector[:, keep] / np.sqrt(value[keep])
 
     def project(strings: list[bytes]) -> np.ndarray:
-        return np.vstack([_features(strings[i:i + 500]) @ landmarks.T for i in range(0, len(strings), 500)]) @ root
+        return np.vstack([_features(strings[i:i + 250]) @ landmarks.T for i in range(0, len(strings), 250)]) @ root
 
-    data, bounds = tb.text_bytes(pa.array(texts))
+    column = pa.array(texts)
+    data, bounds = tb.text_bytes(column)
     raw = data.tobytes()
     x, y = np.vstack([project(bad), project(good)]), np.repeat([1.0, -1.0], [len(bad), len(good)])
     for step in range(4):
         beta, _ = _machine(x, y, 1.0)
         weights = ((root @ beta) @ landmarks).astype(np.float32)
         weights[~_usable()] = 0
-        best, end = window_scores(data, bounds, weights)
+        parts = [window_scores(some, limits, weights) for _, _, some, limits in tb.blocks(column)]
+        best, end = (np.concatenate(part) for part in zip(*parts))
         if step < 3:
             hard = np.flatnonzero(~toxic)[np.argsort(-best[~toxic])[:2000]]
             more = [raw[bounds[i] + max(0, end[i] - WINDOW + 1):min(bounds[i] + end[i] + 1, bounds[i + 1])] or b" "
