@@ -5,8 +5,10 @@ sets of word shingles. The join is exact:
 
 1. Shingles get one total order in which common ones come last. Two linked
    sets then share a shingle among their first few, the prefix.
-2. Documents with the same prefix and set size form one group. Groups that
-   share a prefix shingle and pass the size and position tests are candidates.
+2. Documents with the same prefix, set size and counts of shingles by part of
+   the hash range form one group. Groups that
+   share a prefix shingle and pass the tests of size, position and counts are
+   candidates.
 3. Groups are expanded to their distinct sets, and each pair of sets is
    verified on the full sets.
 
@@ -41,7 +43,7 @@ COMMON = [(2, 1 << 28), (8, 1 << 25), (64, 1 << 22)]
 #: smaller count of each part, which rules out most candidates without their sets.
 PARTS = 64
 #: Passes over neighbours. More of them leave fewer pairs to the last pass.
-PASSES = 3
+PASSES = 2
 #: Document ids up to this number are broadcast to select texts; more are joined.
 BROADCAST_IDS = 1_000_000
 
@@ -110,8 +112,9 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, marks) -> DataFrame:
                 size.append(len(values))
                 prefix = values[:_prefix_length(len(values), percent)] if len(values) else values
                 prefixes.append(prefix.view(np.int64))
-                parts.append(np.bincount((values & np.uint64(PARTS - 1)).view(np.int64), minlength=PARTS))
-                head = len(values).to_bytes(8, "little") + prefix.tobytes()
+                parts.append(np.bincount((values & np.uint64(PARTS - 1)).view(np.int64), minlength=PARTS)
+                             .astype(np.int32))
+                head = parts[-1].tobytes() + prefix.tobytes()  # the counts also give the size
                 groups.append(int.from_bytes(hashlib.blake2b(head, digest_size=8).digest(),
                                              "little", signed=True))
                 keys.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest()
@@ -123,7 +126,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, marks) -> DataFrame:
                  pa.array(groups, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(flat)),
                  pa.ListArray.from_arrays(
                      np.arange(0, PARTS * len(parts) + 1, PARTS, dtype=np.int32),
-                     pa.array(np.concatenate(parts).astype(np.int32) if parts else np.zeros(0, np.int32)))],
+                     pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int32)))],
                 ["doc_id", "n", "set_key", "group_key", "prefix", "parts"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -132,7 +135,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, marks) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, words: int, marks) -> DataFrame:
-    """(set_key, items) of the documents in ``ids``, one row per distinct set."""
+    """(set_key, items) of the documents in ``ids``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +174,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     ids = stored(classes.join(keys, "set_key").select(F.col("first_id").alias("doc_id")).distinct(),
                  "candidate-ids")
-    sets = stored(_full_sets(docs, ids, words, marks), "candidate-sets").dropDuplicates(["set_key"])
+    sets = stored(_full_sets(docs, ids, words, marks), "candidate-sets")
     left = sets.select(F.col("set_key").alias("a"), F.col("items").alias("items_a"))
     right = sets.select(F.col("set_key").alias("b"), F.col("items").alias("items_b"))
     shared = F.size(F.array_intersect("items_a", "items_b"))
@@ -194,7 +197,12 @@ def _spread(postings: DataFrame, joined: DataFrame) -> DataFrame:
     return placed.join(tokens, "token")
 
 
-def _neighbours(postings: DataFrame, joined: DataFrame, percent: int, turn: int) -> DataFrame:
+def _shared_at_most(a: str, b: str) -> Column:
+    """Upper bound of common shingles from the counts by part."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
+
+
+def _neighbours(postings: DataFrame, groups: DataFrame, joined: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (a, b) of sets: each group's neighbours in some order of each shingle's groups.
 
     The first order is by size, later ones are random. Sets of one group are
@@ -202,15 +210,17 @@ def _neighbours(postings: DataFrame, joined: DataFrame, percent: int, turn: int)
     """
     order = F.col("n") if turn == 0 else F.xxhash64("group_key", F.lit(turn))
     by_token = Window.partitionBy("token").orderBy(order, "group_key")
-    place = F.struct("n", "pos", "low", "leader")
-    pairs = (_spread(postings, joined)
-             .select("n", "pos", "low", "leader", F.array(F.lag(place).over(by_token),
-                                                          F.first(place).over(by_token)).alias("others"))
-             .select("*", F.explode("others").alias("x")).where("x is not null and x.low != low")
-             .where(_may_link(F.least("x.n", "n"), F.when(F.col("x.n") <= F.col("n"), F.col("x.pos")).otherwise(F.col("pos")),
-                              F.greatest("x.n", "n"), F.when(F.col("x.n") <= F.col("n"), F.col("pos")).otherwise(F.col("x.pos")),
-                              percent))
-             .select(F.col("leader").alias("a"), F.col("x.leader").alias("b")))
+    place = F.struct("group_key", "low", "leader")
+    near = (_spread(postings, joined)
+            .select(place.alias("x"), F.lag(place).over(by_token).alias("before"),
+                    F.first(place).over(by_token).alias("first"))
+            .select("x", F.explode(F.array("before", "first")).alias("y")).where("x.low != y.low")
+            .select(F.col("x.group_key").alias("g"), F.col("y.group_key").alias("h"),
+                    F.col("x.leader").alias("a"), F.col("y.leader").alias("b")).distinct())
+    counts = groups.select("group_key", "n", "parts")
+    pairs = (near.join(counts.toDF("g", "n", "parts"), "g").join(counts.toDF("h", "m", "others"), "h")
+             .where(_similar(_shared_at_most("parts", "others"), F.col("n"), F.col("m"), percent))
+             .select("a", "b"))
     leader = F.min(F.struct("set_key", "component")).over(Window.partitionBy("group_key"))
     inside = (joined.withColumn("x", leader).where("x.component != component")
               .select(F.col("set_key").alias("a"), F.col("x.set_key").alias("b")))
@@ -221,12 +231,11 @@ def _across(postings: DataFrame, groups: DataFrame, joined: DataFrame, percent:
     """All candidate pairs (a, b) of sets that are in different components."""
     rest = _spread(postings, joined).join(groups.select("group_key", "parts"), "group_key")
     a, b = rest.alias("a"), rest.alias("b")
-    shared = F.aggregate(F.zip_with("a.parts", "b.parts", lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
     pairs = (a.join(b, (F.col("a.token") == F.col("b.token"))
                     & (F.struct("a.n", "a.group_key") < F.struct("b.n", "b.group_key"))
                     & ~((F.col("a.low") == F.col("b.high")) & (F.col("a.high") == F.col("b.low")))
                     & _may_link(F.col("a.n"), F.col("a.pos"), F.col("b.n"), F.col("b.pos"), percent)
-                    & _similar(shared, F.col("a.n"), F.col("b.n"), percent))
+                    & _similar(_shared_at_most("a.parts", "b.parts"), F.col("a.n"), F.col("b.n"), percent))
              .select(F.col("a.group_key").alias("g"), F.col("b.group_key").alias("h")))
     mixed = (joined.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("group_key", "group_key"))
@@ -261,7 +270,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # One posting per group and prefix shingle; only shared shingles are kept.
     by_token = Window.partitionBy("token").orderBy("n", "group_key")
-    groups = sets.where("n > 0").select("group_key", "n", "prefix", "parts").dropDuplicates(["group_key"])
+    groups = stored(sets.where("n > 0").select("group_key", "n", "prefix", "parts")
+                    .dropDuplicates(["group_key"]), "shingle-groups")
     postings = stored(
         groups.select("group_key", "n", F.posexplode("prefix").alias("pos", "token"))
         .withColumn("before", F.lag("n").over(by_token)).withColumn("after", F.lead("n").over(by_token))
@@ -270,7 +280,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = None
     joined = classes.withColumn("component", F.col("set_key"))
     for turn in range(PASSES):
-        near = _neighbours(postings, joined, percent, turn)
+        near = _neighbours(postings, groups, joined, percent, turn)
         found = stored(_verified(near, classes, docs, words, percent, marks), "links")
         if found.isEmpty():
             break

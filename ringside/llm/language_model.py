@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,10 +110,15 @@ def train(texts: DataFrame) -> tuple[np.ndarray, float]:
     model = None
     for order in range(1, ORDER + 1):
         model = stored(_smoothed(counts[order], order, model), "sequence-model")
-    table = model.join(counts[ORDER], "gram", "left").fillna(0, "n").toPandas()  # CLASSES ** ORDER rows
-    logs = np.empty(len(table), np.float32)
-    logs[table["gram"]] = np.log(table["p"])
-    return logs, float(np.average(np.log(table["p"]), weights=table["n"])) if table["n"].any() else 0.0
+    total = model.join(counts[ORDER], "gram").agg(F.sum(F.col("n") * F.log("p")) / F.sum("n")).first()[0]
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        logs = np.log(rows.sort_values("gram")["p"]).astype(np.float32)
+        return pd.DataFrame({"part": [int(rows["gram"].min())], "logs": [logs.to_numpy().tobytes()]})
+
+    packed = (model.groupBy(F.shiftright("gram", 14)).applyInPandas(pack, "part long, logs binary")
+              .orderBy("part").collect())  # CLASSES ** ORDER numbers in all
+    return np.frombuffer(b"".join(row["logs"] for row in packed), np.float32), total or 0.0
 
 
 def perplexities(docs: DataFrame, logs: np.ndarray, mean: float) -> DataFrame:
