@@ -27,6 +27,8 @@ her card {card 4000-1234-5678-9010} expires 04/27
 charge {card 371449635398431000} or {card 6011000990139424} instead
 old card {card 4916 3385 0608 2832} and new card {card 4539 1488 0343 6467} were mailed
 use {card 3528000700000000.} for the test
+pay {card 4000 1111 2222 3333} or {card 4000111122223334}
+take {card 5105 1051 0510 5100} or {card 5105105105105101} or cash
 order 48213377 was shipped on 12 June 2020
 invoice 20190482 lists 14 items for 2019
 between 1914 and 1918 some 9000 people left
