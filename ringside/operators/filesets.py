@@ -92,8 +92,14 @@ def plan_download(remote: DataFrame, local: DataFrame) -> DataFrame:
 
 
 def plan_delete(manifest: DataFrame, path: str = "models") -> DataFrame:
-    """Keys equal to ``path`` or under ``path/``; case-sensitive."""
-    p = trim_slashes(path)
+    """Keys equal to ``path`` or under ``path/``; case-sensitive.
+
+    Only slashes around the path are removed. A path without anything else would
+    name every key and is an error.
+    """
+    p = path.strip("/")
+    if not p:
+        raise ValueError("name a folder or key to delete; an empty path would select everything")
     return manifest.where(under_folder(F.col("key"), p)).select("key", "size_bytes")
 
 

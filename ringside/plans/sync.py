@@ -74,7 +74,10 @@ def sync_download(spark: SparkSession, remote_root: str, prefix: str, local_root
 
 def delete_remote_folder(spark: SparkSession, remote_root: str, path: str, confirm: bool,
                          log_path: str | None = None, run_id: int | None = None) -> DataFrame:
-    """Preview, or with ``confirm`` delete, the remote keys at or under ``path``."""
+    """Preview, or with ``confirm`` delete, the remote keys at or under ``path``.
+
+    A confirmed delete runs at once and returns one status row per key.
+    """
     remote = fsets.normalize_listing(tr.list_manifest(spark, remote_root))
     plan = fsets.plan_delete(remote, path)
     if not confirm:
@@ -82,21 +85,26 @@ def delete_remote_folder(spark: SparkSession, remote_root: str, path: str, confi
     plan = plan.checkpoint(eager=True)
     results = tr.delete_files(plan, remote_root, confirm=True)
     if log_path is None:
-        return results
+        return results.checkpoint(eager=True)
     return _record(spark, results, run_id or _new_run_id(), "delete", log_path)
 
 
 def resume_interrupted_sync(spark: SparkSession, log_path: str, local_root: str,
                             remote_root: str, prefix: str = "",
-                            delete_path: str = "models") -> DataFrame:
+                            delete_path: str | None = None) -> DataFrame:
     """Finish the latest run: only its planned keys without success or skip rows.
 
-    New result rows are appended under the same run id.
+    New result rows are appended under the same run id. The log does not say which
+    folder a delete was for, so ``delete_path`` must name it again; without it an
+    interrupted delete is an error rather than a guess.
     """
     remote_dir = remote_folder(remote_root, prefix)
     local, remote = _manifests(spark, local_root, remote_dir)
     log = read_log(spark, log_path)
-    todo = fsets.resume_plan(log, local, remote, delete_path).checkpoint(eager=True)
+    latest = log.agg(F.max_by("action", "run_id")).first()[0]
+    if latest == "delete" and delete_path is None:
+        raise ValueError("the latest run is a delete; pass the delete_path it was for")
+    todo = fsets.resume_plan(log, local, remote, delete_path or "models").checkpoint(eager=True)
     head = todo.select("run_id", "action").limit(1).collect()
     if not head:
         return read_log(spark, log_path).limit(0)

@@ -114,3 +114,30 @@ def test_resume_finishes_latest_run(spark, tmp_path):
     out = {r.key: r.status for r in sync.resume_interrupted_sync(spark, log, local, remote).collect()}
     assert out == {"b.bin": "success", "c.bin": "success"}
     assert sync.resume_interrupted_sync(spark, log, local, remote).count() == 0
+
+
+@pytest.mark.parametrize("path", ["", "/", "//"])
+def test_delete_needs_a_path(spark, path):
+    keys = spark.createDataFrame([("models/a", 1), ("b", 2)], "key string, size_bytes long")
+    with pytest.raises(ValueError):
+        filesets.plan_delete(keys, path)
+
+
+def test_delete_path_keeps_inner_slashes(spark):
+    keys = spark.createDataFrame([("models//y/a", 1), ("models/y/a", 2)], "key string, size_bytes long")
+    assert [r["key"] for r in filesets.plan_delete(keys, "/models//y/").collect()] == ["models//y/a"]
+
+
+def test_confirmed_delete_runs_at_once_and_resume_needs_its_folder(spark, tmp_path):
+    for folder in ("old", "models"):
+        (tmp_path / "store" / folder).mkdir(parents=True)
+        (tmp_path / "store" / folder / "x.bin").write_bytes(b"x")
+    root, log = str(tmp_path / "store"), str(tmp_path / "log")
+    sync.delete_remote_folder(spark, root, "old", confirm=True)
+    assert not (tmp_path / "store/old/x.bin").exists()
+    (tmp_path / "store/old/x.bin").write_bytes(b"x")
+    sync.delete_remote_folder(spark, root, "old", confirm=True, log_path=log)
+    (tmp_path / "local").mkdir()
+    with pytest.raises(ValueError):
+        sync.resume_interrupted_sync(spark, log, str(tmp_path / "local"), root)
+    assert (tmp_path / "store/models/x.bin").exists()
