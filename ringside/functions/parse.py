@@ -19,9 +19,13 @@ def iso_date(c: Column) -> Column:
 
 
 def whole_int(c: Column) -> Column:
-    """The numeric value of text as an int when it is whole ('3.0' is 3)."""
-    d = c.try_cast("double")
-    ok = d.isNotNull() & ~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < 2147483648)
+    """The numeric value of text as an int when it is whole ('3.0' is 3).
+
+    Only digits with an optional decimal part are a number: a cast alone would
+    also take suffixes such as '3d'.
+    """
+    d = F.when(c.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), c.try_cast("double"))
+    ok = (d == F.floor(d)) & (F.abs(d) < 2147483648)
     return F.when(ok, d.try_cast("int"))
 
 

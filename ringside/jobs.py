@@ -473,32 +473,36 @@ def snapshot_docs_vs_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ne.docs_vs_fights(_snapshots(spark, data_dir), FightData(spark, data_dir).fights)
 
 
-def _train(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+def _train(spark: SparkSession, data_dir: str, family: str, model_path: str | None) -> DataFrame:
     d = FightData(spark, data_dir)
     df = d.model_input
     fitted = md.fit(df, family)
-    fitted.save(scratch_path(spark, f"model-{family}"))
+    fitted.save(model_path or scratch_path(spark, f"model-{family}"))
     return md.test_predictions(fitted, df)
 
 
-def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression on training matchups, scored on test fights."""
-    return _train(spark, data_dir, "logistic")
+def train_logistic(spark: SparkSession, data_dir: str,
+                   model_path: str | None = None) -> DataFrame:
+    """Logistic regression on training matchups, scored on test fights; saved at ``model_path``."""
+    return _train(spark, data_dir, "logistic", model_path)
 
 
-def train_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decision tree on training matchups, scored on test fights."""
-    return _train(spark, data_dir, "decision_tree")
+def train_tree(spark: SparkSession, data_dir: str,
+               model_path: str | None = None) -> DataFrame:
+    """Decision tree on training matchups, scored on test fights; saved at ``model_path``."""
+    return _train(spark, data_dir, "decision_tree", model_path)
 
 
-def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest on training matchups, scored on test fights."""
-    return _train(spark, data_dir, "random_forest")
+def train_forest(spark: SparkSession, data_dir: str,
+                 model_path: str | None = None) -> DataFrame:
+    """Random forest on training matchups, scored on test fights; saved at ``model_path``."""
+    return _train(spark, data_dir, "random_forest", model_path)
 
 
-def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multi-layer perceptron on training matchups, scored on test fights."""
-    return _train(spark, data_dir, "mlp")
+def train_mlp(spark: SparkSession, data_dir: str,
+              model_path: str | None = None) -> DataFrame:
+    """Multi-layer perceptron on training matchups, scored on test fights; saved at ``model_path``."""
+    return _train(spark, data_dir, "mlp", model_path)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,7 +524,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_win_probability(spark: SparkSession, data_dir: str,
                             model_path: str | None = None) -> DataFrame:
-    """Every decided fight scored by a saved logistic model."""
+    """Every decided fight scored by the model saved at ``model_path`` (default: a fresh fit)."""
     d = FightData(spark, data_dir)
     df = d.model_input
     if model_path is None:
@@ -608,7 +612,7 @@ def refresh_snapshots_late_rows(spark: SparkSession, data_dir: str,
     sp.write_snapshots(sp.build_snapshots(fights, rounds, profiles, placeholders=placeholders),
                        path)
     sp.refresh_snapshots(spark, path, d.raw_fights, d.raw_rounds, d.raw_fighters, since)
-    return sp.read_snapshots(spark, path)
+    return sn.read_snapshots(spark, path)
 
 
 def rematch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,3 +629,34 @@ def opponent_elo_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean pre-fight Elo of each fighter's opponents, and the fighter's own peak."""
     d = FightData(spark, data_dir)
     return ra.opponent_strength(d.appearances, ra.elo_ratings(d.fights))
+
+
+def round_leader_by_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who led each round by significant strikes, and whether the leader won."""
+    d = FightData(spark, data_dir)
+    return an.round_leader_by_strikes(d.fights, d.rounds)
+
+
+def title_fight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champions of each weight class, title fight by title fight."""
+    return an.title_fight_history(FightData(spark, data_dir).fights)
+
+
+def attribute_edge_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pre-fight advantages go with winning."""
+    return an.attribute_edge_win_rates(FightData(spark, data_dir).matchups)
+
+
+def fight_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each fight's record; stored at ``out_dir`` and read back."""
+    out_dir = out_dir or scratch_path(spark, "fight-revisions")
+    ig.fight_revisions(FightData(spark, data_dir).raw_fights).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def snapshot_table_histories(spark: SparkSession, data_dir: str,
+                             table_path: str | None = None) -> DataFrame:
+    """Both corners' histories in the snapshot table, which is stored at ``table_path`` first."""
+    table_path = table_path or scratch_path(spark, "snapshots")
+    sp.write_snapshots(build_snapshot_table(spark, data_dir), table_path)
+    return ne.history_summary(sn.read_snapshots(spark, table_path))

@@ -86,6 +86,75 @@ def stance_matchup_rates(matchups: DataFrame) -> DataFrame:
                  F.avg("label").alias("f1_win_rate")))
 
 
+def round_leader_by_strikes(fights: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Who landed more significant strikes in each round, and whether they won the fight.
+
+    The share of leading fighters who won is per round number, of which a fight has
+    five at most, so that table is broadcast.
+    """
+    sig = F.col("sig_str_landed")
+    per_round = (rounds.select("fight_id", "fighter_id", "round_number", "sig_str_landed")
+                 .join(fights.select("fight_id", "fighter1_id", "fighter2_id", "winner_id"), "fight_id")
+                 .groupBy("fight_id", "round_number", "fighter1_id", "fighter2_id", "winner_id")
+                 .agg(F.max(F.when(F.col("fighter_id") == F.col("fighter1_id"), sig)).alias("f1_sig_landed"),
+                      F.max(F.when(F.col("fighter_id") == F.col("fighter2_id"), sig)).alias("f2_sig_landed")))
+    led = per_round.withColumn(
+        "leader_id", F.when(F.col("f1_sig_landed") > F.col("f2_sig_landed"), F.col("fighter1_id"))
+        .when(F.col("f1_sig_landed") < F.col("f2_sig_landed"), F.col("fighter2_id"))
+    ).withColumn("leader_won", F.col("leader_id") == F.col("winner_id"))
+    share = led.groupBy("round_number").agg(
+        F.avg(F.col("leader_won").cast("int")).alias("leader_win_share"))
+    return (led.join(F.broadcast(share), "round_number", "left")
+            .select("fight_id", "round_number", "f1_sig_landed", "f2_sig_landed", "leader_id",
+                    "leader_won", "leader_win_share"))
+
+
+def title_fight_history(fights: DataFrame) -> DataFrame:
+    """The chain of title fights per weight class, with the champion before and after each.
+
+    Counts and last winners are carried from day to day, one row per class and day,
+    and within a day from fight to fight; so no window grows with the number of fights.
+    """
+    titles = fights.where(F.col("fight_type") == "title").select(
+        "weight_class", "fight_id", "fight_date", "winner_id")
+    earlier_days = (Window.partitionBy("weight_class").orderBy("fight_date")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    same_day = Window.partitionBy("weight_class", "fight_date").orderBy("fight_id")
+    days = (titles.groupBy("weight_class", "fight_date")
+            .agg(F.count(F.lit(1)).alias("_n"),
+                 F.max_by("winner_id", F.when(F.col("winner_id").isNotNull(), F.col("fight_id"))).alias("_last"))
+            .select(F.col("weight_class").alias("_class"), F.col("fight_date").alias("_date"),
+                    F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_before"),
+                    F.last("_last", ignorenulls=True).over(earlier_days).alias("_champion")))
+    champion = F.coalesce(
+        F.last("winner_id", ignorenulls=True).over(same_day.rowsBetween(Window.unboundedPreceding, -1)),
+        F.col("_champion"))
+    return (titles.join(days, F.col("weight_class").eqNullSafe(F.col("_class"))
+                        & (F.col("fight_date") == F.col("_date")))
+            .select("weight_class",
+                    (F.col("_before") + F.row_number().over(same_day)).alias("title_no"),
+                    "fight_id", "fight_date", champion.alias("champion_id"), "winner_id")
+            .withColumn("new_champion_id", F.coalesce("winner_id", "champion_id")))
+
+
+def attribute_edge_win_rates(matchups: DataFrame, equal_within: float = 1e-9) -> DataFrame:
+    """How often the fighter with the higher value of each measure wins.
+
+    One pass over the matchups; differences up to ``equal_within`` count as none.
+    """
+    def counts(column: str) -> F.Column:
+        d = F.col(column).cast("double")
+        differs = F.abs(d) > equal_within
+        return F.struct(F.lit(column.removeprefix("diff_")).alias("feature"),
+                        F.count_if(differs).alias("n_fights"),
+                        F.count_if(differs & ((d > 0) == (F.col("label") == 1))).alias("n_higher_won"))
+
+    features = [c for c in matchups.columns if c.startswith("diff_")]
+    return (matchups.agg(F.array(*[counts(c) for c in features]).alias("_rows"))
+            .select(F.inline("_rows"))
+            .withColumn("win_share", ratio(F.col("n_higher_won"), F.col("n_fights"))))
+
+
 def method_mix_by_class_year(fights: DataFrame) -> DataFrame:
     """Fights per weight class, year and method, with the method's share."""
     counts = (fights.groupBy("weight_class", F.year("fight_date").alias("year"), "method")
@@ -266,6 +335,28 @@ SELECT f.f1_stance, f.f2_stance, count(*) AS n_fights, CAST(sum(l.label) AS BIGI
 FROM labelled l JOIN frame f USING (fight_id)
 GROUP BY f.f1_stance, f.f2_stance"""
 
+ROUND_LEADER_BY_STRIKES_SQL = _base() + """,
+led AS (
+  SELECT r.fight_id, r.round_number,
+    max(sig_str_landed) FILTER (WHERE fighter_id = fighter1_id) AS f1,
+    max(sig_str_landed) FILTER (WHERE fighter_id = fighter2_id) AS f2,
+    any_value(fighter1_id) AS id1, any_value(fighter2_id) AS id2, any_value(winner_id) AS w
+  FROM clean_rounds r JOIN clean c USING (fight_id) GROUP BY 1, 2
+),
+won AS (SELECT *, CASE WHEN f1 > f2 THEN id1 WHEN f2 > f1 THEN id2 END AS leader FROM led)
+SELECT fight_id, round_number, f1 AS f1_sig_landed, f2 AS f2_sig_landed, leader AS leader_id,
+  leader = w AS leader_won,
+  avg(CAST(leader = w AS INTEGER)) OVER (PARTITION BY round_number) AS leader_win_share
+FROM won"""
+
+TITLE_FIGHT_HISTORY_SQL = _base() + """
+SELECT weight_class, row_number() OVER w AS title_no, fight_id, fight_date,
+  last_value(winner_id IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS champion_id,
+  winner_id,
+  last_value(winner_id IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS new_champion_id
+FROM clean WHERE fight_type = 'title'
+WINDOW w AS (PARTITION BY weight_class ORDER BY fight_date, fight_id)"""
+
 METHOD_MIX_BY_CLASS_YEAR_SQL = _base() + """
 SELECT weight_class, CAST(year(fight_date) AS INTEGER) AS year, method, count(*) AS n,
   count(*) / sum(count(*)) OVER (PARTITION BY weight_class, year(fight_date)) AS share
@@ -326,3 +417,17 @@ SELECT weight_class, CAST(rk AS INTEGER) AS rank, fighter_id, s AS sig_str_lande
         FROM totals t JOIN clean c USING (fight_id)
         WHERE t.sig_str_landed IS NOT NULL GROUP BY 1, 2))
 WHERE rk <= 10"""
+
+
+def _edges_sql() -> str:
+    from ringside.operators.features import DIFF_FEATURES, MATCHUP_FEATURES_SQL
+    return "WITH mf AS (" + MATCHUP_FEATURES_SQL + "),\nedges AS (" + "\nUNION ALL ".join(
+        f"SELECT '{c.removeprefix('diff_')}' AS feature, CAST({c} AS DOUBLE) AS d, label FROM mf"
+        for c in DIFF_FEATURES) + """)
+SELECT feature, count(*) FILTER (WHERE abs(d) > 1e-9) AS n_fights,
+  count(*) FILTER (WHERE (d > 1e-9 AND label = 1) OR (d < -1e-9 AND label = 0)) AS n_higher_won,
+  n_higher_won / nullif(n_fights, 0) AS win_share
+FROM edges GROUP BY feature"""
+
+
+ATTRIBUTE_EDGE_WIN_RATES_SQL = _edges_sql()

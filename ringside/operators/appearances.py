@@ -54,19 +54,21 @@ def attach_fight_stats(appearances: DataFrame, totals: DataFrame,
     fight first, so the appearances meet them in a single join on fight_id
     rather than in two joins on different keys, each with its own shuffle.
     Each measure becomes two columns, the value of the smaller and of the
-    larger fighter id, through separate ``min_by``/``max_by`` aggregates: a
-    measure no query uses is pruned all the way down to the rounds scan.
+    larger fighter hash, through separate ``min_by``/``max_by`` aggregates: a
+    measure no query uses is pruned all the way down to the rounds scan. The two
+    fighters of a fight are told apart by a 64-bit hash of their ids: aggregates
+    over numbers alone hash, where text would make Spark sort.
     """
     cols = ["last_round", "n_rounds", *STATS]
-    per_fight = totals.groupBy("fight_id").agg(
-        F.min("fighter_id").alias("_lo"), F.max("fighter_id").alias("_hi"),
-        *[F.min_by(c, "fighter_id").alias(f"_lo_{c}") for c in cols],
-        *[F.max_by(c, "fighter_id").alias(f"_hi_{c}") for c in cols])
+    per_fight = totals.withColumn("_who", F.xxhash64("fighter_id")).groupBy("fight_id").agg(
+        F.min("_who").alias("_lo"), F.max("_who").alias("_hi"),
+        *[F.min_by(c, "_who").alias(f"_lo_{c}") for c in cols],
+        *[F.max_by(c, "_who").alias(f"_hi_{c}") for c in cols])
     joined = appearances.join(per_fight, "fight_id", "left")
 
     def value(c: str, who: str):
-        return (F.when(F.col(who) == F.col("_lo"), F.col(f"_lo_{c}"))
-                .when(F.col(who) == F.col("_hi"), F.col(f"_hi_{c}")))
+        return (F.when(F.xxhash64(who) == F.col("_lo"), F.col(f"_lo_{c}"))
+                .when(F.xxhash64(who) == F.col("_hi"), F.col(f"_hi_{c}")))
 
     last_round = value("last_round", "fighter_id")
     return joined.select(

@@ -103,6 +103,26 @@ def clean_fights(raw: DataFrame) -> DataFrame:
             .select(*CONFORMED_FIGHT_COLUMNS))
 
 
+def fight_revisions(raw: DataFrame) -> DataFrame:
+    """Every version of each fight's record with the time span in which it was current.
+
+    A valid scrape makes a version, even when it repeats the one before. The order
+    in which scrapes arrive does not matter, as versions are numbered by scrape time.
+    """
+    scrapes = conform_fights(raw).where(fight_row_reason().isNull())
+    # Rows of one scrape time are copies; the same one is kept as in the clean table.
+    copies = Window.partitionBy("fight_id", "scraped_at").orderBy(
+        *[F.col(x).asc_nulls_last() for x in CONFORMED_FIGHT_COLUMNS if x != "scraped_at"])
+    versions = scrapes.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    w = Window.partitionBy("fight_id").orderBy("scraped_at")
+    changed = (~F.col("winner_id").eqNullSafe(F.lag("winner_id").over(w))
+               | ~F.col("method").eqNullSafe(F.lag("method").over(w)))
+    return versions.select(
+        "fight_id", F.row_number().over(w).alias("version"), F.col("scraped_at").alias("valid_from"),
+        F.lead("scraped_at").over(w).alias("valid_to"), "winner_id", "method", "referee",
+        ((F.row_number().over(w) > 1) & changed).alias("result_changed"))
+
+
 def fight_quarantine(raw: DataFrame) -> DataFrame:
     """Rejected fight rows with their reason."""
     return tag_fight_rejects(raw).where(F.col("reject_reason").isNotNull())
@@ -317,6 +337,17 @@ SELECT fight_id, event_id, fight_date, fight_link, fighter1_id, fighter2_id, win
   scraped_at
 FROM clean"""
 
+FIGHT_REVISIONS_SQL = "WITH" + TAGGED_FIGHTS_CTE + """,
+versions AS (
+  SELECT DISTINCT ON (fight_id, scraped_at) fight_id, scraped_at, winner_id, method, referee
+  FROM checked WHERE row_reason IS NULL
+)
+SELECT fight_id, CAST(row_number() OVER w AS INTEGER) AS version, scraped_at AS valid_from,
+  lead(scraped_at) OVER w AS valid_to, winner_id, method, referee,
+  row_number() OVER w > 1 AND (winner_id IS DISTINCT FROM lag(winner_id) OVER w
+    OR method IS DISTINCT FROM lag(method) OVER w) AS result_changed
+FROM versions WINDOW w AS (PARTITION BY fight_id ORDER BY scraped_at)"""
+
 INGEST_ROUNDS_SQL = "WITH" + CLEAN_ROUNDS_CTE + "\nSELECT * FROM clean_rounds"
 
 UPSERT_FIGHTER_PROFILES_SQL = "WITH" + PROFILES_CTE + "\nSELECT * FROM profiles"

@@ -69,7 +69,7 @@ def test_cross_validation_folds_and_best(spark, sf_small):
             "decision_tree": [{"depth": 3}, {"depth": 5}]}
     cv = md.cross_validate(df, ["logistic", "decision_tree"], k=3, grid=grid).collect()
     assert len(cv) == 4 and all(r["n_folds"] == 3 for r in cv)
-    assert {r["params"] for r in cv} == {"penalty=0.0", "penalty=0.1", "depth=3", "depth=5"}
+    assert {r["params"] for r in cv} == {"penalty=0", "penalty=0.1", "depth=3", "depth=5"}
     for fam in ("logistic", "decision_tree"):
         mine = [r for r in cv if r["model"] == fam]
         assert sum(r["best"] for r in mine) == 1
@@ -110,13 +110,15 @@ def test_tree_importances_sum_to_one(spark, sf_small):
         assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
 
 
-def test_permutation_keeps_the_values(spark, model_input):
-    test = model_input.where(F.col("split") == "test")
-    col = md.DIFF_FEATURES[0]
-    shuffled = md._permuted(test, col, seed=3, bucket_rows=50)
-    assert shuffled.count() == test.count()
-    assert sorted(r[0] for r in shuffled.select(col).collect() if r[0] is not None) == \
-        sorted(r[0] for r in test.select(col).collect() if r[0] is not None)
+def test_permutation_reaches_every_row(spark):
+    rows = spark.range(40).selectExpr("cast(id as string) fight_id", "cast(id as double) x")
+    placed = md._in_random_order(rows, seed=3)
+    met = set()
+    for shift in range(1, 40):
+        got = [(r["fight_id"], r["x"]) for r in md._permuted(placed, "x", shift, 40).collect()]
+        assert sorted(x for _, x in got) == [float(i) for i in range(40)]
+        met |= {(int(f), int(x)) for f, x in got}
+    assert met == {(i, j) for i in range(40) for j in range(40) if i != j}
 
 
 def test_predict_matchup_debut_and_known(spark, sf_small):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ringside import jobs
+from ringside.functions import whole_int
 
 
 def _plan(df) -> str:
@@ -37,3 +38,18 @@ def test_fight_scans_push_filters(spark, sf_small):
     df = jobs.fight_totals(spark, sf_small)
     text = _plan(df)
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(fight_id\)", text)
+
+
+def test_fight_totals_are_combined_by_hashing(spark, sf_small):
+    assert "SortAggregate" not in _plan(jobs.striking_rates(spark, sf_small))
+
+
+def test_category_text_is_not_shuffled(spark, sf_small):
+    text = _plan(jobs.encode_categoricals(spark, sf_small))
+    assert not re.search(r"hashpartitioning\(_t_", text)
+
+
+@pytest.mark.parametrize("text,number", [("3", 3), ("3.0", 3), ("3d", None), ("3.5", None), ("", None)])
+def test_scheduled_rounds_are_plain_numbers(spark, text, number):
+    rows = spark.createDataFrame([(text,)], "x string")
+    assert rows.select(whole_int(rows["x"])).first()[0] == number

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringside import jobs
-from ringside.operators import analytics, quality
+from ringside.operators import analytics, ingest, quality
 from ringside.plans.fightdata import FightData
 from tests.oracle import assert_same
 
@@ -23,6 +23,10 @@ CASES = [
     ("top_strikers", analytics.TOP_STRIKERS_SQL),
     ("rematch_outcomes", analytics.REMATCH_OUTCOMES_SQL),
     ("stance_matchup_rates", analytics.STANCE_MATCHUP_RATES_SQL),
+    ("round_leader_by_strikes", analytics.ROUND_LEADER_BY_STRIKES_SQL),
+    ("title_fight_history", analytics.TITLE_FIGHT_HISTORY_SQL),
+    ("attribute_edge_win_rates", analytics.ATTRIBUTE_EDGE_WIN_RATES_SQL),
+    ("fight_revisions", ingest.FIGHT_REVISIONS_SQL),
     ("profile_columns", quality.PROFILE_COLUMNS_SQL),
     ("rounds_quality_report", quality.ROUNDS_QUALITY_REPORT_SQL),
     ("fights_rounds_reconciliation", quality.FIGHTS_ROUNDS_RECONCILIATION_SQL),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ringside import jobs
 from ringside.plans import snapshots as sp
 from ringside.plans.fightdata import FightData
-from ringside.operators import ingest
+from ringside.operators import ingest, nested
+from ringside.sources import snapshots as sn
 
 
 def _plain(v):
@@ -104,3 +105,40 @@ def test_refresh_rewrites_only_affected_years(spark, sf_small, tmp_path):
         list(touched) or ["-"])).select(F.year("fight_date").alias("y")).collect()}
     assert changed <= touched_years
     assert len(changed) < len(years)
+
+
+def test_refresh_empties_a_year_that_lost_its_last_fight(spark, sf_small, tmp_path):
+    d = FightData(spark, sf_small)
+    fight_id = d.fights.orderBy("fight_date", "fight_id").first()["fight_id"]
+    moved = F.trim("fight_id") == fight_id
+    before = d.raw_fights.where(moved | (F.substring(F.trim("fight_date"), 1, 4) > "2020")).cache()
+    since = before.agg(F.max("scraped_at")).first()[0]
+    late = before.where(moved).limit(1).withColumn("fight_date", F.lit("2010-03-01")).withColumn(
+        "scraped_at", F.lit(since + timedelta(days=1)).cast("timestamp_ntz"))
+    path = str(tmp_path / "snap")
+    sp.write_snapshots(sp.build_snapshots(*sp.clean_inputs(before, d.raw_rounds, d.raw_fighters)), path)
+    sp.refresh_snapshots(spark, path, before.unionByName(late), d.raw_rounds, d.raw_fighters, since)
+    dates = [str(r["fight_date"]) for r in
+             sn.read_snapshots(spark, path).where(F.col("fight_id") == fight_id).collect()]
+    assert dates == ["2010-03-01"]
+
+
+def test_nested_queries_read_the_stored_table(spark, sf_small, tmp_path):
+    path = str(tmp_path / "snap")
+    summary = {(r["fight_id"], r["corner"]): r for r in
+               jobs.snapshot_table_histories(spark, sf_small, path).collect()}
+    stored = sn.read_snapshots(spark, path)
+    assert stored.columns == sp.SNAPSHOT_COLUMNS and len(summary) == 2 * stored.count()
+    listed = nested.explode_history(stored)
+    n = {(r["fight_id"], r["corner"]): r["count"] for r in listed.groupBy("fight_id", "corner").count().collect()}
+    own = {}
+    for r in nested.filter_rounds(stored).collect():
+        key = r["fight_id"], r["corner"]
+        own[key] = own.get(key, 0) + r["n_rounds"]
+    for key, r in summary.items():
+        assert r["n_listed"] == n.get(key, 0) and r["n_own_rounds"] == own.get(key, 0)
+    assert nested.explode_rounds(stored).count() >= sum(own.values()) > 0
+    some = next(iter(summary))[0]
+    assert [r["fight_id"] for r in nested.lookup_fight(stored, some).collect()] == [some]
+    first = {r["fight_id"]: r["f1_value"] for r in nested.first_prior_field(stored).collect()}
+    assert all(first[f] == r["first_prior_date"] for (f, c), r in summary.items() if c == 1)
