@@ -11,12 +11,14 @@ from __future__ import annotations
 import posixpath
 import time
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.operators import filesets as fsets
 from ringside.operators import transfer as tr
 from ringside.schema import TRANSFER_LOG
+from ringside.session import filesystem_for
 
 
 def remote_folder(remote_root: str, prefix: str = "") -> str:
@@ -42,6 +44,19 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(TRANSFER_LOG).parquet(log_path)
 
 
+def _planned_deletes(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """Run, root and key of every planned delete, or None if none was ever logged here."""
+    fs, path = filesystem_for(_plan_path(log_path))
+    if fs.get_file_info(path).type == FileType.NotFound:
+        return None
+    return spark.read.schema("run_id long, root string, key string").parquet(_plan_path(log_path))
+
+
+def _plan_path(log_path: str) -> str:
+    # Readers of the log skip folders whose name starts with an underscore.
+    return posixpath.join(log_path, "_planned", "deletes")
+
+
 def _manifests(spark: SparkSession, local_root: str, remote_dir: str):
     local = fsets.normalize_local(tr.list_manifest(spark, local_root))
     remote = fsets.normalize_listing(tr.list_manifest(spark, remote_dir))
@@ -76,17 +91,22 @@ def delete_remote_folder(spark: SparkSession, remote_root: str, path: str, confi
                          log_path: str | None = None, run_id: int | None = None) -> DataFrame:
     """Preview, or with ``confirm`` delete, the remote keys at or under ``path``.
 
-    A confirmed delete runs at once and returns one status row per key.
+    A confirmed delete runs at once and returns one status row per key. With a log,
+    the planned keys are stored before the first one goes, so that an interrupted
+    run can be resumed with exactly those.
     """
     remote = fsets.normalize_listing(tr.list_manifest(spark, remote_root))
     plan = fsets.plan_delete(remote, path)
     if not confirm:
         return plan
     plan = plan.checkpoint(eager=True)
-    results = tr.delete_files(plan, remote_root, confirm=True)
     if log_path is None:
-        return results.checkpoint(eager=True)
-    return _record(spark, results, run_id or _new_run_id(), "delete", log_path)
+        return tr.delete_files(plan, remote_root, confirm=True).checkpoint(eager=True)
+    run_id = run_id or _new_run_id()
+    (plan.select(F.lit(run_id).cast("long").alias("run_id"), F.lit(remote_root).alias("root"), "key")
+     .write.mode("append").parquet(_plan_path(log_path)))
+    results = tr.delete_files(plan, remote_root, confirm=True)
+    return _record(spark, results, run_id, "delete", log_path)
 
 
 def resume_interrupted_sync(spark: SparkSession, log_path: str, local_root: str,
@@ -94,16 +114,26 @@ def resume_interrupted_sync(spark: SparkSession, log_path: str, local_root: str,
                             delete_path: str | None = None) -> DataFrame:
     """Finish the latest run: only its planned keys without success or skip rows.
 
-    New result rows are appended under the same run id. The log does not say which
-    folder a delete was for, so ``delete_path`` must name it again; without it an
-    interrupted delete is an error rather than a guess.
+    New result rows are appended under the same run id. A delete goes on with the keys
+    and the root stored when it began, whatever root and prefix are given now.
+    For a log without stored keys ``delete_path`` must name the folder again; without
+    it an interrupted delete is an error rather than a guess.
     """
     remote_dir = remote_folder(remote_root, prefix)
-    local, remote = _manifests(spark, local_root, remote_dir)
     log = read_log(spark, log_path)
-    latest = log.agg(F.max_by("action", "run_id")).first()[0]
-    if latest == "delete" and delete_path is None:
+    latest, action = log.agg(F.max("run_id"), F.max_by("action", "run_id")).first()
+    planned = _planned_deletes(spark, log_path)
+    if planned is not None:
+        last_delete, root = planned.agg(F.max("run_id"), F.max_by("root", "run_id")).first()
+        if last_delete is not None and (latest is None or last_delete >= latest):
+            mine = F.col("run_id") == last_delete
+            finished = log.where(mine & F.col("status").isin("success", "skip")).select("key")
+            todo = planned.where(mine).join(finished, "key", "left_anti").checkpoint(eager=True)
+            results = tr.delete_files(todo, root, confirm=True)
+            return _record(spark, results, last_delete, "delete", log_path)
+    if action == "delete" and delete_path is None:
         raise ValueError("the latest run is a delete; pass the delete_path it was for")
+    local, remote = _manifests(spark, local_root, remote_dir)
     todo = fsets.resume_plan(log, local, remote, delete_path or "models").checkpoint(eager=True)
     head = todo.select("run_id", "action").limit(1).collect()
     if not head:

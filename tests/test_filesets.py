@@ -128,16 +128,41 @@ def test_delete_path_keeps_inner_slashes(spark):
     assert [r["key"] for r in filesets.plan_delete(keys, "/models//y/").collect()] == ["models//y/a"]
 
 
-def test_confirmed_delete_runs_at_once_and_resume_needs_its_folder(spark, tmp_path):
-    for folder in ("old", "models"):
+def test_interrupted_delete_resumes_with_its_own_keys(spark, tmp_path, monkeypatch):
+    for folder in ("old", "models", "data/old"):
         (tmp_path / "store" / folder).mkdir(parents=True)
         (tmp_path / "store" / folder / "x.bin").write_bytes(b"x")
+    (tmp_path / "local").mkdir()
     root, log = str(tmp_path / "store"), str(tmp_path / "log")
-    sync.delete_remote_folder(spark, root, "old", confirm=True)
+
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(transfer, "delete_files", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            sync.delete_remote_folder(spark, root, "old", confirm=True, log_path=log)
+    assert (tmp_path / "store/old/x.bin").exists()
+    done = sync.resume_interrupted_sync(spark, log, str(tmp_path / "local"), root, "data").collect()
+    assert [(r["key"], r["status"]) for r in done] == [("old/x.bin", "success")]
     assert not (tmp_path / "store/old/x.bin").exists()
+    assert (tmp_path / "store/models/x.bin").exists() and (tmp_path / "store/data/old/x.bin").exists()
+    assert sync.resume_interrupted_sync(spark, log, str(tmp_path / "local"), root).count() == 0
+
+
+def test_confirmed_delete_without_a_log_runs_at_once(spark, tmp_path):
+    (tmp_path / "store/old").mkdir(parents=True)
     (tmp_path / "store/old/x.bin").write_bytes(b"x")
-    sync.delete_remote_folder(spark, root, "old", confirm=True, log_path=log)
+    sync.delete_remote_folder(spark, str(tmp_path / "store"), "old", confirm=True)
+    assert not (tmp_path / "store/old/x.bin").exists()
+
+
+def test_resuming_a_delete_without_stored_keys_needs_its_folder(spark, tmp_path):
+    (tmp_path / "store").mkdir()
     (tmp_path / "local").mkdir()
+    log = str(tmp_path / "log")
+    row = spark.createDataFrame([(7, "delete", "old/x.bin", "error", None, "boom")],
+                                "run_id long, action string, key string, status string, size_bytes long, error string")
+    row.withColumn("finished_at", F.localtimestamp()).write.parquet(log)
     with pytest.raises(ValueError):
-        sync.resume_interrupted_sync(spark, log, str(tmp_path / "local"), root)
-    assert (tmp_path / "store/models/x.bin").exists()
+        sync.resume_interrupted_sync(spark, log, str(tmp_path / "local"), str(tmp_path / "store"))
