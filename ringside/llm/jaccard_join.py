@@ -161,8 +161,8 @@ def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def _may_link(n: Column, pos: Column, m: Column, at: Column, percent: int) -> Column:
-    """Whether sets of n <= m shingles can link if their first common one is at pos and at."""
-    return (n * 100 >= m * percent) & _similar(F.least(n - pos, m - at), n, m, percent)
+    """Whether sets of n and m shingles can link if their first common one is at pos and at."""
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & _similar(F.least(n - pos, m - at), n, m, percent)
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int,
@@ -186,11 +186,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
 def _spread(postings: DataFrame, joined: DataFrame) -> DataFrame:
     """Postings of shingles that still connect different components.
 
-    A group's sets belong to components from ``low`` to ``high``; its smallest
-    set, ``leader``, stands for it where one set is enough.
+    A group's sets belong to components from ``low`` to ``high``.
     """
-    groups = joined.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.min("set_key").alias("leader"))
+    groups = joined.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = postings.join(groups, "group_key")
     tokens = (placed.groupBy("token").agg(F.min("low").alias("least"), F.max("high").alias("most"))
               .where("least != most").select("token"))
@@ -202,29 +200,38 @@ def _shared_at_most(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
 
 
-def _neighbours(postings: DataFrame, groups: DataFrame, joined: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs (a, b) of sets: each group's neighbours in some order of each shingle's groups.
+def _possible(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs (g, h) of groups that may link by their counts, as pairs (a, b) of their smallest sets."""
+    counts = groups.select("group_key", "n", "parts", "leader")
+    return (near.distinct().join(counts.toDF("g", "n", "parts", "a"), "g")
+            .join(counts.toDF("h", "m", "others", "b"), "h")
+            .where(_similar(_shared_at_most("parts", "others"), F.col("n"), F.col("m"), percent))
+            .select("a", "b"))
+
 
-    The first order is by size, later ones are random. Sets of one group are
-    paired with its leader.
+def _next_in_size(postings: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets: each group with the one before it and the first one of each shingle.
+
+    Sets of one group are paired with its smallest.
     """
-    order = F.col("n") if turn == 0 else F.xxhash64("group_key", F.lit(turn))
-    by_token = Window.partitionBy("token").orderBy(order, "group_key")
-    place = F.struct("group_key", "low", "leader")
+    near = (postings.select(F.col("group_key").alias("g"), F.explode(F.array("before", "first")).alias("h"))
+            .where("h is not null"))
+    inside = (classes.join(groups.where("not single").select("group_key", "leader"), "group_key")
+              .where("set_key != leader").select("set_key", "leader"))
+    return _possible(near, groups, percent).union(inside)
+
+
+def _neighbours(postings: DataFrame, groups: DataFrame, joined: DataFrame, percent: int, turn: int) -> DataFrame:
+    """The same pairs in a random order of each shingle's groups, between components only."""
+    by_token = Window.partitionBy("token").orderBy(F.xxhash64("group_key", F.lit(turn)), "group_key")
+    place = F.struct("group_key", "low", "n", "pos")
     near = (_spread(postings, joined)
             .select(place.alias("x"), F.lag(place).over(by_token).alias("before"),
                     F.first(place).over(by_token).alias("first"))
             .select("x", F.explode(F.array("before", "first")).alias("y")).where("x.low != y.low")
-            .select(F.col("x.group_key").alias("g"), F.col("y.group_key").alias("h"),
-                    F.col("x.leader").alias("a"), F.col("y.leader").alias("b")).distinct())
-    counts = groups.select("group_key", "n", "parts")
-    pairs = (near.join(counts.toDF("g", "n", "parts"), "g").join(counts.toDF("h", "m", "others"), "h")
-             .where(_similar(_shared_at_most("parts", "others"), F.col("n"), F.col("m"), percent))
-             .select("a", "b"))
-    leader = F.min(F.struct("set_key", "component")).over(Window.partitionBy("group_key"))
-    inside = (joined.withColumn("x", leader).where("x.component != component")
-              .select(F.col("set_key").alias("a"), F.col("x.set_key").alias("b")))
-    return pairs.union(inside) if turn == 0 else pairs
+            .where(_may_link(F.col("x.n"), F.col("x.pos"), F.col("y.n"), F.col("y.pos"), percent))
+            .select(F.col("x.group_key").alias("g"), F.col("y.group_key").alias("h")))
+    return _possible(near, groups, percent)
 
 
 def _across(postings: DataFrame, groups: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
@@ -268,31 +275,52 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = stored(sets.where("n > 0").groupBy("set_key", "group_key", "n")
                      .agg(F.min("doc_id").alias("first_id")), "shingle-classes")
 
-    # One posting per group and prefix shingle; only shared shingles are kept.
+    # The sets of a group have equal sizes, prefixes and counts; ``leader`` is the smallest.
+    groups = stored(sets.where("n > 0").groupBy("group_key")
+                    .agg(*[F.any_value(c).alias(c) for c in ("n", "prefix", "parts")],
+                         F.min("set_key").alias("leader"), F.max("set_key").alias("last"))
+                    .withColumn("single", F.expr("leader = last")).drop("last"), "shingle-groups")
+    # One posting per group and prefix shingle. ``before`` and ``first`` are the groups to
+    # compare with in the first pass, where size and position allow a link. That pass
+    # compares all pairs of up to three groups of one set each, so later ones read the
+    # other shingles only, marked as ``open``. Postings of no use to any pass are left out.
     by_token = Window.partitionBy("token").orderBy("n", "group_key")
-    groups = stored(sets.where("n > 0").select("group_key", "n", "prefix", "parts")
-                    .dropDuplicates(["group_key"]), "shingle-groups")
+    whole = by_token.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.struct("group_key", "n", "pos")
+
+    def near(other: str) -> Column:
+        return F.when(_may_link(F.col(f"{other}.n"), F.col(f"{other}.pos"), F.col("n"), F.col("pos"), percent)
+                      & (F.col("group_key") != F.col(f"{other}.group_key")), F.col(f"{other}.group_key")).alias(other)
+
     postings = stored(
-        groups.select("group_key", "n", F.posexplode("prefix").alias("pos", "token"))
-        .withColumn("before", F.lag("n").over(by_token)).withColumn("after", F.lead("n").over(by_token))
-        .where("before is not null or after is not null").drop("before", "after"), "shared-shingles")
+        groups.select("group_key", "n", "single", F.posexplode("prefix").alias("pos", "token"))
+        .select("group_key", "n", "pos", "token", F.lag(place).over(by_token).alias("before"),
+                F.first(place).over(by_token).alias("first"), F.count("n").over(whole).alias("sharing"),
+                F.min("single").over(whole).alias("single"))
+        .where("sharing > 1")
+        .select("group_key", "n", "pos", "token", near("before"), near("first"),
+                F.expr("sharing > 3 or not single").alias("open"))
+        .where("open or before is not null or first is not null"), "shared-shingles")
+    open_postings = postings.where("open").select("group_key", "n", "pos", "token")
 
     links = None
     joined = classes.withColumn("component", F.col("set_key"))
     for turn in range(PASSES):
-        near = _neighbours(postings, groups, joined, percent, turn)
+        near = (_neighbours(open_postings, groups, joined, percent, turn) if turn
+                else _next_in_size(postings, groups, classes, percent))
         found = stored(_verified(near, classes, docs, words, percent, marks), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         joined = stored(_with_component(classes, links), "components")
 
-    rest = _verified(_across(postings, groups, joined, percent), classes, docs, words, percent, marks)
+    rest = _verified(_across(open_postings, groups, joined, percent), classes, docs, words, percent, marks)
     rest = stored(rest, "links")
     if not rest.isEmpty():
         links = rest if links is None else links.union(rest)
         joined = stored(_with_component(classes, links), "components")
 
+    marks.destroy()  # everything that reads them is stored by now
     lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = joined.join(lowest, "component").select("set_key", "component_id")
     return (sets.select("doc_id", F.col("n").alias("n_shingles"), "set_key")
