@@ -276,10 +276,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                      .agg(F.min("doc_id").alias("first_id")), "shingle-classes")
 
     # The sets of a group have equal sizes, prefixes and counts; ``leader`` is the smallest.
-    groups = stored(sets.where("n > 0").groupBy("group_key")
-                    .agg(*[F.any_value(c).alias(c) for c in ("n", "prefix", "parts")],
-                         F.min("set_key").alias("leader"), F.max("set_key").alias("last"))
-                    .withColumn("single", F.expr("leader = last")).drop("last"), "shingle-groups")
+    # Prefixes make up most of the data, so only the table of sets holds them.
+    leaders = classes.groupBy("group_key").agg(F.any_value("n").alias("n"), F.min("set_key").alias("leader"),
+                                               F.expr("min(set_key) = max(set_key)").alias("single"))
+    full = sets.where("n > 0")
+    groups = stored(leaders.join(full.select("group_key", "parts").dropDuplicates(["group_key"]), "group_key"),
+                    "shingle-groups")
+    prefixes = (full.select("group_key", "prefix").dropDuplicates(["group_key"])
+                .join(groups.select("group_key", "n", "single"), "group_key"))
     # One posting per group and prefix shingle. ``before`` and ``first`` are the groups to
     # compare with in the first pass, where size and position allow a link. That pass
     # compares all pairs of up to three groups of one set each, so later ones read the
@@ -293,7 +297,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       & (F.col("group_key") != F.col(f"{other}.group_key")), F.col(f"{other}.group_key")).alias(other)
 
     postings = stored(
-        groups.select("group_key", "n", "single", F.posexplode("prefix").alias("pos", "token"))
+        prefixes.select("group_key", "n", "single", F.posexplode("prefix").alias("pos", "token"))
         .select("group_key", "n", "pos", "token", F.lag(place).over(by_token).alias("before"),
                 F.first(place).over(by_token).alias("first"), F.count("n").over(whole).alias("sharing"),
                 F.min("single").over(whole).alias("single"))
