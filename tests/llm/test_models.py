@@ -1,5 +1,9 @@
 """Learned operators on held-out rows, and the vector search against brute force."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +38,68 @@ def test_trusted_text_is_accepted_and_most_junk_is_not(spark, folder):
     assert judged.loc[judged["quality"] == 0, "accepted"].mean() <= 0.5
 
 
+@pytest.mark.parametrize("kind", [r"(?<!\S)(?P<word>\S+)(?: (?P=word)){4}", r"[%&$#*]{3}", "!!", r"\|.*\|"])
+def test_each_kind_of_junk_is_rejected(judged_junk, kind):
+    accepted = judged_junk.loc[[re.search(kind, text) is not None for text in judged_junk["text"]], "accepted"]
+    assert len(accepted) >= 5 and accepted.mean() <= 0.2
+
+
+@pytest.fixture(scope="module")
+def judged_junk(spark, folder):
+    return jobs.document_quality(spark, folder).join(
+        spark.read.parquet(f"{folder}/labels.parquet").where("quality = 0"), "doc_id").join(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), "doc_id").toPandas()
+
+
+@pytest.mark.parametrize("first, blank", [(0x430, " "), (0x4E00, "")])
+def test_junk_in_other_scripts_is_rejected(spark, first, blank):
+    # Made-up words: trusted texts share 30 of them, and junk has others of the same script.
+    rng = np.random.default_rng(5)
+    words = ["".join(chr(first + c) for c in rng.integers(0, 30, 4)) if blank else chr(first + i) for i in range(60)]
+    rows = [(i, blank.join(rng.choice(words[30:] if i >= 100 else words[:30], 80)), "xx") for i in range(110)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language_model.classify_quality(docs, docs.where("doc_id < 90").select("doc_id")).toPandas()
+    assert got.loc[got["doc_id"] < 100, "accepted"].mean() >= 0.95
+    assert not got.loc[got["doc_id"] >= 100, "accepted"].any()
+
+
+def test_perplexity_is_that_of_the_smoothed_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PRIOR", 0)
+    rng = np.random.default_rng(6)
+    texts = [" ".join(w for w, x in zip("abcdefghijkl", rng.random(12)) if x < 0.5) + " z" for _ in range(60)]
+    counts = [Counter(), Counter(), Counter()]
+    for text in texts:
+        marked = ["<", "<", *text.split(), ">"]
+        counts[2].update(zip(marked, marked[1:], marked[2:]))
+    for k in (1, 0):
+        counts[k].update(gram[1:] for gram in counts[k + 1])
+
+    def discount(found, n):
+        few = [sum(x == k for x in found.values()) for k in (1, 2, 3, 4)]
+        ratio = few[0] / (few[0] + 2 * few[1]) if few[0] and few[1] else 0.5
+        k = min(n, 3)
+        return min(max(k - (k + 1) * ratio * (few[k] / few[k - 1] if few[k - 1] else 0.5), 0.1), k - 0.1)
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(counts[0]) + 1)
+        found = counts[len(gram) - 1]
+        same = {g: n for g, n in found.items() if g[:-1] == gram[:-1]}
+        if not same:
+            return chance(gram[1:])
+        own = found[gram] - discount(found, found[gram]) if gram in found else 0
+        return (own + sum(discount(found, n) for n in same.values()) * chance(gram[1:])) / sum(same.values())
+
+    new = ["a c b q z", "l k", "b d f z", "q"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts + new)], "doc_id long, text string, lang string")
+    got = language_model.classify_quality(docs, docs.where(f"doc_id < {len(texts)}").select("doc_id")).toPandas()
+    got = got.set_index("doc_id")["perplexity"]
+    for i, text in enumerate(new, len(texts)):
+        marked = ["<", "<", *text.split(), ">"]
+        logs = [math.log(chance(gram)) for gram in zip(marked, marked[1:], marked[2:])]
+        assert got[i] == pytest.approx(math.exp(-sum(logs) / len(logs)))
+
+
 def test_quality_without_trusted_text_accepts(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
     nobody = spark.createDataFrame([], "doc_id long")
