@@ -3,8 +3,8 @@
 Assignments of passwords and tokens, access keys and long hex digests have
 known forms. Other keys show only in that nobody would write them: every long
 string of code characters goes through three tests for its inferred encoding
-(evenness of the alphabet by chi-squared, runs of character classes, and serial
-correlation). The null hypothesis of each is written or patterned text, so a
+(evenness of the alphabet by chi-squared, runs in its halves or character classes,
+and serial correlation). The null hypothesis of each is written or patterned text, so a
 string counts as random only where all three reject it. Among the strings of
 similar length a false-discovery rate bounds how many accepted ones are wrong.
 
@@ -26,15 +26,26 @@ HEX = r"[0-9a-f]{32,}+"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
 VALUE_LENGTH = 8
 
-#: Per encoding: pattern, characters in its alphabet, and what written text has
-#: instead of randomness: excess of squared frequencies per character, and share
-#: of neighbours whose character class differs.
+_DIGITS, _SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+_CAPITALS = _SMALL.upper()
+
+
+def _halves(alphabet: str) -> tuple[str, str]:
+    """The alphabet, and for each of its characters the half that it is in."""
+    return alphabet, "".join("01"[2 * i >= len(alphabet)] for i in range(len(alphabet)))
+
+
+#: Per encoding: pattern, characters in its alphabet, what written or patterned
+#: text has instead of randomness (excess of squared frequencies per character,
+#: and share of neighbours of different groups), and the groups. Keys of one
+#: character class change only between the halves of their alphabet; mixed ones
+#: change more often between classes.
 ENCODINGS = [
-    (r"^[0-9]+$", 10, 1.0, 0.02),
-    (r"^[0-9a-f]+$", 16, 2.2, 0.2),
-    (r"^[A-Z0-9]+$", 36, 1.4, 0.2),
-    (r"^[a-z]+$", 26, 0.7, 0.02),
-    (r"^.*$", 64, 3.2, 0.25),
+    (r"^[0-9]+$", 10, 1.0, 0.2, _halves(_DIGITS)),
+    (r"^[0-9a-f]+$", 16, 2.2, 0.2, _halves(_DIGITS + "abcdef")),
+    (r"^[A-Z0-9]+$", 36, 1.4, 0.2, _halves(_DIGITS + _CAPITALS)),
+    (r"^[a-z]+$", 26, 0.7, 0.2, _halves(_SMALL)),
+    (r"^.*$", 64, 3.2, 0.25, (_DIGITS + _CAPITALS + _SMALL + "+/_=-", "0" * 10 + "A" * 26 + "a" * 26 + "+" * 5)),
 ]
 #: Serial correlation from which on a string counts as patterned.
 PATTERNED = 0.6
@@ -78,9 +89,6 @@ def _p_value(s: Column) -> Column:
             c.alias("c"), F.when(c == seen["c"], seen["k"] + 1).otherwise(1).alias("k"),
             (seen["sum"] + F.when(c == seen["c"], 2 * seen["k"] + 1).otherwise(1)).alias("sum")),
         lambda seen: seen["sum"])
-    kinds = F.translate(s, "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-",
-                        "0" * 10 + "A" * 26 + "a" * 26 + "+" * 5)
-    changes = F.length(F.regexp_replace(kinds, r"(.)\1*", "x")) - 1
     mean = F.aggregate(codes, F.lit(0.0), lambda t, c: t + c) / n
     pairs = F.zip_with(F.slice(codes, F.lit(1), F.length(s) - 1), F.slice(codes, F.lit(2), F.length(s) - 1),
                        lambda a, b: (a - mean) * (b - mean))
@@ -89,7 +97,8 @@ def _p_value(s: Column) -> Column:
     serial = F.least(F.greatest(serial, F.lit(-0.999)), F.lit(0.999))
 
     result = F.lit(1.0)
-    for pattern, size, excess, turns in reversed(ENCODINGS):
+    for pattern, size, excess, turns, groups in reversed(ENCODINGS):
+        changes = F.length(F.regexp_replace(F.translate(s, *groups), r"(.)\1*", "x")) - 1
         chi = size / n * squares - n
         even = (chi - (size - 1) - n * excess) / F.sqrt(2 * (size - 1) + 4 * n * excess)
         runs = ((n - 1) * turns - changes) / F.sqrt((n - 1) * turns * (1 - turns))

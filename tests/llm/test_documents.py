@@ -6,6 +6,7 @@ All texts, addresses, numbers and keys here are made up for the tests.
 import hashlib
 import os
 import re
+import string
 import zlib
 
 import numpy as np
@@ -152,6 +153,18 @@ def test_secret_forms_and_random_strings(spark):
     assert got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("alphabet, length", [
+    (string.digits, 31), ("0123456789abcdef", 31), (string.ascii_uppercase + "234567", 100),
+    (string.ascii_uppercase, 100), (string.ascii_lowercase, 100), (string.ascii_letters + string.digits + "+/", 100)])
+def test_random_keys_of_every_encoding_are_found(spark, alphabet, length):
+    rng = np.random.default_rng(8)
+    keys = ["".join(rng.choice(list(alphabet), length)) for _ in range(20)]
+    written = "thequickbrownfoxjumpsoverthelazydogandthenthefoxsleepsintheshadeofthetreesuntiltheeveningcomes"
+    patterned = ["0123456789" * 3, "a" * 50 + "z" * 50, written, written.upper()]
+    got = {r["doc_id"]: r["n_random"] for r in secret_scan.find_secrets(table(spark, keys + patterned)).collect()}
+    assert sum(got[i] for i in range(20)) >= (18 if length == 100 else 10) and not any(got[i] for i in range(20, 24))
+
+
 def test_empty_table(spark):
     none = table(spark, ["x"]).limit(0)
     for found in (exact_copies.exact_copies(none), jaccard_join.near_duplicates(none),
