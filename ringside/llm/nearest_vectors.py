@@ -25,8 +25,11 @@ from ringside.session import ship_package, stored
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4_096
 #: Vectors from which the rotation is learned.
 SAMPLE = 10_000
-#: Search radius as a share of the code's bits.
+#: Least search radius as a share of the code's bits.
 RADIUS = 0.45
+#: Share of the nearest vectors that the radius must hold for sampled queries, and
+#: how many of these are tried. Uneven lengths need a wider radius than even ones.
+FOUND, TRIED = 0.95, 500
 #: Codes that a radius must hold per wanted neighbour. Where vectors are sparse,
 #: the order of codes says too little about that of the nearest ones.
 ENOUGH = 25
@@ -54,6 +57,25 @@ def _codes(vectors: np.ndarray, room: np.ndarray, centre: np.ndarray, turn: np.n
     return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))
 
 
+def _query_codes(queries: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """Codes of queries, which get the mean room: else its offset would outweigh them."""
+    return _codes(queries, np.full(len(queries), centre[-1]), centre, turn)
+
+
+def _needed_radius(vectors: np.ndarray, room: np.ndarray, centre: np.ndarray, turn: np.ndarray, k: int) -> int:
+    """The bits within which ``FOUND`` of the ``k`` nearest vectors lie, tried on the first ones."""
+    k = min(k, len(vectors) - 1)
+    if k < 1:
+        return 0
+    queries = vectors[:TRIED]
+    score = queries @ vectors.T
+    np.fill_diagonal(score, -np.inf)
+    nearest = np.argpartition(score, len(vectors) - k, axis=1)[:, -k:]
+    codes = _codes(vectors, room, centre, turn).view(np.uint64)[nearest]
+    differ = np.bitwise_count(_query_codes(queries, centre, turn).view(np.uint64)[:, None] ^ codes)
+    return int(np.quantile(differ.sum(2, dtype=np.int64), FOUND, method="higher"))
+
+
 def _within(queries: np.ndarray, codes: np.ndarray, substrings: int, radius: int) -> np.ndarray:
     """Which codes lie within the radius of each query's, by looking up substrings."""
     found = np.zeros((len(queries), len(codes)), bool)
@@ -87,7 +109,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, radius: float
     inner product in double precision; ties go to the smaller vec_id.
 
     The search is approximate: a neighbour is missed if its code lies beyond
-    ``radius``, a share of the bits. Where a block has fewer than ``ENOUGH * k``
+    ``radius``, a share of the bits, which is widened if it misses too many
+    neighbours of sampled vectors. Where a block has fewer than ``ENOUGH * k``
     codes in a query's radius, the query is compared with that whole block, so no
     query gets too few neighbours. Vectors that are null, empty, all zero or hold null or
     non-finite components take no part, nor do null ids and vectors of another
@@ -112,9 +135,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, radius: float
                            F.sqrt(F.greatest(F.lit(usual["norm"]) - F.col("norm"), F.lit(0.0))).alias("room")),
                    "vectors")
     sample = ready.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector", "room").toPandas()
-    centre, turn = learn_rotation(np.column_stack([np.stack(sample["vector"]), sample["room"]]))
+    known, room = np.stack(sample["vector"]), sample["room"].to_numpy()
+    centre, turn = learn_rotation(np.column_stack([known, room]))
     substrings = -(-len(centre) // 8)
-    reach = int(radius * len(centre))
+    reach = max(int(radius * len(centre)), _needed_radius(known, room, centre, turn, k))
 
     def search(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         rows = []
@@ -124,7 +148,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, radius: float
             for at in range(0, len(queries), 256):
                 some = queries.iloc[at:at + 256]
                 q = np.stack(some["vector"])
-                near = _within(_codes(q, np.zeros(len(q)), centre, turn), codes, substrings, reach)
+                near = _within(_query_codes(q, centre, turn), codes, substrings, reach)
                 for own, vector, found in zip(some["vec_id"], q, near):
                     found &= ids != own
                     hits = np.flatnonzero(found if found.sum() >= ENOUGH * k else ids != own)

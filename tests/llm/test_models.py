@@ -31,6 +31,20 @@ def test_vectors_find_nine_tenths_of_the_nearest(spark):
     assert got["query_id"].nunique() == 120 and hits >= 0.9 * 1200
 
 
+@pytest.mark.parametrize("spread, longest", [(0.5, 1), (0, 50)])
+def test_vectors_of_uneven_length_are_found(spark, spread, longest):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(8000, 32)) * rng.lognormal(0, spread, (8000, 1))
+    x[7] *= longest
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_vectors.nearest_vectors(vectors, F.col("vec_id") % 40 == 0, 10).toPandas()
+    hits = 0
+    for query, found in got.groupby("query_id"):
+        best = [i for i in np.argsort(-(x @ x[query])) if i != query][:10]
+        hits += len(set(best) & set(found["vec_id"]))
+    assert hits >= 0.9 * 2000
+
+
 def test_trusted_text_is_accepted_and_most_junk_is_not(spark, folder):
     judged = jobs.document_quality(spark, folder).join(
         spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
