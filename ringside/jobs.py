@@ -19,11 +19,13 @@ from ringside.operators import filesets as fs
 from ringside.operators import history as hi
 from ringside.operators import ingest as ig
 from ringside.operators import nested as ne
+from ringside.operators import opponents as op
 from ringside.operators import features as ft
 from ringside.operators import graph as gr
 from ringside.operators import preprocess as pp
 from ringside.operators import quality as qa
 from ringside.operators import ratings as ra
+from ringside.operators import schedule as sc
 from ringside.plans import ingest_runs as ir
 from ringside.plans import models as md
 from ringside.plans import snapshots as sp
@@ -568,6 +570,18 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ra.elo_ratings(FightData(spark, data_dir).fights)
 
 
+def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fighter's rating by results and by the strength of all opponents at once."""
+    d = FightData(spark, data_dir)
+    return sc.schedule_adjusted_ratings(sc.decided_bouts(d.fights, ig.placeholder_ids(d.profiles)))
+
+
+def common_opponent_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both corners' earlier results against opponents that both had met."""
+    d = FightData(spark, data_dir)
+    return op.common_opponent_record(d.fights, d.appearances, ig.placeholder_ids(d.profiles))
+
+
 def fighter_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the who-fought-whom graph of clean fights."""
     return gr.fighter_components(FightData(spark, data_dir).fights)
