@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringside.llm import (
     exact_copies, jaccard_join, language_model, mixing, nearest_vectors, packing, personal_data,
-    secret_scan, token_rollups, toxicity,
+    secret_scan, token_rollups, toxicity, whitening,
 )
 from ringside.session import scratch_path
 
@@ -104,3 +104,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels."""
     learn = F.crc32(F.col("doc_id").cast("string")) % 3 != 1
     return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), learn)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four strongest directions, whitened.
+
+    ``deviation`` is null where it exceeds a long.
+    """
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
