@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.llm import (
-    exact_copies, jaccard_join, language_model, mixing, nearest_vectors, packing, personal_data,
-    secret_scan, token_rollups, toxicity, whitening,
+    alignment, exact_copies, jaccard_join, language_model, mixing, nearest_vectors, packing,
+    personal_data, secret_scan, token_rollups, toxicity, whitening,
 )
 from ringside.session import scratch_path
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names, and its end-of-document id.
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
+#: The other tokenizer's model in the same folder.
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 
 #: Half of a mixture's tokens come from long texts and half from short ones, and
@@ -113,3 +115,10 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = whitening.whiten(_table(spark, data_dir, "embeddings"), components=4)
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document; groups as a digest."""
+    found = alignment.align_tokenizers(_table(spark, data_dir, "documents"), tokenizer_path(),
+                                       os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
