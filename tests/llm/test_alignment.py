@@ -109,8 +109,8 @@ def _content(files):
 def test_very_long_texts(files):
     aligner = alignment._Aligner(*_content(files))
     for text in ("word " * 200_000, "\n" * 1_200_000, "a" * 300_000):
-        n_a, n_b, windows = aligner.windows(text)
-        assert n_a > 1000 and n_b > 1000 and windows
+        row = alignment._block(aligner, [1], [text], False)
+        assert min(row["n_a"][0], row["n_b"][0], len(row["groups"][0])) > 1000
 
 
 def test_empty_table(spark, files):
