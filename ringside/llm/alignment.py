@@ -33,7 +33,9 @@ from ringside.llm import tokens as tk
 from ringside.session import ship_package, stored
 
 #: Words and windows that a worker process remembers between blocks.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
+#: Bytes of text in a block.
+BLOCK_BYTES = 2 << 20
 #: Runs of white space from this length on are too long for the faster encoder's pattern.
 LONG_BLANK = re.compile(r"\s{100000}")
 
@@ -263,7 +265,7 @@ def align_tokenizers(docs: DataFrame, vocabulary_path: str, model_path: str, dig
         aligner, number = _aligner(*shared.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text")
-            for first, last, _, _ in tb.blocks(texts):
+            for first, last, _, _ in tb.blocks(texts, BLOCK_BYTES):
                 if max(len(aligner.windows), len(aligner.a_ids)) > REMEMBERED:
                     aligner.forget()
                 rows = slice(first, last)

@@ -82,7 +82,7 @@ def _common_marks(docs: DataFrame, words: int) -> list[np.ndarray]:
     return marks
 
 
-def _ordered_sets(column: pa.Array, words: int, marks: list[np.ndarray]) -> Iterator[np.ndarray]:
+def ordered_sets(column: pa.Array, words: int, marks: list[np.ndarray]) -> Iterator[np.ndarray]:
     """Each row's distinct shingles as 64-bit values in the total order, rare ones first."""
     for first, last, data, bounds in tb.blocks(column):
         value, _, offset = tb.shingles(data, bounds, words)
@@ -108,7 +108,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, marks) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, keys, groups, prefixes, parts = [], [], [], [], []
-            for values in _ordered_sets(batch.column(1), words, marks.value):
+            for values in ordered_sets(batch.column(1), words, marks.value):
                 size.append(len(values))
                 prefix = values[:_prefix_length(len(values), percent)] if len(values) else values
                 prefixes.append(prefix.view(np.int64))
@@ -140,7 +140,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, words: int, marks) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, _, _ in tb.blocks(batch.column(0)):
-                rows = list(_ordered_sets(batch.column(0).slice(first, last - first), words, marks.value))
+                rows = list(ordered_sets(batch.column(0).slice(first, last - first), words, marks.value))
                 offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([hashlib.blake2b(r.tobytes(), digest_size=16).digest() for r in rows],
@@ -165,7 +165,7 @@ def _may_link(n: Column, pos: Column, m: Column, at: Column, percent: int) -> Co
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & _similar(F.least(n - pos, m - at), n, m, percent)
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int,
+def verified_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int,
               marks) -> DataFrame:
     """The pairs (a, b) of set keys whose full sets link."""
     pairs = stored(pairs.where("a != b")
@@ -312,17 +312,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     for turn in range(PASSES):
         near = (_neighbours(open_postings, groups, joined, percent, turn) if turn
                 else _next_in_size(postings, groups, classes, percent))
-        found = stored(_verified(near, classes, docs, words, percent, marks), "links")
+        found = stored(verified_pairs(near, classes, docs, words, percent, marks), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        joined = stored(_with_component(classes, links), "components")
+        joined = stored(with_component(classes, links), "components")
 
-    rest = _verified(_across(open_postings, groups, joined, percent), classes, docs, words, percent, marks)
+    rest = verified_pairs(_across(open_postings, groups, joined, percent), classes, docs, words, percent, marks)
     rest = stored(rest, "links")
     if not rest.isEmpty():
         links = rest if links is None else links.union(rest)
-        joined = stored(_with_component(classes, links), "components")
+        joined = stored(with_component(classes, links), "components")
 
     marks.destroy()  # everything that reads them is stored by now
     lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -332,7 +332,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _with_component(classes: DataFrame, links: DataFrame) -> DataFrame:
+def with_component(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` with ``component``, the smallest set key of the component."""
     nodes = components(links).select(F.col("node").alias("set_key"),
                                      F.col("component_id").alias("component"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.llm import (
-    alignment, exact_copies, jaccard_join, language_model, mixing, nearest_vectors, packing,
+    alignment, exact_copies, jaccard_join, language_model, minhash_forest, mixing, nearest_vectors, packing,
     personal_data, secret_scan, token_rollups, toxicity, whitening,
 )
 from ringside.session import scratch_path
@@ -122,3 +122,8 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     found = alignment.align_tokenizers(_table(spark, data_dir, "documents"), tokenizer_path(),
                                        os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), digest=True)
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def near_duplicate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share four fifths of their two-word shingles, and who stays of each."""
+    return minhash_forest.near_duplicates(_table(spark, data_dir, "documents"), words=2, percent=80)
