@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.llm.jaccard_join import ordered_sets, verified_pairs, with_component
@@ -113,16 +113,22 @@ def candidates(classes: DataFrame, percent: int) -> DataFrame:
 
     ``classes`` has one ``set_key`` and ``signature`` per distinct set.
     """
-    size = 2 * STEP
-    turned = [F.concat(F.substring("signature", size * t + 1, 2 * ENTRIES), F.substring("signature", 1, size * t))
-              for t in range(ORDERS)]
-    rows = classes.select("set_key", F.posexplode(F.array(*turned)).alias("t", "turned")).withColumn(
-        "region", F.xxhash64("t", F.substring("turned", 1, 2 * LEAST_PREFIX)))
+    def turned(t: Column) -> Column:
+        """The signature from the start of order ``t`` on, and then its beginning."""
+        size = t * (2 * STEP)
+        return F.concat(F.substring("signature", size + 1, F.lit(2 * ENTRIES)), F.substring("signature", F.lit(1), size))
+
     # Most documents share no prefix with any other, and their signatures need not be sorted.
-    shared = rows.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("region")
+    prefixes = [F.xxhash64(F.lit(t), F.substring("signature", 2 * STEP * t + 1, 2 * LEAST_PREFIX))
+                for t in range(ORDERS)]
+    regions = classes.select("set_key", F.posexplode(F.array(*prefixes)).alias("t", "region"))
+    shared = regions.groupBy("region").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("region")
+    places = (regions.join(shared, "region", "left_semi")
+              .groupBy("set_key").agg(F.collect_list(F.struct("t", "region")).alias("places")))
+    rows = (classes.join(places, "set_key").select("set_key", "signature", F.inline("places"))
+            .select("set_key", "region", turned(F.col("t")).alias("turned")))
     partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (rows.join(shared, "region", "left_semi").select("region", "turned", "set_key")
-               .repartitionByRange(partitions, "region", "turned").sortWithinPartitions("region", "turned"))
+    ordered = (rows.repartitionByRange(partitions, "region", "turned").sortWithinPartitions("region", "turned"))
     found = ordered.mapInArrow(_neighbours(percent / 100 - SLACK), "a binary, b binary, agree float")
     return (found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agree")
             .groupBy("a", "b").agg(F.max("agree").alias("agree")))
