@@ -26,8 +26,10 @@ from ringside.operators import preprocess as pp
 from ringside.operators import quality as qa
 from ringside.operators import ratings as ra
 from ringside.operators import schedule as sc
+from ringside.plans import backtest as bt
 from ringside.plans import ingest_runs as ir
 from ringside.plans import models as md
+from ringside.plans import publishing as pb
 from ringside.plans import snapshots as sp
 from ringside.plans.fightdata import FightData
 from ringside.session import scratch_path
@@ -182,7 +184,7 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing(spark: SparkSession, data_dir: str, strategy: str = "mean") -> DataFrame:
     """Difference features with nulls filled from training statistics."""
-    df = FightData(spark, data_dir).split_matchups
+    df = FightData(spark, data_dir).model_input
     fills = pp.fit_imputer(df, ft.DIFF_FEATURES, strategy)
     return pp.apply_imputer(df, fills, ft.DIFF_FEATURES).select(
         "fight_id", "split", *ft.DIFF_FEATURES)
@@ -190,7 +192,7 @@ def impute_missing(spark: SparkSession, data_dir: str, strategy: str = "mean") -
 
 def normalize_features(spark: SparkSession, data_dir: str, method: str = "zscore") -> DataFrame:
     """Mean-imputed difference features scaled with training statistics."""
-    df = FightData(spark, data_dir).split_matchups
+    df = FightData(spark, data_dir).model_input
     filled = pp.apply_imputer(df, pp.fit_imputer(df), ft.DIFF_FEATURES)
     scaled = pp.apply_scaler(filled, pp.fit_scaler(filled, method=method))
     return scaled.select("fight_id", "split", *ft.DIFF_FEATURES)
@@ -198,7 +200,7 @@ def normalize_features(spark: SparkSession, data_dir: str, method: str = "zscore
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category indexes of stances, weight class and title, learned from training rows."""
-    df = FightData(spark, data_dir).split_matchups
+    df = FightData(spark, data_dir).model_input
     enc = pp.apply_categories(df, pp.fit_categories(df))
     return enc.select("fight_id", *[f"{c}_idx" for c in ft.CATEGORICAL_FEATURES])
 
@@ -519,6 +521,17 @@ def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.compare_families(df, params, scratch_path(spark, "models"))
 
 
+def publish_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The best tuned model, refitted on every labelled fight and published at ``model_path``."""
+    df = FightData(spark, data_dir).model_input
+    return pb.publish_best(df, model_path or scratch_path(spark, "published-model"), md.cross_validate(df))
+
+
+def backtest_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each model family refitted on all earlier fights and scored on the next year, from 2021 on."""
+    return bt.backtest_by_year(FightData(spark, data_dir).model_input, out_dir or scratch_path(spark, "backtest"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked input features of each fitted family."""
     return md.importances(FightData(spark, data_dir).model_input)
