@@ -298,6 +298,12 @@ def sync_download(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.plan_download(_remote(spark, data_dir), _local(spark, data_dir))
 
 
+def mirror_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files to copy, skip and refuse when both sides are brought level, per direction."""
+    d = FightData(spark, data_dir)
+    return fs.mirror_summary(fs.plan_mirror(d.table("local_files"), d.table("remote_objects")))
+
+
 def delete_remote_folder(spark: SparkSession, data_dir: str, path: str = "models") -> DataFrame:
     """Preview of the remote keys a folder delete would remove."""
     return fs.plan_delete(_remote(spark, data_dir), path)

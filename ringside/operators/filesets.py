@@ -65,11 +65,15 @@ def filter_prefix(manifest: DataFrame, prefix: str = "models/") -> DataFrame:
     return manifest.where(F.col("key").startswith(prefix)).select("key", "size_bytes")
 
 
+def is_documentation(key: F.Column, suffix: str = DOC_SUFFIX) -> F.Column:
+    """True where the last part of the key ends with ``suffix`` and is longer than it."""
+    name = last_part(key)
+    return name.endswith(suffix) & (F.length(name) > len(suffix))
+
+
 def exclude_suffix(manifest: DataFrame, suffix: str = DOC_SUFFIX) -> DataFrame:
     """Drop keys whose last part ends with ``suffix`` and is longer than it."""
-    name = last_part(F.col("key"))
-    doc = name.endswith(suffix) & (F.length(name) > len(suffix))
-    return manifest.where(~doc).select("key", "size_bytes")
+    return manifest.where(~is_documentation(F.col("key"), suffix)).select("key", "size_bytes")
 
 
 def plan_upload(local: DataFrame, remote: DataFrame) -> DataFrame:
@@ -91,6 +95,44 @@ def plan_download(remote: DataFrame, local: DataFrame) -> DataFrame:
                     "size_bytes"))
 
 
+def plan_mirror(local: DataFrame, remote: DataFrame) -> DataFrame:
+    """Both directions of a sync, planned from the two listings by one full outer join.
+
+    Output: ``direction`` ('upload' or 'download'), ``key``, ``action`` (copy, skip, or
+    error for a remote key that escapes the root) and the ``size_bytes`` of the side that
+    is read. Keys are normalised and count once. Documentation is never uploaded.
+    """
+    def side(listing: DataFrame, name: str) -> DataFrame:
+        return normalize_listing(listing).select("key", F.struct("size_bytes").alias(name))
+
+    both = side(local, "_local").join(side(remote, "_remote"), "key", "full")
+    missing_there, missing_here = F.col("_remote").isNull(), F.col("_local").isNull()
+    escapes = F.exists(F.split(F.col("key"), "/"), lambda p: p == "..")
+    up = F.when(~missing_here & ~is_documentation(F.col("key")), F.when(missing_there, "copy").otherwise("skip"))
+    down = F.when(~missing_there, F.when(escapes, "error").when(missing_here, "copy").otherwise("skip"))
+    sides = F.array(*[F.struct(F.lit(d).alias("direction"), a.alias("action"), F.col(f"{s}.size_bytes").alias("size_bytes"))
+                      for d, a, s in (("upload", up, "_local"), ("download", down, "_remote"))])
+    return both.select("key", F.inline(sides)).where("action is not null").select(
+        "direction", "key", "action", "size_bytes")
+
+
+def mirror_summary(rows: DataFrame, done: str = "copy") -> DataFrame:
+    """Counts and MiB per direction, with a row for each even if nothing was planned.
+
+    ``rows`` are those of :func:`plan_mirror`, or with ``done='success'`` the results of a
+    run in the same columns.
+    """
+    def of(direction: str) -> F.Column:
+        here = F.col("direction") == direction
+        counts = [F.count_if(here & (F.col("action") == a)).alias(n)
+                  for a, n in ((done, "n_copy"), ("skip", "n_skip"), ("error", "n_error"))]
+        size = F.sum(F.when(here & (F.col("action") == done), F.col("size_bytes")))
+        return F.struct(F.lit(direction).alias("direction"), *counts,
+                        (F.coalesce(size, F.lit(0)) / 1048576.0).alias("total_mib"))
+
+    return rows.agg(F.array(of("upload"), of("download")).alias("sides")).select(F.inline("sides"))
+
+
 def plan_delete(manifest: DataFrame, path: str = "models") -> DataFrame:
     """Keys equal to ``path`` or under ``path/``; case-sensitive.
 
@@ -213,6 +255,23 @@ SELECT run_id, min(action) AS action,
   count(*) FILTER (WHERE status = 'error') AS n_error,
   coalesce(sum(size_bytes) FILTER (WHERE status = 'success'), 0) / 1048576.0 AS total_mib
 FROM (SELECT DISTINCT * FROM transfer_log) GROUP BY run_id"""
+MIRROR_DATASET_SQL = "WITH" + LISTINGS_CTE + f""",
+plan AS (
+  SELECT 'upload' AS direction, size_bytes,
+    CASE WHEN key IN (SELECT key FROM remote) THEN 'skip' ELSE 'copy' END AS action
+  FROM (SELECT DISTINCT ON (key) * FROM local ORDER BY key, modified_at DESC, size_bytes DESC NULLS LAST)
+  WHERE NOT {_IS_DOC}
+  UNION ALL
+  SELECT 'download', size_bytes,
+    CASE WHEN list_contains(string_split(key, '/'), '..') THEN 'error'
+         WHEN key IN (SELECT key FROM local) THEN 'skip' ELSE 'copy' END
+  FROM remote
+)
+SELECT direction, count(*) FILTER (WHERE action = 'copy') AS n_copy,
+  count(*) FILTER (WHERE action = 'skip') AS n_skip, count(*) FILTER (WHERE action = 'error') AS n_error,
+  coalesce(sum(size_bytes) FILTER (WHERE action = 'copy'), 0) / 1048576.0 AS total_mib
+FROM (VALUES ('upload'), ('download')) AS d(direction) LEFT JOIN plan USING (direction)
+GROUP BY direction"""
 CHANGED_CONTENT_REPORT_SQL = "WITH" + LISTINGS_CTE + """
 SELECT l.key, l.size_bytes AS local_size, r.size_bytes AS remote_size,
   CASE WHEN l.modified_at > r.modified_at THEN 'local'

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -41,41 +43,52 @@ def _result_batch(rows: list[tuple]) -> pa.RecordBatch:
         names=["key", "status", "size_bytes", "error"])
 
 
-def _list_dirs(root: str):
+def _list_dirs(root: str, most: int):
+    """List each given folder and those below it; hand back what is left after ``most`` folders."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = _filesystem(root)
         for batch in batches:
-            for folder in batch.column("dir").to_pylist():
-                infos = fs.get_file_info(pafs.FileSelector(folder, recursive=True))
-                files = [i for i in infos if i.type == pafs.FileType.File]
+            for start in batch.column("key").to_pylist():
+                waiting, listed = deque([start]), 0
+                while waiting and listed < most:
+                    infos = fs.get_file_info(pafs.FileSelector(posixpath.join(base, waiting.popleft())))
+                    listed += 1
+                    waiting.extend(posixpath.relpath(i.path, base) for i in infos if i.type == pafs.FileType.Directory)
+                    yield _listing([i for i in infos if i.type == pafs.FileType.File], base)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([posixpath.relpath(i.path, base) for i in files], pa.string()),
-                     pa.array([i.size for i in files], pa.int64()),
-                     pa.array([i.mtime.replace(tzinfo=None) if i.mtime else None for i in files],
-                              pa.timestamp("us"))],
-                    names=["key", "size_bytes", "modified_at"])
+                    [pa.array(waiting, pa.string()), pa.nulls(len(waiting), pa.int64()),
+                     pa.nulls(len(waiting), pa.timestamp("us")), pa.array([True] * len(waiting), pa.bool_())],
+                    names=["key", "size_bytes", "modified_at", "folder"])
     return run
 
 
-def list_manifest(spark: SparkSession, root: str) -> DataFrame:
+def _listing(files: list[pafs.FileInfo], base: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([posixpath.relpath(i.path, base) for i in files], pa.string()),
+         pa.array([i.size for i in files], pa.int64()),
+         pa.array([i.mtime.replace(tzinfo=None) if i.mtime else None for i in files], pa.timestamp("us")),
+         pa.array([False] * len(files), pa.bool_())],
+        names=["key", "size_bytes", "modified_at", "folder"])
+
+
+def list_manifest(spark: SparkSession, root: str, folders_per_task: int = 100) -> DataFrame:
     """Recursive listing of ``root``: files only, empty and hidden ones included.
 
-    The top level is read once; each sub-folder is then listed by an
-    executor task, so a wide tree is listed in parallel.
+    Executors do all the listing. A task follows its folder downwards and hands back what
+    it has not reached after ``folders_per_task`` folders; these are dealt to new tasks. A
+    deep or uneven tree is thus spread like a flat one.
     """
     ship_package(spark)
-    fs, base = _filesystem(root)
-    top = fs.get_file_info(pafs.FileSelector(base, recursive=False))
-    here = [(posixpath.relpath(i.path, base), i.size,
-             i.mtime.replace(tzinfo=None) if i.mtime else None)
-            for i in top if i.type == pafs.FileType.File]
-    dirs = [(i.path,) for i in top if i.type == pafs.FileType.Directory]
-    files = spark.createDataFrame(here, LISTING_SCHEMA)
-    if not dirs:
-        return files
-    seeds = spark.createDataFrame(dirs, "dir string")
-    seeds = seeds.repartition(min(len(dirs), spark.sparkContext.defaultParallelism * 4))
-    return files.unionByName(seeds.mapInArrow(_list_dirs(root), LISTING_SCHEMA))
+    found, waiting, n = [], spark.createDataFrame([("",)], "key string"), 1
+    while n:
+        tasks = min(n, spark.sparkContext.defaultParallelism * 4)
+        # Stored, so that a folder is not listed again when its files are read.
+        listed = waiting.repartition(tasks).mapInArrow(
+            _list_dirs(root, folders_per_task), f"{LISTING_SCHEMA}, folder boolean").checkpoint(eager=True)
+        found.append(listed.where("not folder").drop("folder"))
+        waiting = listed.where("folder").select("key")
+        n = waiting.count()
+    return reduce(DataFrame.unionByName, found)
 
 
 def _copy(src_root: str, dst_root: str):

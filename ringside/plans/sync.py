@@ -8,6 +8,7 @@ those rows. Running an upload or download twice plans nothing the second time.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import time
 
@@ -27,16 +28,23 @@ def remote_folder(remote_root: str, prefix: str = "") -> str:
     return posixpath.join(remote_root.rstrip("/"), p) if p else remote_root
 
 
+LOG = logging.getLogger(__name__)
+
+
 def _new_run_id() -> int:
     return int(time.time() * 1000)
 
 
 def _record(spark: SparkSession, results: DataFrame, run_id: int, action: str,
-            log_path: str) -> DataFrame:
+            log_path: str | None) -> DataFrame:
     # The checkpoint runs the transfers exactly once; the log and the caller
     # then read the same stored rows.
     rows = tr.with_run(results, run_id, action).checkpoint(eager=True)
-    rows.write.mode("append").parquet(log_path)
+    if log_path is not None:
+        rows.write.mode("append").parquet(log_path)
+    for r in summary(rows).collect():
+        LOG.info("%s run %s: %s succeeded, %s skipped, %s failed, %.1f MiB", action, run_id,
+                 r["n_success"], r["n_skip"], r["n_error"], r["total_mib"])
     return rows
 
 
@@ -63,6 +71,13 @@ def _manifests(spark: SparkSession, local_root: str, remote_dir: str):
     return local, remote
 
 
+def _not_copied(plan: DataFrame) -> DataFrame:
+    """Status rows of planned keys that are skipped or refused."""
+    return plan.where(F.col("action") != "copy").select(
+        "key", F.col("action").alias("status"), F.lit(None).cast("long").alias("size_bytes"),
+        F.when(F.col("action") == "error", F.lit("key escapes the root")).alias("error"))
+
+
 def sync_upload(spark: SparkSession, local_root: str, remote_root: str, prefix: str,
                 log_path: str, run_id: int | None = None) -> DataFrame:
     """Upload local files the remote lacks, documentation excluded."""
@@ -80,13 +95,32 @@ def sync_download(spark: SparkSession, remote_root: str, prefix: str, local_root
     local, remote = _manifests(spark, local_root, remote_dir)
     plan = fsets.plan_download(remote, local).checkpoint(eager=True)
     copied = tr.copy_files(plan.where(F.col("action") == "copy"), remote_dir, local_root)
-    others = plan.where(F.col("action") != "copy").select(
-        "key", F.col("action").alias("status"), F.lit(None).cast("long").alias("size_bytes"),
-        F.when(F.col("action") == "error", F.lit("key escapes the root")).alias("error"))
-    return _record(spark, copied.unionByName(others), run_id or _new_run_id(), "download",
+    return _record(spark, copied.unionByName(_not_copied(plan)), run_id or _new_run_id(), "download",
                    log_path)
 
 
+def mirror(spark: SparkSession, local_root: str, remote_root: str, prefix: str, log_path: str,
+           run_id: int | None = None) -> DataFrame:
+    """Bring both roots level in one run; returns counts and transferred MiB per direction.
+
+    Both directions are planned before the first file is copied, so nothing that arrives
+    on one side is sent back. Every planned file has one status row in the log, under one
+    run id; a file that fails is an error there and stops no other. Content that differs
+    under the same key is left alone.
+    """
+    remote_dir, run_id = remote_folder(remote_root, prefix), run_id or _new_run_id()
+    plan = fsets.plan_mirror(tr.list_manifest(spark, local_root),
+                             tr.list_manifest(spark, remote_dir)).checkpoint(eager=True)
+    done = []
+    for direction, source, target in (("upload", local_root, remote_dir), ("download", remote_dir, local_root)):
+        mine = plan.where(F.col("direction") == direction)
+        results = tr.copy_files(mine.where("action = 'copy'"), source, target).unionByName(_not_copied(mine))
+        done.append(_record(spark, results, run_id, direction, log_path))
+    return fsets.mirror_summary(
+        done[0].unionByName(done[1]).select(F.col("action").alias("direction"), F.col("status").alias("action"),
+                                            "size_bytes"), done="success")
+
+
 def delete_remote_folder(spark: SparkSession, remote_root: str, path: str, confirm: bool,
                          log_path: str | None = None, run_id: int | None = None) -> DataFrame:
     """Preview, or with ``confirm`` delete, the remote keys at or under ``path``.
@@ -101,7 +135,8 @@ def delete_remote_folder(spark: SparkSession, remote_root: str, path: str, confi
         return plan
     plan = plan.checkpoint(eager=True)
     if log_path is None:
-        return tr.delete_files(plan, remote_root, confirm=True).checkpoint(eager=True)
+        results = tr.delete_files(plan, remote_root, confirm=True)
+        return _record(spark, results, run_id or _new_run_id(), "delete", None).select(*results.columns)
     run_id = run_id or _new_run_id()
     (plan.select(F.lit(run_id).cast("long").alias("run_id"), F.lit(remote_root).alias("root"), "key")
      .write.mode("append").parquet(_plan_path(log_path)))

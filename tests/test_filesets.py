@@ -17,6 +17,7 @@ CASES = [
     ("exclude_suffix", filesets.EXCLUDE_SUFFIX_SQL),
     ("sync_upload", filesets.SYNC_UPLOAD_SQL),
     ("sync_download", filesets.SYNC_DOWNLOAD_SQL),
+    ("mirror_dataset", filesets.MIRROR_DATASET_SQL),
     ("delete_remote_folder", filesets.DELETE_REMOTE_FOLDER_SQL),
     ("transfer_summary", filesets.TRANSFER_SUMMARY_SQL),
     ("changed_content_report", filesets.CHANGED_CONTENT_REPORT_SQL),
@@ -166,3 +167,52 @@ def test_resuming_a_delete_without_stored_keys_needs_its_folder(spark, tmp_path)
     row.withColumn("finished_at", F.localtimestamp()).write.parquet(log)
     with pytest.raises(ValueError):
         sync.resume_interrupted_sync(spark, log, str(tmp_path / "local"), str(tmp_path / "store"))
+
+
+def _fill(root, files):
+    for key, text in files.items():
+        path = root / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+
+
+def _files(root):
+    return {str(p.relative_to(root)): p.read_text() for p in root.rglob("*") if p.is_file()}
+
+
+def test_mirror_copies_both_ways_once(spark, tmp_path):
+    # Made-up files on either side, with content that differs under one key.
+    local, store, log = tmp_path / "local", tmp_path / "store", str(tmp_path / "log")
+    _fill(local, {"a/one.csv": "1", "both.txt": "here", "notes.md": "not uploaded"})
+    _fill(store / "data", {"b/c/two.csv": "22", "both.txt": "there", "read.md": "kept"})
+
+    def run():
+        return {r["direction"]: tuple(r)[1:] for r in sync.mirror(spark, str(local), str(store), "data", log).collect()}
+
+    assert run() == {"upload": (1, 1, 0, 1 / 1048576), "download": (2, 1, 0, 6 / 1048576)}
+    assert _files(local) == {"a/one.csv": "1", "both.txt": "here", "notes.md": "not uploaded",
+                             "b/c/two.csv": "22", "read.md": "kept"}
+    assert _files(store / "data") == {"a/one.csv": "1", "both.txt": "there", "b/c/two.csv": "22", "read.md": "kept"}
+    assert run() == {"upload": (0, 3, 0, 0), "download": (0, 4, 0, 0)}
+    rows = sync.read_log(spark, log).collect()
+    assert len({r["run_id"] for r in rows}) == 2 and len(rows) == 5 + 7
+
+
+def test_one_failed_file_stops_no_other(spark, tmp_path):
+    local, store = tmp_path / "local", tmp_path / "store"
+    _fill(local, {f"x/{k}": "data" for k in range(5)} | {"blocked/file": "data"})
+    _fill(store, {"blocked": "a file where a folder is needed", "y": "data"})
+    counts = sync.mirror(spark, str(local), str(store), "", str(tmp_path / "log")).collect()
+    # The store's file 'blocked' meets a local folder of that name, so both directions have one error.
+    assert {r["direction"]: (r["n_copy"], r["n_error"]) for r in counts} == {"upload": (5, 1), "download": (1, 1)}
+
+
+@pytest.mark.parametrize("folders", [1, 3, 100])
+def test_deep_and_uneven_trees_are_listed_whole(spark, tmp_path, folders):
+    root = tmp_path / "tree"
+    _fill(root, {"/".join(f"d{k}" for k in range(n)) + f"/f{n}": "x" * n for n in range(1, 7)}
+           | {f"wide/{k}/.hidden": "" for k in range(12)} | {"top": "t"})
+    (root / "empty" / "folder").mkdir(parents=True)
+    found = transfer.list_manifest(spark, str(root), folders_per_task=folders).collect()
+    assert {r["key"]: r["size_bytes"] for r in found} == {k: len(v) for k, v in _files(root).items()}
+    assert len(found) == len(_files(root))
