@@ -142,3 +142,20 @@ SNAPSHOT_JSON = T.StructType(
        T.StructField("prior_cnt_f2", T.DoubleType()),
        T.StructField("prior_f1", T.ArrayType(PRIOR_FIGHT)),
        T.StructField("prior_f2", T.ArrayType(PRIOR_FIGHT))])
+
+
+def _stored(kind: T.DataType, name: str = "") -> T.DataType:
+    """The type under which a snapshot field is stored: dates and whole numbers as such."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_stored(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _stored(f.dataType, f.name)) for f in kind])
+    if name.endswith(("fight_date", "_dob")):
+        return T.DateType()
+    if name == "fight_format":
+        return T.IntegerType()
+    return T.LongType() if name.startswith("prior_cnt") or name.endswith(("_win", "_loss")) else kind
+
+
+#: The nested snapshot table.
+SNAPSHOT_TABLE = _stored(SNAPSHOT_JSON)

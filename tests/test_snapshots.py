@@ -95,16 +95,55 @@ def test_refresh_rewrites_only_affected_years(spark, sf_small, tmp_path):
     path = str(tmp_path / "snap")
     sp.write_snapshots(sp.build_snapshots(fights, rounds, profiles,
                                           placeholders=ingest.placeholder_ids(d.profiles)), path)
-    years = sorted(p.name for p in (tmp_path / "snap").iterdir() if p.name.startswith("fight_year="))
-    before = {y: sorted(f.name for f in (tmp_path / "snap" / y).iterdir()) for y in years}
+    before = sn.year_folders(path)
     actions = sp.refresh_snapshots(spark, path, d.raw_fights, d.raw_rounds, d.raw_fighters, since)
     touched = {r["fight_id"] for r in actions.collect()}
-    after = {y: sorted(f.name for f in (tmp_path / "snap" / y).iterdir()) for y in years}
-    changed = {y for y in years if before[y] != after[y]}
-    touched_years = {f"fight_year={r['y']}" for r in d.fights.where(F.col("fight_id").isin(
+    after = sn.year_folders(path)
+    changed = {y for y in before if before[y] != after[y]}
+    touched_years = {str(r["y"]) for r in d.fights.where(F.col("fight_id").isin(
         list(touched) or ["-"])).select(F.year("fight_date").alias("y")).collect()}
     assert changed <= touched_years
-    assert len(changed) < len(years)
+    assert len(changed) < len(before)
+
+
+def test_readers_keep_the_old_table_when_a_refresh_stops(spark, sf_small, tmp_path, monkeypatch):
+    d = FightData(spark, sf_small)
+    since = d.raw_fights.agg(F.max("scraped_at").alias("t")).first()["t"] - timedelta(days=400)
+    fights, rounds, profiles = sp.clean_inputs(
+        sp.scraped_by(d.raw_fights, since), sp.scraped_by(d.raw_rounds, since),
+        sp.scraped_by(d.raw_fighters, since))
+    path = str(tmp_path / "snap")
+    sp.write_snapshots(sp.build_snapshots(fights, rounds, profiles), path)
+
+    def ids():
+        return sorted(r["fight_id"] for r in sn.read_snapshots(spark, path).select("fight_id").collect())
+
+    def stop(*_):
+        raise OSError("stopped before publishing")
+
+    old = ids()
+    with monkeypatch.context() as m:
+        m.setattr(sn.versions, "publish", stop)
+        with pytest.raises(OSError):
+            sp.refresh_snapshots(spark, path, d.raw_fights, d.raw_rounds, d.raw_fighters, since)
+    assert ids() == old == sorted(r["fight_id"] for r in fights.select("fight_id").collect())
+    sp.refresh_snapshots(spark, path, d.raw_fights, d.raw_rounds, d.raw_fighters, since)
+    assert ids() == sorted(r["fight_id"] for r in d.fights.select("fight_id").collect()) != old
+
+
+def test_other_field_order_and_number_types_read_as_the_declared_table(spark, tmp_path):
+    # Made-up file: one fight with whole numbers as text or floats and few fields, in another order.
+    spark.sql("""SELECT array(named_struct('rounds', array(named_struct('kd', 1, 'round_number', 2, 'fighter_id', 'a')),
+                   'fight_format', 3.0D, 'fight_date', '2019-05-01', 'fight_id', 'p')) AS prior_f1,
+                 1.0D AS prior_cnt_f1, '5' AS fight_format, date'2020-01-01' AS fight_date, 'x' AS fight_id
+              """).write.parquet(str(tmp_path / "foreign"))
+    table = sn.read_snapshots(spark, str(tmp_path / "foreign"))
+    assert table.columns == sp.SNAPSHOT_COLUMNS
+    row = table.first()
+    assert (row["fight_id"], row["fight_format"], row["prior_cnt_f1"], row["prior_f2"]) == ("x", 5, 1, None)
+    prior = row["prior_f1"][0]
+    assert (str(prior["fight_date"]), prior["fight_format"], prior["opponent_id"]) == ("2019-05-01", 3, None)
+    assert (prior["rounds"][0]["kd"], prior["rounds"][0]["round_number"]) == (1.0, 2.0)
 
 
 def test_refresh_empties_a_year_that_lost_its_last_fight(spark, sf_small, tmp_path):
