@@ -134,7 +134,8 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0) -> tuple[np.ndarra
         elif len(raw):
             good += [raw[a:a + WINDOW] for a in random.integers(0, len(raw), NEGATIVES)]
     pick = lambda items, n: [items[i] for i in random.permutation(len(items))[:n]]
-    bad, good = pick(bad, 3000), pick(good, 6000)
+    # Where all clean texts are empty, a blank stands for them.
+    bad, good = pick(bad, 3000), pick(good, 6000) or [b" "]
 
     common = sorted(odds, key=lambda w: -odds[w])[:LANDMARKS * 2 // 3]
     landmarks = _features([w.encode() for w in common] + pick(good, LANDMARKS - len(common)))
