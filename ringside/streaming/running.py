@@ -1,161 +1,68 @@
 """Running fighter records and per-fight round totals from scrape streams.
 
 Scrapes arrive in any order and in any batches, and a key may be scraped
-again later with corrected values. Both jobs keep, per key, only the latest
-scrape in Spark's state store (``applyInPandasWithState``), so a late copy of
-an older scrape never undoes a newer one, and restarting from the checkpoint
-resumes exactly where the stream stopped.
+again later with corrected values. Both streams keep the latest scrape per key
+in a streaming aggregate, so a late copy of an older scrape never undoes a newer
+one, and restarting from the checkpoint resumes exactly where the stream stopped.
 
-* Round totals: state per fight holds the latest row of each fighter's round
-  (both fighters, at most five rounds each), and every change emits the new
-  totals of the fighters it touched.
-* Fighter records: state per fight_id holds the current valid scrape; a
-  change emits a retraction of the old outcome and the new outcome for each
-  fighter into an append-only change log. A second stream folds that log into
-  one state per fighter (counts, plus fight dates with their multiplicities,
-  bounded by the calendar), which emits the fighter's current record.
+The keys are fine (a fight, or a fighter's round), so no fighter's state grows
+with a career and no key is hot. Sums per fighter are taken when the result is
+read.
 
-Sinks write each micro-batch to its own folder, replacing it when a batch is
-replayed after a failure, so output is exactly once. The current result is
-the latest row per key over those folders.
+Every micro-batch writes the keys that it changed to a folder of its own. The
+latest scrape of a key over all folders is the current one, so a batch that is
+replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ringside.functions import nan_to_null
+from ringside.operators.appearances import fighter_appearances
 from ringside.operators.ingest import conform_fights, fight_row_reason
 from ringside.schema import RAW_FIGHTS, RAW_ROUNDS
-from ringside.session import ship_package
 
+ROUND_KEYS = ["fight_id", "fighter_id", "round_number"]
 ROUND_MEASURES = ["sig_str_landed", "sig_str_attempts", "td_landed", "td_attempts", "kd",
                   "ctrl_time_s"]
 
-ROUND_STATE = T.StructType(
-    [T.StructField("fighters", T.ArrayType(T.StringType())),
-     T.StructField("rounds", T.ArrayType(T.DoubleType())),
-     T.StructField("scraped", T.ArrayType(T.LongType()))]
-    + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in ROUND_MEASURES])
-ROUND_TOTALS = T.StructType(
-    [T.StructField("fight_id", T.StringType()),
-     T.StructField("fighter_id", T.StringType()),
-     T.StructField("n_rounds", T.LongType())]
-    + [T.StructField(m, T.DoubleType()) for m in ROUND_MEASURES])
-
-FIGHT_STATE = T.StructType([
-    T.StructField("scraped", T.LongType()),
-    T.StructField("fighter1_id", T.StringType()),
-    T.StructField("fighter2_id", T.StringType()),
-    T.StructField("winner_id", T.StringType()),
-    T.StructField("loser_id", T.StringType()),
-    T.StructField("fight_date", T.StringType()),
-])
-CHANGES = T.StructType([
-    T.StructField("fighter_id", T.StringType()),
-    T.StructField("fight_date", T.StringType()),
-    T.StructField("win", T.LongType()),
-    T.StructField("loss", T.LongType()),
-    T.StructField("sign", T.LongType()),
-])
-FIGHTER_STATE = T.StructType([
-    T.StructField("n", T.LongType()),
-    T.StructField("wins", T.LongType()),
-    T.StructField("losses", T.LongType()),
-    T.StructField("dates", T.ArrayType(T.StringType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-])
-RECORDS = T.StructType([
-    T.StructField("fighter_id", T.StringType()),
-    T.StructField("n_fights", T.LongType()),
-    T.StructField("wins", T.LongType()),
-    T.StructField("losses", T.LongType()),
-    T.StructField("last_fight_date", T.StringType()),
-])
-
 
-def _micros(c: F.Column) -> F.Column:
-    """A scrape time as microseconds, for ordering scrapes inside the state."""
-    return F.unix_micros(c.cast("timestamp"))
-
-
-def _batch_writer(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-    return write
+def latest_scrapes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key ``latest``, a struct of the other columns from the latest scrape.
 
+    Of different rows with the same scrape time, the one with the larger values
+    counts, whatever the order of arrival.
+    """
+    values = [c for c in rows.columns if c not in [*keys, "scraped_at"]]
+    return rows.groupBy(*keys).agg(F.max(F.struct("scraped_at", *values)).alias("latest"))
 
-def latest_rows(out_dir: str, spark: SparkSession, schema: T.StructType,
-                keys: list[str]) -> DataFrame:
-    """The latest emitted row per key over all batch folders of a sink."""
-    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(with_batch).parquet(out_dir)
-    values = [f.name for f in schema.fields if f.name not in keys and f.name != "batch_id"]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
+def current_scrapes(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The latest scrape per key over all batch folders of a stream."""
+    rows = spark.read.parquet(out_dir).groupBy(*keys).agg(F.max("latest").alias("latest"))
+    return rows.select(*keys, "latest.*")
 
-# Round totals --------------------------------------------------------------
 
-def _is_missing(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v))
+def _follow(latest: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Process everything that has arrived, one output folder per micro-batch."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-def _round_totals(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    # One state per fight: the latest row of each (fighter, round), at most
-    # both fighters' rounds, so the state stays small whatever the data size.
-    current: dict[tuple[str, float], tuple[int, list[float]]] = {}
-    if state.exists:
-        st = state.get
-        for i, (f, r) in enumerate(zip(st[0], st[1])):
-            current[(f, r)] = (st[2][i], [st[3 + j][i] for j in range(len(ROUND_MEASURES))])
-    changed: set[str] = set()
-    for pdf in batches:
-        cols = [pdf[m].to_numpy(dtype=float, na_value=np.nan) for m in ROUND_MEASURES]
-        for i, (f, r, ts) in enumerate(zip(pdf["fighter_id"], pdf["round_number"],
-                                           pdf["scraped"])):
-            k, ts = (f, float(r)), int(ts)
-            if k not in current or ts > current[k][0]:
-                current[k] = (ts, [float(c[i]) for c in cols])
-                changed.add(f)
-    if not changed:
-        return
-    keys = sorted(current)
-    state.update(tuple([[k[0] for k in keys], [k[1] for k in keys],
-                        [current[k][0] for k in keys]]
-                       + [[current[k][1][j] for k in keys] for j in range(len(ROUND_MEASURES))]))
-    out = {"fight_id": [], "fighter_id": [], "n_rounds": []}
-    out.update({m: [] for m in ROUND_MEASURES})
-    for f in sorted(changed):
-        mine = [current[k][1] for k in keys if k[0] == f]
-        out["fight_id"].append(key[0])
-        out["fighter_id"].append(f)
-        out["n_rounds"].append(len(mine))
-        for j, m in enumerate(ROUND_MEASURES):
-            vals = np.array([v[j] for v in mine], dtype=float)
-            out[m].append(float(np.nansum(vals)) if (~np.isnan(vals)).any() else None)
-    yield pd.DataFrame(out)
+    (latest.writeStream.outputMode("update")
+     .option("checkpointLocation", checkpoint)
+     .foreachBatch(write)
+     .trigger(availableNow=True)
+     .start().awaitTermination())
 
 
-def round_totals_stream(rounds: DataFrame) -> DataFrame:
-    """Per (fight_id, fighter_id) totals of a stream of raw round rows, in update mode."""
-    rows = (rounds.where(F.col("fight_id").isNotNull() & F.col("fighter_id").isNotNull()
-                         & F.col("round_number").isNotNull() & ~F.isnan("round_number"))
-            .select("fight_id", "fighter_id", "round_number",
-                    _micros(F.col("scraped_at")).alias("scraped"),
-                    *[nan_to_null(F.col(m)).alias(m) for m in ROUND_MEASURES]))
-    return rows.groupBy("fight_id").applyInPandasWithState(
-        _round_totals, ROUND_TOTALS, ROUND_STATE, "update", GroupStateTimeout.NoTimeout)
+def _arriving(spark: SparkSession, schema, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
 
 def run_round_totals(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -163,125 +70,43 @@ def run_round_totals(spark: SparkSession, source: str, out_dir: str, checkpoint:
     """Process every round file available under ``source``, then return current totals.
 
     Re-running with the same ``out_dir`` and ``checkpoint`` picks up only
-    files that arrived since.
+    files that arrived since. Rows without a fight, fighter or round are left out.
     """
-    ship_package(spark)
-    reader = spark.readStream.schema(RAW_ROUNDS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (round_totals_stream(reader.parquet(source)).writeStream
-             .outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_batch_writer(out_dir))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    rounds = _arriving(spark, RAW_ROUNDS, source, max_files_per_trigger)
+    known = (rounds.where(F.col("fight_id").isNotNull() & F.col("fighter_id").isNotNull()
+                          & F.col("round_number").isNotNull() & ~F.isnan("round_number"))
+             .select(*ROUND_KEYS, "scraped_at", *[nan_to_null(F.col(m)).alias(m) for m in ROUND_MEASURES]))
+    _follow(latest_scrapes(known, ROUND_KEYS), out_dir, checkpoint)
     return current_round_totals(spark, out_dir)
 
 
 def current_round_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_rows(out_dir, spark, ROUND_TOTALS, ["fight_id", "fighter_id"])
-
-
-# Fighter records -----------------------------------------------------------
-
-def _side_rows(f: tuple, sign: int) -> list[tuple]:
-    # As in fighter_appearances: a win when the fighter is the winner, else a
-    # loss when the fighter is the loser.
-    _, f1, f2, winner, loser, day = f
-    return [(me, day, int(winner == me), int(winner != me and loser == me), sign)
-            for me in (f1, f2)]
-
-
-def _fight_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (int(row.scraped), row.fighter1_id, row.fighter2_id,
-                    None if _is_missing(row.winner_id) else row.winner_id,
-                    None if _is_missing(row.loser_id) else row.loser_id, row.fight_date)
-            if best is None or cand[0] > best[0]:
-                best = cand
-    if best is old:
-        return
-    state.update(best)
-    rows = (_side_rows(old, -1) if old is not None else []) + _side_rows(best, 1)
-    yield pd.DataFrame(rows, columns=[f.name for f in CHANGES.fields])
-
-
-def fight_change_stream(fights: DataFrame) -> DataFrame:
-    """Outcome changes per fighter from a stream of raw fight scrapes (append mode).
-
-    Only rows passing the per-row checks of fight ingest count; per fight the
-    latest valid scrape is current.
-    """
-    valid = (conform_fights(fights).where(fight_row_reason().isNull())
-             .select("fight_id", _micros(F.col("scraped_at")).alias("scraped"),
-                     "fighter1_id", "fighter2_id", "winner_id", "loser_id",
-                     F.date_format("fight_date", "yyyy-MM-dd").alias("fight_date")))
-    return valid.groupBy("fight_id").applyInPandasWithState(
-        _fight_changes, CHANGES, FIGHT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def _fighter_record(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        n, wins, losses, dates, counts = state.get
-        days = dict(zip(dates, counts))
-    else:
-        n, wins, losses, days = 0, 0, 0, {}
-    for pdf in batches:
-        n += int(pdf["sign"].sum())
-        wins += int((pdf["win"] * pdf["sign"]).sum())
-        losses += int((pdf["loss"] * pdf["sign"]).sum())
-        for day, sign in zip(pdf["fight_date"], pdf["sign"]):
-            days[day] = days.get(day, 0) + int(sign)
-    days = {d: c for d, c in days.items() if c != 0}
-    ordered = sorted(days)
-    state.update((n, wins, losses, ordered, [days[d] for d in ordered]))
-    yield pd.DataFrame({"fighter_id": [key[0]], "n_fights": [n], "wins": [wins],
-                        "losses": [losses], "last_fight_date": [ordered[-1] if ordered else None]})
-
-
-def fighter_record_stream(changes: DataFrame) -> DataFrame:
-    """Current record per fighter from a stream of outcome changes (update mode)."""
-    return changes.groupBy("fighter_id").applyInPandasWithState(
-        _fighter_record, RECORDS, FIGHTER_STATE, "update", GroupStateTimeout.NoTimeout)
+    """Per fight and fighter: the number of rounds and the sums of their measures."""
+    return (current_scrapes(spark, out_dir, ROUND_KEYS).groupBy("fight_id", "fighter_id")
+            .agg(F.count(F.lit(1)).alias("n_rounds"), *[F.sum(m).alias(m) for m in ROUND_MEASURES]))
 
 
 def run_fighter_records(spark: SparkSession, source: str, work_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every fight file available under ``source``, then return current records.
 
-    ``work_dir`` holds the change log, the record output and both
-    checkpoints; re-running with the same folder picks up only new files.
+    Only rows passing the per-row checks of fight ingest count. ``work_dir``
+    holds the latest scrapes and the checkpoint; re-running with the same folder
+    picks up only new files.
     """
-    ship_package(spark)
-    reader = spark.readStream.schema(RAW_FIGHTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes_dir = f"{work_dir}/changes"
-    (fight_change_stream(reader.parquet(source)).writeStream
-     .outputMode("append").format("parquet")
-     .option("path", changes_dir)
-     .option("checkpointLocation", f"{work_dir}/checkpoints/changes")
-     .trigger(availableNow=True)
-     .start().awaitTermination())
-    (fighter_record_stream(spark.readStream.schema(CHANGES).parquet(changes_dir)).writeStream
-     .outputMode("update")
-     .option("checkpointLocation", f"{work_dir}/checkpoints/records")
-     .foreachBatch(_batch_writer(f"{work_dir}/records"))
-     .trigger(availableNow=True)
-     .start().awaitTermination())
+    fights = conform_fights(_arriving(spark, RAW_FIGHTS, source, max_files_per_trigger))
+    valid = (fights.where(fight_row_reason().isNull())
+             .select("fight_id", "scraped_at", "fighter1_id", "fighter2_id", "winner_id", "loser_id",
+                     "fight_date", "method", "fight_format", "end_s", "weight_class"))
+    _follow(latest_scrapes(valid, ["fight_id"]), f"{work_dir}/fights", f"{work_dir}/checkpoint")
     return current_fighter_records(spark, work_dir)
 
 
 def current_fighter_records(spark: SparkSession, work_dir: str) -> DataFrame:
-    rec = latest_rows(f"{work_dir}/records", spark, RECORDS, ["fighter_id"])
-    return rec.where(F.col("n_fights") > 0).select(
-        "fighter_id", F.col("wins").cast("long").alias("wins"),
-        F.col("losses").cast("long").alias("losses"),
-        (F.col("n_fights") - F.col("wins") - F.col("losses")).cast("long").alias("n_other"),
-        F.to_date("last_fight_date").alias("last_fight_date"))
+    """Per fighter: wins, losses, other results and the date of the last fight."""
+    fights = current_scrapes(spark, f"{work_dir}/fights", ["fight_id"])
+    return fighter_appearances(fights).groupBy("fighter_id").agg(
+        F.count_if(F.col("result") == "win").alias("wins"),
+        F.count_if(F.col("result") == "loss").alias("losses"),
+        F.count_if(F.col("result").isNull()).alias("n_other"),
+        F.max("fight_date").alias("last_fight_date"))

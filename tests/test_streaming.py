@@ -14,7 +14,6 @@ import pyarrow.parquet as pq
 
 from ringside.operators import ingest
 from ringside.schema import RAW_FIGHTS
-from ringside.session import ship_package
 from ringside.streaming import running
 from tests.oracle import assert_same
 
@@ -47,7 +46,6 @@ def _stale_copy(table: pa.Table, key_cols: list[str], change: str) -> pa.Table:
 
 
 def test_round_totals_stream_equals_batch(spark, data_dir, con, tmp_path):
-    ship_package(spark)
     table = pq.read_table(os.path.join(data_dir, "rounds.parquet"))
     parts_dir, source = tmp_path / "parts", tmp_path / "source"
     parts_dir.mkdir()
@@ -77,7 +75,6 @@ def test_round_totals_stream_equals_batch(spark, data_dir, con, tmp_path):
 
 
 def test_fighter_records_stream_equals_batch(spark, data_dir, con, tmp_path):
-    ship_package(spark)
     table = pq.read_table(os.path.join(data_dir, "fights.parquet"))
     parts_dir, source = tmp_path / "parts", tmp_path / "source"
     parts_dir.mkdir()
@@ -112,7 +109,6 @@ def test_fighter_records_stream_equals_batch(spark, data_dir, con, tmp_path):
 
 def test_fighter_records_late_overturn(spark, tmp_path):
     """A result overturned to no contest moves a win to other; an older copy does not undo it."""
-    ship_package(spark)
     cols = [f.name for f in RAW_FIGHTS.fields]
     base = dict(fight_id="f1", event_id="e1", fight_date="2020-05-01", fight_link="x",
                 fighter1_id="a", fighter2_id="b", winner_id="a", loser_id="b", method="ko_tko",
