@@ -13,6 +13,8 @@ Only DataFrame functions are used, and every text is scanned whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"[0-9a-f]{32,}+"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
 VALUE_LENGTH = 8
+#: Matches of a text that are placed together. Only the time depends on it.
+PART = 256
 
 _DIGITS, _SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _CAPITALS = _SMALL.upper()
@@ -54,58 +58,111 @@ FALSE_DISCOVERIES = 0.01
 STEPS = 10
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _parts(items: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of each run of ``PART`` items, so that no step copies a whole long array."""
+    return _let(items, lambda all_items: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_items) / PART).cast("int")),
+        lambda i: use(F.slice(all_items, i * PART + 1, F.lit(PART)))))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as (start, end, match), in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # What stands between the matches gives their places.
     gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<a:int,b:int,s:string>>").alias("out"))
+    span = "array<struct<a:int,b:int,s:string>>"
 
-    def step(seen: Column, x: Column) -> Column:
+    def place(seen: Column, x: Column) -> Column:
         a = seen["at"] + x["gap"]
         b = a + F.length(x["s"])
         return F.struct(b.alias("at"), F.concat(
             seen["out"], F.array(F.struct(a.alias("a"), b.alias("b"), x["s"].alias("s")))).alias("out"))
 
-    placed = F.aggregate(F.arrays_zip(gaps.alias("gap"), found.alias("s")), start, step, lambda x: x["out"])
-    return F.when(F.size(found) > 0, placed).otherwise(start["out"])
+    def shift(seen: Column, part: Column) -> Column:
+        moved = F.transform(part["out"], lambda x: F.struct(
+            (x["a"] + seen["at"]).alias("a"), (x["b"] + seen["at"]).alias("b"), x["s"].alias("s")))
+        return F.struct((seen["at"] + part["at"]).alias("at"), F.concat(seen["out"], F.array(moved)).alias("out"))
+
+    def start(kind: str) -> Column:
+        return F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
+
+    # Places are counted within each part first, then from the start of the text.
+    parts = _parts(F.arrays_zip(gaps.alias("gap"), found.alias("s")),
+                   lambda part: F.aggregate(part, start(span), place))
+    placed = F.flatten(F.aggregate(parts, start(f"array<{span}>"), shift, lambda x: x["out"]))
+    return F.when(F.size(found) > 0, placed).otherwise(F.array().cast(span))
+
+
+def _untouched(candidates: Column, known: Column) -> Column:
+    """The candidates that overlap no known span.
+
+    Known spans are in order within each kind, so most parts of them lie wholly elsewhere.
+    """
+    parts = F.filter(_parts(known, lambda part: F.struct(
+        F.array_min(part["a"]).alias("a"), F.array_max(part["b"]).alias("b"), part.alias("spans"))),
+        lambda part: part["a"].isNotNull())
+
+    def meet(x: Column, y: Column) -> Column:
+        return (x["a"] < y["b"]) & (y["a"] < x["b"])
+
+    return _let(parts, lambda all_parts: F.filter(candidates, lambda c: ~F.exists(
+        all_parts, lambda part: meet(part, c) & F.exists(part["spans"], lambda k: meet(k, c)))))
 
 
 def _normal(z: Column) -> Column:
     """The normal distribution function, to about three digits."""
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
+    return _let(z, lambda x: 1 / (1 + F.exp(-(1.5976 * x + 0.07056 * x * x * x))))
 
 
-def _p_value(s: Column) -> Column:
-    """How well ``s`` agrees with written or patterned text."""
-    n = F.length(s).cast("double")
-    chars = F.filter(F.split(s, ""), lambda c: c != "")
-    codes = F.transform(chars, F.ascii)
+def _traits(s: Column) -> Column:
+    """Length, sum of squared character frequencies and serial correlation of ``s``."""
+    codes = F.transform(F.filter(F.split(s, ""), lambda c: c != ""), lambda c: F.ascii(c).cast("double"))
     # Sum of squared frequencies: along the sorted characters, the i-th of a kind adds 2 i - 1.
     squares = F.aggregate(
         F.array_sort(codes),
-        F.struct(F.lit(-1).alias("c"), F.lit(0).alias("k"), F.lit(0.0).alias("sum")),
+        F.struct(F.lit(-1.0).alias("c"), F.lit(0).alias("k"), F.lit(0.0).alias("sum")),
         lambda seen, c: F.struct(
             c.alias("c"), F.when(c == seen["c"], seen["k"] + 1).otherwise(1).alias("k"),
             (seen["sum"] + F.when(c == seen["c"], 2 * seen["k"] + 1).otherwise(1)).alias("sum")),
         lambda seen: seen["sum"])
+
+    def serial(x: Column) -> Column:
+        """``x`` has the characters less their mean."""
+        spread = F.aggregate(x, F.lit(0.0), lambda t, c: t + c * c)
+        products = F.aggregate(
+            x, F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("sum")),
+            lambda seen, c: F.struct(c.alias("last"), (seen["sum"] + seen["last"] * c).alias("sum")),
+            lambda seen: seen["sum"])
+        return _let(spread, lambda total: F.when(total > 0, products / total).otherwise(1.0))
+
+    n = F.length(s).cast("double")
     mean = F.aggregate(codes, F.lit(0.0), lambda t, c: t + c) / n
-    pairs = F.zip_with(F.slice(codes, F.lit(1), F.length(s) - 1), F.slice(codes, F.lit(2), F.length(s) - 1),
-                       lambda a, b: (a - mean) * (b - mean))
-    spread = F.aggregate(codes, F.lit(0.0), lambda t, c: t + (c - mean) * (c - mean))
-    serial = F.when(spread > 0, F.aggregate(pairs, F.lit(0.0), lambda t, x: t + x) / spread).otherwise(1.0)
-    serial = F.least(F.greatest(serial, F.lit(-0.999)), F.lit(0.999))
-
-    result = F.lit(1.0)
-    for pattern, size, excess, turns, groups in reversed(ENCODINGS):
-        changes = F.length(F.regexp_replace(F.translate(s, *groups), r"(.)\1*", "x")) - 1
-        chi = size / n * squares - n
-        even = (chi - (size - 1) - n * excess) / F.sqrt(2 * (size - 1) + 4 * n * excess)
-        runs = ((n - 1) * turns - changes) / F.sqrt((n - 1) * turns * (1 - turns))
-        tied = (F.atanh(serial) - F.atanh(F.lit(PATTERNED))) * F.sqrt(n - 3)
-        worst = _normal(F.greatest(even, runs, tied))
-        result = F.when(s.rlike(pattern), worst).otherwise(result)
-    return result
+    centred = _let(mean, lambda m: F.transform(codes, lambda c: c - m))
+    return F.struct(n.alias("n"), squares.alias("squares"),
+                    F.least(F.greatest(_let(centred, serial), F.lit(-0.999)), F.lit(0.999)).alias("serial"))
+
+
+def _p_value(s: Column) -> Column:
+    """How well ``s`` agrees with written or patterned text."""
+
+    def judge(traits: Column) -> Column:
+        n = traits["n"]
+        tied = (F.atanh(traits["serial"]) - F.atanh(F.lit(PATTERNED))) * F.sqrt(n - 3)
+        result = F.lit(1.0)
+        for pattern, size, excess, turns, groups in reversed(ENCODINGS):
+            changes = F.length(F.regexp_replace(F.translate(s, *groups), r"(.)\1*", "x")) - 1
+            chi = size / n * traits["squares"] - n
+            even = (chi - (size - 1) - n * excess) / F.sqrt(2 * (size - 1) + 4 * n * excess)
+            runs = ((n - 1) * turns - changes) / F.sqrt((n - 1) * turns * (1 - turns))
+            result = F.when(s.rlike(pattern), F.greatest(even, runs, tied)).otherwise(result)
+        return _normal(result)
+
+    return _let(_traits(s), judge)
 
 
 def _named(spans: Column, order: int, kind: str) -> Column:
@@ -140,7 +197,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     known = F.concat(_named(F.col("assign"), 0, "assign"), _named(F.col("access"), 1, "access"),
                      _named(F.col("hex"), 2, "hex"))
     tested = F.transform(
-        F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["a"] < c["b"]) & (c["a"] < k["b"]))),
+        _untouched(F.col("candidates"), F.col("known")),
         lambda c: F.struct(c["a"].alias("a"), c["b"].alias("b"),
                            F.floor(F.log2(F.length(c["s"]))).cast("int").alias("size"),
                            F.floor(-F.log10(F.greatest(_p_value(c["s"]), F.lit(1e-30))) * STEPS)
