@@ -86,7 +86,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is taken into a mixture of half the corpus's size."""
     docs = _table(spark, data_dir, "documents")
-    return (mixing.mix_sources(docs, text_form(F.col("text")), weights=MIX_WEIGHTS, epochs=3)
+    return (mixing.mix_sources(docs, text_form(F.col("text")), tokenizer_path(), weights=MIX_WEIGHTS, epochs=3)
             .select("doc_id", "lang", "source", "copies"))
 
 

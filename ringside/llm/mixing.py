@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringside.llm import tokens
 from ringside.session import stored
 
 #: Levels of the tree, from the root down.
@@ -75,14 +76,14 @@ def _order(seed: int, epoch: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), epoch.cast("long")), 2)
 
 
-def mix_sources(docs: DataFrame, domain: Column, budget_share: float = 0.5,
+def mix_sources(docs: DataFrame, domain: Column, tokenizer: str, budget_share: float = 0.5,
                 weights: Mapping[str, Mapping[str, float]] | None = None, epochs: int = 1,
                 seed: int = 0) -> DataFrame:
     """``docs`` with ``copies``, how often each document is taken into the mixture.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; its other
     columns stay. ``domain`` gives a document's domain as a string. The budget is
-    ``budget_share`` of all tokens, where a token stands for four bytes of text.
+    ``budget_share`` of all tokens, counted with the vocabulary file ``tokenizer``.
     ``epochs`` bounds how often a document can be taken.
 
     A leaf never exceeds its budget; it falls short by less than the next
@@ -96,9 +97,8 @@ def mix_sources(docs: DataFrame, domain: Column, budget_share: float = 0.5,
     keys = {level: F.coalesce(column, F.lit("(none)")) for level, column in
             zip(LEVELS, (domain, F.col("lang"), F.col("source")))}
     leaf = F.to_json(F.array(*keys.values()))
-    count = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
-    rows = stored(docs.select("doc_id", *[c.alias(k) for k, c in keys.items()], leaf.alias("leaf"),
-                              count.alias("tokens")), "mix-rows")
+    rows = stored(tokens.counted(docs.select("doc_id", *[c.alias(k) for k, c in keys.items()], leaf.alias("leaf"),
+                                             "text"), tokenizer), "mix-rows")
     leaves = rows.groupBy("leaf", *LEVELS).agg(F.sum("tokens").alias("tokens"))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
 

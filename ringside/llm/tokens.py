@@ -15,9 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ringside.llm import textblocks as tb
+from ringside.session import ship_package
 
 #: How this tokenizer family splits text before merging bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -138,3 +140,24 @@ def token_blocks(column: pa.Array, vocabulary: dict
         total = np.concatenate(([0], np.cumsum(taken)))
         ids = flat[np.arange(total[-1]) + np.repeat(begins[which] - total[:-1], taken)]
         yield first, last, ids, total[np.searchsorted(starts, bounds)]
+
+
+def counted(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with ``tokens``, the number of tokens of each text, in place of ``text``.
+
+    Null and empty texts have none.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    vocabulary = read_vocabulary(spark, tokenizer)
+    others = [f for f in docs.schema.fields if f.name != "text"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [np.diff(bounds) for _, _, _, bounds in token_blocks(batch.column(len(others)), vocabulary)]
+            sizes = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes, pa.int64())],
+                                             [*[f.name for f in others], "tokens"])
+
+    return (docs.select(*[f.name for f in others], "text")
+            .mapInArrow(count, StructType([*others, StructField("tokens", LongType())])))

@@ -112,10 +112,10 @@ def test_bins_are_few():
 def test_mixture_meets_budgets_and_passes_shortages_to_siblings(spark):
     rows = [(i, "abcd" * 10, "en" if i % 4 else "de", f"s{i % 2}") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    mixed = mixing.mix_sources(docs, F.lit("all"), 0.8, epochs=1)
+    mixed = mixing.mix_sources(docs, F.lit("all"), VOCABULARY, 0.8, epochs=1)
     got = {r["lang"]: r["n"] for r in mixed.groupBy("lang").agg(F.sum("copies").alias("n")).collect()}
     assert got["de"] == 1000 and 2190 <= got["en"] <= 2200
-    again = {r["doc_id"] for r in mixing.mix_sources(docs, F.lit("all"), 0.8, epochs=1).where("copies = 1").collect()}
+    again = {r["doc_id"] for r in mixing.mix_sources(docs, F.lit("all"), VOCABULARY, 0.8, epochs=1).where("copies = 1").collect()}
     assert again == {r["doc_id"] for r in mixed.where("copies = 1").collect()}
 
 
@@ -132,6 +132,39 @@ def test_rollup_takes_each_batch_once(spark):
     assert rows == {"a": (1, 7), "b": (0, 0)}
 
 
+def test_a_batch_that_was_broken_off_is_committed_whole_later(spark):
+    path = scratch_path(spark, "rollup")
+    token_rollups.create_rollup(spark, path)
+    # Made up: what is left of a run that ended before it listed its batch.
+    spark.createDataFrame([("lost", "a", "en", "v1", 3, 99)], token_rollups.SUMS).write.mode("append").parquet(f"{path}/sums")
+    assert token_rollups.totals(spark, path).isEmpty()
+    changes = spark.createDataFrame([("insert", s, "en", "v1", 10, None) for s in "ab"],
+                                    "action string, source string, lang string, tokenizer string, tokens long, old_tokens long")
+    token_rollups.commit_changes(changes, path, "one")
+    assert sorted(map(tuple, token_rollups.totals(spark, path).collect())) == [
+        ("a", "en", "v1", 1, 10), ("b", "en", "v1", 1, 10)]
+
+
+def test_loaded_documents_have_the_totals_of_a_plain_count(spark, docs):
+    encode = Tokenizer.from_file(VOCABULARY).encode
+    want = {}
+    for r in docs.collect():
+        n, tokens = want.get((r["source"], r["lang"]), (0, 0))
+        want[r["source"], r["lang"]] = n + 1, tokens + len(encode(r["text"] or "", add_special_tokens=False).ids)
+    for table, expected in ((docs, want), (docs.limit(0), {})):
+        path = scratch_path(spark, "rollup")
+        token_rollups.create_rollup(spark, path)
+        got = token_rollups.load_documents(table, path, VOCABULARY, "v1", "all").collect()
+        assert {(r["source"], r["lang"]): (r["documents"], r["tokens"]) for r in got} == expected
+
+
+def test_mixture_takes_odd_rows_with_their_leaves(spark, docs):
+    """Null languages and sources, empty texts, repeated rows and a column named like the result's."""
+    mixed = mixing.mix_sources(docs.withColumn("copies", F.lit("mine")), F.lit(None).cast("string"), VOCABULARY, 1.0)
+    assert mixed.columns == [*docs.columns, "copies"] and mixed.count() == docs.count()
+    assert mixed.where("text != ''").agg(F.min("copies"), F.max("copies")).first() == (1, 1)
+
+
 def test_personal_data_forms_and_tagger(spark):
     texts = ["mail a@b.example.c@d.example or _x@y", "at 1.2.3.4.5.6.7.8 and 300.1.1.1", None, "",
              "é pay 4111 1111 1111 1111 or 4111111111111112", "call +1 (212) 555-0142, not (212) 555-0143 now"]
@@ -169,5 +202,5 @@ def test_empty_table(spark):
     none = table(spark, ["x"]).limit(0)
     for found in (exact_copies.exact_copies(none), jaccard_join.near_duplicates(none),
                   packing.pack_documents(none, VOCABULARY, 2, 64), secret_scan.find_secrets(none),
-                  personal_data.find_personal_data(none), mixing.mix_sources(none, F.lit("a"))):
+                  personal_data.find_personal_data(none), mixing.mix_sources(none, F.lit("a"), VOCABULARY)):
         assert found.count() == 0
