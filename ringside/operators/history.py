@@ -33,8 +33,10 @@ def daily_ledger(stats: DataFrame) -> DataFrame:
     own = F.col("n_rounds").isNotNull()
     slpm_ok = F.col("sig_str_landed").isNotNull() & F.col("duration_s").isNotNull()
     sapm_ok = F.col("opp_sig_str_landed").isNotNull() & F.col("duration_s").isNotNull()
-    last_first = F.struct(F.col("fight_id"), F.col("result"))
-    return (stats.groupBy("fighter_id", "fight_date").agg(
+    # Only the day's last few results are listed; recent form never needs more.
+    from_last = F.row_number().over(Window.partitionBy("fighter_id", "fight_date").orderBy(F.desc("fight_id")))
+    listed = _when(F.col("_from_last") <= MAX_FORM, F.struct("fight_id", "result"))
+    return (stats.withColumn("_from_last", from_last).groupBy("fighter_id", "fight_date").agg(
         F.count(F.lit(1)).alias("d_n"),
         F.count_if(F.col("result") == "win").alias("d_win"),
         F.count_if(F.col("result") == "loss").alias("d_loss"),
@@ -53,10 +55,8 @@ def daily_ledger(stats: DataFrame) -> DataFrame:
         F.sum(_when(own, F.col("td_attempts"))).alias("d_td_att"),
         F.sum(_when(own, F.col("opp_td_landed"))).alias("d_opp_td_landed"),
         F.sum(_when(own, F.col("opp_td_attempts"))).alias("d_opp_td_att"),
-        # The day's last few results in fight_id order; recent form never needs more.
-        F.slice(F.sort_array(F.collect_list(last_first), asc=False), 1, MAX_FORM)
-        .alias("_day_last"),
-    ).withColumn("d_results", F.reverse(F.transform("_day_last", lambda s: s["result"])))
+        F.sort_array(F.collect_list(listed)).alias("_day_last"),
+    ).withColumn("d_results", F.transform("_day_last", lambda s: s["result"]))
         .drop("_day_last"))
 
 
@@ -164,32 +164,21 @@ def prior_history(appearances: DataFrame, excluded_ids: DataFrame | None = None,
 def win_streaks(appearances: DataFrame) -> DataFrame:
     """Longest and current run of consecutive wins per fighter.
 
-    Within a day the fights are ordered by fight_id; a day's leading, trailing
-    and inner runs are found with array functions, and runs are carried across
-    days by gaps-and-islands over the daily rows.
+    Within a day the fights are ordered by fight_id. Each day is reduced to its
+    leading, trailing and longest run, and runs are carried across days by
+    gaps-and-islands over the daily rows.
     """
-    day = (appearances.groupBy("fighter_id", "fight_date")
-           .agg(F.sort_array(F.collect_list(
-               F.struct("fight_id", F.coalesce(F.col("result") == "win", F.lit(False))
-                        .alias("w")))).alias("_d"))
-           .withColumn("w", F.transform("_d", lambda s: s["w"]))
-           .drop("_d"))
-    n = F.size("w")
-    first_miss = F.array_position(F.transform("w", lambda x: ~x), True)
-    last_miss = F.array_position(F.reverse(F.transform("w", lambda x: ~x)), True)
-    inner = F.aggregate(
-        "w", F.struct(F.lit(0).alias("cur"), F.lit(0).alias("best")),
-        lambda acc, x: F.struct(
-            F.when(x, acc["cur"] + 1).otherwise(0).alias("cur"),
-            F.greatest(acc["best"], F.when(x, acc["cur"] + 1).otherwise(0)).alias("best")),
-    )["best"]
-    day = day.select(
-        "fighter_id", "fight_date",
-        n.alias("n"),
-        (first_miss == 0).alias("all_win"),
-        F.when(first_miss == 0, n).otherwise(first_miss - 1).alias("leading"),
-        F.when(last_miss == 0, n).otherwise(last_miss - 1).alias("trailing"),
-        inner.alias("inner"))
+    won = F.coalesce(F.col("result") == "win", F.lit(False))
+    so_far = (Window.partitionBy("fighter_id", "fight_date").orderBy("fight_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    # A run is a fight that was not won and the wins after it; run 0 has wins only.
+    runs = (appearances.select("fighter_id", "fight_date", won.alias("won"),
+                               F.sum(F.when(won, 0).otherwise(1)).over(so_far).alias("run"))
+            .groupBy("fighter_id", "fight_date", "run").agg(F.count_if("won").alias("wins")))
+    day = runs.groupBy("fighter_id", "fight_date").agg(
+        F.sum("wins").alias("n"), (F.max("run") == 0).alias("all_win"),
+        F.sum(F.when(F.col("run") == 0, F.col("wins")).otherwise(0)).alias("leading"),
+        F.max_by("wins", "run").alias("trailing"), F.max("wins").alias("inner"))
     by_day = Window.partitionBy("fighter_id").orderBy("fight_date")
     day = day.withColumn("grp", F.sum(F.when(F.col("all_win"), 0).otherwise(1)).over(
         by_day.rowsBetween(Window.unboundedPreceding, 0)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIRS = ["sig_str", "total_str", "td", "head", "body", "leg", "distance", "clinch", "ground"]
@@ -92,25 +92,25 @@ def late_arrivals_report(conformed: DataFrame, late_after_days: int = 30) -> Dat
 
 
 def duplicate_report(df: DataFrame, name: str, key: list[str]) -> DataFrame:
-    """Exact repeats, superseded re-scrapes and keys of one scraped table."""
-    distinct = df.distinct()
-    latest = distinct.groupBy(*key).agg(F.max("scraped_at").alias("_latest"))
-    # Null keys form one group, so the join back is null-safe.
-    lat = latest.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_latest")
-    cond = [distinct[k].eqNullSafe(lat[f"_k_{k}"]) for k in key]
-    superseded = (distinct.join(lat, cond, "left")
-                  .agg(F.count_if(F.col("scraped_at") < F.col("_latest")).alias("n_superseded")))
-    # Four global counts, each one row, combined by a union and one aggregate.
-    parts = [df.agg(F.lit("n_rows").alias("m"), F.count(F.lit(1)).alias("v")),
-             distinct.agg(F.lit("_d").alias("m"), F.count(F.lit(1)).alias("v")),
-             superseded.select(F.lit("n_superseded").alias("m"), F.col("n_superseded").alias("v")),
-             latest.agg(F.lit("n_keys").alias("m"), F.count(F.lit(1)).alias("v"))]
-    counts = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    row = counts.agg(*[F.max(F.when(F.col("m") == k, F.col("v"))).cast("long").alias(k)
-                       for k in ("n_rows", "_d", "n_superseded", "n_keys")])
-    return row.select(F.lit(name).alias("table_name"), "n_rows",
-                      (F.col("n_rows") - F.col("_d")).alias("n_exact_repeats"),
-                      "n_superseded", "n_keys")
+    """Exact repeats, superseded re-scrapes and keys of one scraped table.
+
+    One scan; each grouping works on what the one before has left.
+    """
+    different = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    scrapes = different.groupBy(*key, "scraped_at").agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_different"))
+    timed = F.when(F.col("scraped_at").isNotNull(), F.col("_different")).otherwise(0)
+    keys = scrapes.groupBy(*key).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_different").alias("_different"),
+        (F.sum(timed) - F.coalesce(F.max_by("_different", "scraped_at"), F.lit(0))).alias("_superseded"))
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    return keys.agg(
+        total(F.col("_rows")).alias("n_rows"), total(F.col("_rows") - F.col("_different")).alias("n_exact_repeats"),
+        total(F.col("_superseded")).alias("n_superseded"), F.count(F.lit(1)).alias("n_keys")
+    ).select(F.lit(name).alias("table_name"), "*")
 
 
 # SQL statements (DuckDB dialect) of the same results, for the tests.
