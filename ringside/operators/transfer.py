@@ -4,7 +4,9 @@ Plans are manifests; each task opens one filesystem handle and works through
 its share of keys, streaming bytes with ``pyarrow.fs``. Every key yields one
 status row (success, skip or error) so a failed file never stops the others.
 Tasks may be re-run by Spark, so writes go to a temporary name that is then
-moved into place, and a delete of a key that is already gone succeeds.
+moved into place, and a delete of a key that is already gone succeeds. Copies in a
+local folder keep runs of zeros as holes, so sparse files take no more disk there than
+their source.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import uuid
 from collections import deque
 from collections.abc import Iterator
 from functools import reduce
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -25,6 +28,8 @@ from ringside.session import ship_package
 RESULT_SCHEMA = "key string, status string, size_bytes long, error string"
 LISTING_SCHEMA = "key string, size_bytes long, modified_at timestamp_ntz"
 CHUNK = 8 << 20
+#: A block of a local file; one of zeros need not be written.
+ZEROS = bytes(4096)
 
 
 def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
@@ -91,6 +96,29 @@ def list_manifest(spark: SparkSession, root: str, folders_per_task: int = 100) -
     return reduce(DataFrame.unionByName, found)
 
 
+def _write_sparse(inp: pa.NativeFile, out: BinaryIO) -> int:
+    """Copy ``inp`` to the new local file ``out``, leaving holes for blocks of zeros; returns the size."""
+    size = 0
+    while chunk := inp.read(CHUNK):
+        for at in range(0, len(chunk), len(ZEROS)):
+            block = chunk[at:at + len(ZEROS)]
+            if not ZEROS.startswith(block):
+                out.seek(size + at)
+                out.write(block)
+        size += len(chunk)
+    out.truncate(size)
+    return size
+
+
+def _write_all(inp: pa.NativeFile, out: pa.NativeFile) -> int:
+    """Copy ``inp`` to ``out``; returns the size."""
+    size = 0
+    while chunk := inp.read(CHUNK):
+        out.write(chunk)
+        size += len(chunk)
+    return size
+
+
 def _copy(src_root: str, dst_root: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         src_fs, src_base = _filesystem(src_root)
@@ -104,16 +132,14 @@ def _copy(src_root: str, dst_root: str):
                 target = posixpath.join(dst_base, key)
                 temp = f"{target}.part-{uuid.uuid4().hex}"
                 try:
-                    size = 0
                     with src_fs.open_input_stream(posixpath.join(src_base, key)) as inp:
                         dst_fs.create_dir(posixpath.dirname(target), recursive=True)
-                        with dst_fs.open_output_stream(temp) as out:
-                            while True:
-                                chunk = inp.read(CHUNK)
-                                if not chunk:
-                                    break
-                                out.write(chunk)
-                                size += len(chunk)
+                        if isinstance(dst_fs, pafs.LocalFileSystem):
+                            with open(temp, "wb") as out:
+                                size = _write_sparse(inp, out)
+                        else:
+                            with dst_fs.open_output_stream(temp) as out:
+                                size = _write_all(inp, out)
                     dst_fs.move(temp, target)
                     rows.append((key, "success", size, None))
                 except (OSError, pa.ArrowException) as exc:

@@ -51,6 +51,20 @@ def test_path_boundaries(spark):
         "raw/a", "raw2/b", "raw", "models/x.pkl", "models_old/x.pkl", "UPPER.MD", ".md", "a.md/b"}
 
 
+def test_copies_keep_holes_and_bytes(spark, tmp_path):
+    # Made-up contents: data around long runs of zeros, and files that end in them.
+    contents = {"middle": b"a" * 5000 + bytes(3 << 20) + b"b", "end": b"c" + bytes(9 << 20), "zeros": bytes(100_001),
+                "none": b"", "dense": bytes(range(256)) * 100}
+    for key, data in contents.items():
+        _write(str(tmp_path / "src"), key, data)
+    plan = spark.createDataFrame([(k,) for k in contents], "key string")
+    done = transfer.copy_files(plan, str(tmp_path / "src"), str(tmp_path / "dst")).collect()
+    assert {r.key: r.size_bytes for r in done} == {k: len(v) for k, v in contents.items()}
+    for key, data in contents.items():
+        assert (tmp_path / "dst" / key).read_bytes() == data
+    assert sum((tmp_path / "dst" / k).stat().st_blocks * 512 for k in contents) < 100_000
+
+
 def test_golden_sync_round_trip(spark, tmp_path):
     local, remote = str(tmp_path / "local"), str(tmp_path / "remote")
     log = str(tmp_path / "log")
