@@ -248,15 +248,17 @@ def top_strikers(fights: DataFrame, totals: DataFrame, k: int = 10) -> DataFrame
             .select("weight_class", F.col("rank").cast("int"), "fighter_id", "sig_str_landed"))
 
 
-def approx_distinct_opponents(appearances: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_opponents(appearances: DataFrame, precision: int = 14) -> DataFrame:
     """Exact fights and an estimated count of distinct opponents per fighter.
 
-    HyperLogLog++ keeps a fixed-size sketch per fighter, merged across tasks,
-    so even the busiest fighter never needs its opponent set in one place.
+    HyperLogLog keeps one sketch per fighter, merged across tasks, so even the busiest
+    fighter never needs its opponent set in one place. These sketches list the few
+    opponents of an ordinary career and take their full size of ``2 ** precision`` bytes
+    only for very active fighters. The standard error is 0.8% with 14.
     """
     return (appearances.groupBy("fighter_id").agg(
         F.count(F.lit(1)).alias("n_fights"),
-        F.approx_count_distinct("opponent_id", rsd).alias("_a"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("opponent_id", precision)).alias("_a"))
         .select("fighter_id", "n_fights", F.least("_a", "n_fights").alias("approx_opponents")))
 
 

@@ -82,3 +82,10 @@ def test_stratified_sample_counts_and_repeatability(spark, data_dir):
         got[r.weight_class] = got.get(r.weight_class, 0) + 1
     for wc, n in sizes.items():
         assert abs(got.get(wc, 0) - 0.1 * n) <= 3 * math.sqrt(0.1 * n) + 1
+
+
+def test_opponents_of_ordinary_careers_are_counted_exactly(spark):
+    rows = spark.range(3000 * 80).selectExpr(
+        "concat('f', id % 3000) AS fighter_id", "concat('o', id % 3000, '-', id div 6000) AS opponent_id")
+    found = analytics.approx_distinct_opponents(rows)
+    assert found.where("n_fights = 80 AND approx_opponents = 40").count() == 3000
