@@ -133,6 +133,38 @@ def prior_measures(stats: DataFrame) -> DataFrame:
 HISTORY_FIELDS = ["fight_id", "fight_date", "opponent_id", "result", "method"]
 
 
+#: Careers are handed on in parts of so many fight days, so that a very long one is spread over tasks.
+PART_DAYS = 32
+
+
+def careers(entries: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Where each fight stands in its fighter's career, and the careers.
+
+    Earlier fights are the first entries of a career, so no list has to be moved for
+    every fight. The first table has ``fighter_id``, ``fight_id``, ``part`` and
+    ``before``, the number of fights on earlier days, for every row of ``entries``. The
+    second has, by ``fighter_id`` and ``part``, the ``career``: all fights up to the
+    end of that part, by date and fight_id, each with ``fields``, of which the first is
+    fight_id. Most fighters have one part. ``entries`` need a fighter and a date.
+    """
+    by_day = Window.partitionBy("fighter_id").orderBy("fight_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    part = F.floor((F.row_number().over(by_day) - 1) / PART_DAYS).cast("int")
+    places = (entries.groupBy("fighter_id", "fight_date")
+              .agg(F.count(F.lit(1)).alias("n"), F.collect_list("fight_id").alias("fights"))
+              .withColumns({"part": part, "before": F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("int")})
+              .select("fighter_id", "part", "before", F.explode("fights").alias("fight_id")))
+    days = (entries.groupBy("fighter_id", "fight_date")
+            .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("day"))
+            .withColumn("part", part))
+    parts = (days.groupBy("fighter_id", "part")
+             .agg(F.sort_array(F.collect_list(F.struct("fight_date", "day"))).alias("days"))
+             .select("fighter_id", "part", F.flatten("days.day").alias("fights")))
+    so_far = Window.partitionBy("fighter_id").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    return places, parts.select(
+        "fighter_id", "part", F.flatten(F.collect_list("fights").over(so_far)).alias("career"))
+
+
 def prior_history(appearances: DataFrame, excluded_ids: DataFrame | None = None,
                   fields: list[str] | None = None) -> DataFrame:
     """Every appearance with the fighter's earlier fights, oldest first.
@@ -140,25 +172,23 @@ def prior_history(appearances: DataFrame, excluded_ids: DataFrame | None = None,
     Ties on a date are ordered by fight_id. Fighters in ``excluded_ids`` (the
     placeholder) get an empty array for their own appearances; their fights
     still appear in their opponents' histories. The history is as long as the
-    career, so the array grows quadratically with it: only this operator
-    builds it, and ``fields`` narrows what each entry carries.
+    career, so the result grows quadratically with it: only this operator
+    builds it, and ``fields`` narrows what each entry carries. What is shuffled
+    are careers, which grow with the number of fights.
     """
     fields = list(fields or HISTORY_FIELDS)
     if fields[0] != "fight_id":
         fields = ["fight_id", *[f for f in fields if f != "fight_id"]]
-    source = appearances
+    known = F.col("fighter_id").isNotNull() & F.col("fight_date").isNotNull()
+    source, others = appearances.where(known), appearances.where(~known)
     if excluded_ids is not None:
+        others = others.unionByName(source.join(excluded_ids, "fighter_id", "left_semi"))
         source = source.join(excluded_ids, "fighter_id", "left_anti")
-    days = (source.groupBy("fighter_id", "fight_date")
-            .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("day")))
-    before = (Window.partitionBy("fighter_id").orderBy("fight_date")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    hist = days.select("fighter_id", "fight_date",
-                       F.flatten(F.collect_list("day").over(before)).alias("prior"))
-    empty = F.array().cast(hist.schema["prior"].dataType)
-    return (appearances.select("fight_id", "fighter_id", "fight_date")
-            .join(hist, ["fighter_id", "fight_date"], "left")
-            .select("fight_id", "fighter_id", F.coalesce("prior", empty).alias("prior")))
+    places, whole = careers(source, fields)
+    found = places.join(whole, ["fighter_id", "part"]).select(
+        "fight_id", "fighter_id", F.slice("career", F.lit(1), F.col("before")).alias("prior"))
+    empty = F.array().cast(found.schema["prior"].dataType)
+    return found.unionByName(others.select("fight_id", "fighter_id", empty.alias("prior")))
 
 
 def win_streaks(appearances: DataFrame) -> DataFrame:

@@ -34,3 +34,15 @@ def test_appearance_stats_sql(spark, data_dir, con):
            + ", ".join(appearances.STATS) + ", "
            + ", ".join(f"opp_{s}" for s in appearances.STATS) + " FROM stats")
     assert_same(df, con, sql)
+
+
+def test_long_histories_are_listed_after_the_last_shuffle(spark):
+    # Made-up career: 200 fights on 100 days.
+    fights = spark.range(200).selectExpr(
+        "format_string('x%03d', id) AS fight_id", "date_add(DATE'2000-01-01', CAST(id div 2 AS INT)) AS fight_date",
+        "'a' AS fighter_id", "concat('o', id) AS opponent_id", "'win' AS result", "'KO' AS method")
+    found = history.prior_history(fights)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("slice(")]
+    for row in found.collect():
+        assert [p.fight_id for p in row.prior] == [f"x{i:03d}" for i in range(int(row.fight_id[1:]) // 2 * 2)]
