@@ -63,6 +63,12 @@ def test_preprocessing_ignores_test_rows(spark, model_input):
     assert sorted(before.categories.collect()) == sorted(after.categories.collect())
 
 
+def test_few_training_rows_make_one_short_task(spark, model_input):
+    prep = md.Preprocessing.fit(model_input)
+    vectors = md.cached_vectors(prep, model_input.repartition(50))
+    assert vectors.rdd.getNumPartitions() == 1 and vectors.count() == model_input.count()
+
+
 def test_cross_validation_folds_and_best(spark, sf_small):
     df = FightData(spark, sf_small).model_input
     grid = {"logistic": [{"penalty": 0.0}, {"penalty": 0.1}],
