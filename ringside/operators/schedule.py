@@ -9,7 +9,9 @@ opponents', and so on: one linear equation per fighter,
 of fights does not matter. With one row per fighter there is no matrix to hold:
 Spark multiplies by it with a join over the pairs who met and a grouped sum, and
 the conjugate gradient method needs one such product per step. Its steps grow with
-the square root of the longest career, not with the number of fighters.
+the square root of the longest career, not with the number of fighters. The pairs are
+stored by fighter, and each step sends them one number per fighter; so what a step
+moves grows with the fighters, not with the fights.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ MEAN_RATING = 1500.0
 RESULT_POINTS = 500.0
 #: Ratings below this size are exact to this size rather than to a share of it.
 SMALLEST = 1e-6
+#: Up to so many fighters, a step broadcasts their numbers to the pairs; more are joined.
+BROADCAST_FIGHTERS = 5_000_000
 
 
 def decided_bouts(fights: DataFrame, excluded_ids: DataFrame | None = None) -> DataFrame:
@@ -39,11 +43,13 @@ def decided_bouts(fights: DataFrame, excluded_ids: DataFrame | None = None) -> D
     return bouts.select("winner_id", "other_id")
 
 
-def _times_matrix(rows: DataFrame, meetings: DataFrame, column: str, name: str) -> DataFrame:
+def _times_matrix(rows: DataFrame, meetings: DataFrame, few: bool, column: str, name: str) -> DataFrame:
     """``rows`` with the product of the equations' matrix and ``column`` as ``name``."""
-    pulls = (meetings.join(rows.select(F.col("fighter_id").alias("opponent_id"), column), "opponent_id")
-             .groupBy("fighter_id").agg(F.sum(F.col("n") * F.col(column)).alias("_pull")))
-    return (rows.join(pulls, "fighter_id")
+    sent = rows.select(F.col("no").alias("other"), column)
+    if few:
+        sent = F.broadcast(sent)
+    pulls = meetings.join(sent, "other").groupBy("no").agg(F.sum(F.col("n") * F.col(column)).alias("_pull"))
+    return (rows.join(pulls, "no")
             .withColumn(name, F.col("weight") * F.col(column) - F.col("_pull")).drop("_pull"))
 
 
@@ -62,27 +68,35 @@ def schedule_adjusted_ratings(bouts: DataFrame, accuracy: float = 1e-5) -> DataF
     largest residual; that bound, taken from the equations themselves at the end,
     decides when to stop. Every step is stored, so a lost executor repeats one step
     at most. An empty table gives an empty result.
+
+    Fighters are told apart by a number, which takes less room in every step than the id.
     """
     sides = F.inline(F.array(
         F.struct(F.col("winner_id").alias("fighter_id"), F.col("other_id").alias("opponent_id"),
                  F.lit(1).alias("won")),
         F.struct(F.col("other_id").alias("fighter_id"), F.col("winner_id").alias("opponent_id"),
                  F.lit(0).alias("won"))))
-    meetings = stored(bouts.select(sides).groupBy("fighter_id", "opponent_id").agg(
+    pairs = stored(bouts.select(sides).groupBy("fighter_id", "opponent_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("won").alias("wins")), "meetings")
-    records = stored(meetings.groupBy("fighter_id").agg(F.sum("n").alias("n_fights"), F.sum("wins").alias("wins"))
-                     .withColumn("losses", F.col("n_fights") - F.col("wins")), "records")
+    records = stored(pairs.groupBy("fighter_id").agg(F.sum("n").alias("n_fights"), F.sum("wins").alias("wins"))
+                     .withColumns({"losses": F.col("n_fights") - F.col("wins"),
+                                   "no": F.monotonically_increasing_id()}), "records")
+    few = records.count() <= BROADCAST_FIGHTERS
+    meetings = stored(pairs.join(records.select("fighter_id", "no"), "fighter_id")
+                      .join(records.select(F.col("fighter_id").alias("opponent_id"), F.col("no").alias("other")),
+                            "opponent_id").select("no", "other", "n").repartition("no"), "meetings")
     weight = 2.0 + F.col("n_fights")
     points = RESULT_POINTS * (F.col("wins") - F.col("losses"))
     # Unknowns are distances from the mean rating, so every fighter starts at 0.
-    solved = records.select("fighter_id", weight.alias("weight"), points.alias("b"), F.lit(0.0).alias("x"))
+    equations = records.select("no", weight.alias("weight"), points.alias("b"))
+    solved = equations.withColumn("x", F.lit(0.0))
     while True:
-        start = stored(_times_matrix(solved, meetings, "x", "ax")
-                       .select("fighter_id", "weight", "b", "x", (F.col("b") - F.col("ax")).alias("r")), "ratings")
+        start = stored(_times_matrix(solved, meetings, few, "x", "ax")
+                       .select("no", "weight", "x", (F.col("b") - F.col("ax")).alias("r")), "ratings")
         if _close(*start.agg(F.max(F.abs("r")), F.min(F.abs(F.col("x") + MEAN_RATING))).first(), accuracy):
             break
-        solved = _descend(start, meetings, accuracy)
-    return records.join(start, "fighter_id").select(
+        solved = equations.join(_descend(start, meetings, few, accuracy), "no")
+    return records.join(start, "no").select(
         "fighter_id", "n_fights", "wins", "losses", (F.col("x") + MEAN_RATING).alias("rating"))
 
 
@@ -90,27 +104,27 @@ def _close(residual: float | None, rating: float | None, accuracy: float) -> boo
     return residual is None or residual / 2 <= max(accuracy * rating, SMALLEST)
 
 
-def _descend(start: DataFrame, meetings: DataFrame, accuracy: float) -> DataFrame:
-    """Conjugate gradient steps from ``start`` until its own residual is small enough.
+def _descend(start: DataFrame, meetings: DataFrame, few: bool, accuracy: float) -> DataFrame:
+    """``no`` and ``x`` after conjugate gradient steps from ``start``, once its own residual is small enough.
 
     The variant of Chronopoulos and Gear (1989) takes both products of a step at
     once, so each step is one stored table and one aggregate over it.
     """
     def with_product(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("u", F.col("r") / F.col("weight"))
-        return stored(_times_matrix(rows, meetings, "u", "w").drop("u"), "ratings")
+        return stored(_times_matrix(rows, meetings, few, "u", "w").drop("u"), "ratings")
 
     state = with_product(start.withColumns({"p": F.lit(0.0), "s": F.lit(0.0)}))
     before, step = None, None
     while True:
         ru, wu, residual, rating = _sums(state)
         if _close(residual, rating, accuracy / 2):
-            return state.select("fighter_id", "weight", "b", "x")
+            return state.select("no", "x")
         turn = ru / before if before else 0.0
         step = ru / (wu - turn * ru / step if before else wu)
         before = ru
         p = F.col("r") / F.col("weight") + turn * F.col("p")
         s = F.col("w") + turn * F.col("s")
         state = with_product(state.select(
-            "fighter_id", "weight", "b", (F.col("x") + step * p).alias("x"),
+            "no", "weight", (F.col("x") + step * p).alias("x"),
             (F.col("r") - step * s).alias("r"), p.alias("p"), s.alias("s")))

@@ -58,6 +58,22 @@ def test_ratings_of_a_hub_a_chain_and_an_island(spark):
     check_ratings(rows, bouts)
 
 
+def test_a_step_moves_fighters_but_not_their_meetings(spark):
+    # Made-up numbers: three fighters, of whom the first met both others.
+    rows = spark.createDataFrame([(1, 4.0, 1.0), (2, 3.0, 2.0), (3, 3.0, 5.0)], "no long, weight double, x double")
+    meetings = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (1, 3, 1), (3, 1, 1)], "no long, other long, n long")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for few in (True, False):
+            product = schedule._times_matrix(rows, meetings, few, "x", "ax")
+            plan = product._jdf.queryExecution().executedPlan().toString()
+            assert ("hashpartitioning(other" in plan) != few
+            assert {r["no"]: r["ax"] for r in product.collect()} == {1: -3.0, 2: 5.0, 3: 14.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 def test_ratings_without_fights(spark):
     none = spark.createDataFrame([], "winner_id string, other_id string")
     assert schedule.schedule_adjusted_ratings(none).collect() == []
