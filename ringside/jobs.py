@@ -667,7 +667,7 @@ def opponent_elo_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_leader_by_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who led each round by significant strikes, and whether the leader won."""
     d = FightData(spark, data_dir)
-    return an.round_leader_by_strikes(d.fights, d.rounds)
+    return an.round_leader_by_strikes(d.fights, ig.valid_rounds(d.raw_rounds, d.fights))
 
 
 def title_fight_history(spark: SparkSession, data_dir: str) -> DataFrame:

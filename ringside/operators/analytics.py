@@ -86,18 +86,23 @@ def stance_matchup_rates(matchups: DataFrame) -> DataFrame:
                  F.avg("label").alias("f1_win_rate")))
 
 
-def round_leader_by_strikes(fights: DataFrame, rounds: DataFrame) -> DataFrame:
+def round_leader_by_strikes(fights: DataFrame, scrapes: DataFrame) -> DataFrame:
     """Who landed more significant strikes in each round, and whether they won the fight.
 
+    ``scrapes`` are all valid scrapes of rounds. The latest of each corner is taken in
+    the same aggregate that puts the corners side by side, as every further one would
+    hold all rounds of a task in memory again.
+
     The share of leading fighters who won is per round number, of which a fight has
     five at most, so that table is broadcast.
     """
-    sig = F.col("sig_str_landed")
-    per_round = (rounds.select("fight_id", "fighter_id", "round_number", "sig_str_landed")
+    def latest(corner: str) -> F.Column:
+        return F.max_by("sig_str_landed", F.when(F.col("fighter_id") == F.col(corner), F.col("scraped_at")))
+
+    per_round = (scrapes.select("fight_id", "fighter_id", "round_number", "sig_str_landed", "scraped_at")
                  .join(fights.select("fight_id", "fighter1_id", "fighter2_id", "winner_id"), "fight_id")
                  .groupBy("fight_id", "round_number", "fighter1_id", "fighter2_id", "winner_id")
-                 .agg(F.max(F.when(F.col("fighter_id") == F.col("fighter1_id"), sig)).alias("f1_sig_landed"),
-                      F.max(F.when(F.col("fighter_id") == F.col("fighter2_id"), sig)).alias("f2_sig_landed")))
+                 .agg(latest("fighter1_id").alias("f1_sig_landed"), latest("fighter2_id").alias("f2_sig_landed")))
     led = per_round.withColumn(
         "leader_id", F.when(F.col("f1_sig_landed") > F.col("f2_sig_landed"), F.col("fighter1_id"))
         .when(F.col("f1_sig_landed") < F.col("f2_sig_landed"), F.col("fighter2_id"))

@@ -173,10 +173,14 @@ def latest_rounds(kept: DataFrame) -> DataFrame:
                  F.max("scraped_at").alias("scraped_at")))
 
 
+def valid_rounds(raw_rounds: DataFrame, fights: DataFrame) -> DataFrame:
+    """Every scrape of a round that passes the checks."""
+    return tag_round_rejects(raw_rounds, fights).where(F.col("reject_reason").isNull())
+
+
 def clean_rounds(raw_rounds: DataFrame, fights: DataFrame) -> DataFrame:
     """Kept round rows: the latest scrape of each (fight, fighter, round)."""
-    return latest_rounds(
-        tag_round_rejects(raw_rounds, fights).where(F.col("reject_reason").isNull()))
+    return latest_rounds(valid_rounds(raw_rounds, fights))
 
 
 def round_quarantine(raw_rounds: DataFrame, fights: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def test_rounds_scan_reads_only_used_measures(spark, sf_small):
         assert not cols & {"head_landed", "leg_attempts", "clinch_landed", "ground_attempts"}
 
 
+def test_round_leaders_take_the_latest_scrape_in_one_aggregate(spark, sf_small):
+    text = _plan(jobs.round_leader_by_strikes(spark, sf_small))
+    assert not re.search(r"Keys \[\d+\]: \[fight_id#\d+, fighter_id#", text)
+
+
 def test_fight_scans_push_filters(spark, sf_small):
     df = jobs.fight_totals(spark, sf_small)
     text = _plan(df)
