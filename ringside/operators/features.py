@@ -1,8 +1,7 @@
 """Matchup features: both corners' pre-fight measures side by side.
 
 Everything here is keyed by fight_id. Corner rows are folded into one row per
-fight by a grouped pivot (one shuffle with map-side combine) instead of two
-self-joins.
+fight by a grouped pivot (one shuffle) instead of two self-joins.
 """
 
 from __future__ import annotations
@@ -15,25 +14,28 @@ from ringside.operators.history import PRIOR_MEASURES
 LABEL_COLUMNS = ["fight_id", "fight_date", "label"]
 
 
-def label_outcome(fights: DataFrame) -> DataFrame:
-    """1.0 when fighter 1 won, 0.0 when fighter 2 won; undecided fights dropped."""
+def with_outcomes(fights: DataFrame) -> DataFrame:
+    """``fights`` with ``label``: 1.0 when fighter 1 won, 0.0 when fighter 2 won; undecided ones dropped."""
     label = (F.when(F.col("winner_id") == F.col("fighter1_id"), F.lit(1.0))
              .when(F.col("winner_id") == F.col("fighter2_id"), F.lit(0.0)))
-    return (fights.select("fight_id", "fight_date", label.alias("label"))
-            .where(F.col("label").isNotNull()))
+    return fights.withColumn("label", label).where(F.col("label").isNotNull())
+
+
+def label_outcome(fights: DataFrame) -> DataFrame:
+    """Decided fights with their date and label."""
+    return with_outcomes(fights).select(*LABEL_COLUMNS)
 
 
 def corner_measures(measures: DataFrame, names: list[str] | None = None) -> DataFrame:
     """One row per fight with ``f1_*`` and ``f2_*`` copies of per-corner measures.
 
-    ``measures`` has fight_id, corner and the named measure columns.
+    ``measures`` has fight_id, corner and the named measure columns, one row per
+    corner. These rows are dealt out by fight first: the two corners of a fight come
+    from different tasks, so combining before that would only make the rows wider.
     """
     names = names or PRIOR_MEASURES
-    aggs = []
-    for c in (1, 2):
-        for m in names:
-            aggs.append(F.max_by(F.col(m), F.col("corner") == c).alias(f"f{c}_{m}"))
-    return measures.groupBy("fight_id").agg(*aggs)
+    return measures.repartition("fight_id").groupBy("fight_id").agg(
+        *[F.max(F.when(F.col("corner") == c, F.col(m))).alias(f"f{c}_{m}") for c in (1, 2) for m in names])
 
 
 def with_win_rates(df: DataFrame) -> DataFrame:
@@ -75,19 +77,16 @@ PHYSICAL = ["height_in", "weight_lbs", "reach_in", "age"]
 RATE_DIFFS = ["slpm", "str_acc", "sapm", "str_def", "td_avg", "td_acc", "td_def", "sub_avg"]
 
 
-def fight_frame(fights: DataFrame, corners: DataFrame, profiled: DataFrame) -> DataFrame:
+def fight_frame(profiled: DataFrame, corners: DataFrame) -> DataFrame:
     """Clean fights with both corners' measures, profiles and ages.
 
-    ``profiled`` is the output of attach_profiles.
+    ``profiled`` is the output of attach_profiles, one row per clean fight.
     """
-    prof = profiled.select(
-        "fight_id",
+    frame = profiled.select(
+        "fight_id", "fight_date", "fighter1_id", "fighter2_id", "winner_id",
+        "weight_class", "fight_format", "fight_type",
         *[F.col(f"{c}_{p}") for c in ("f1", "f2")
-          for p in ("height_in", "weight_lbs", "reach_in", "stance", "dob")])
-    frame = (fights.select("fight_id", "fight_date", "fighter1_id", "fighter2_id",
-                           "weight_class", "fight_format", "fight_type")
-             .join(corners, "fight_id", "left")
-             .join(prof, "fight_id", "left"))
+          for p in ("height_in", "weight_lbs", "reach_in", "stance", "dob")]).join(corners, "fight_id", "left")
     frame = with_win_rates(frame)
     for c in ("f1", "f2"):
         frame = frame.withColumn(f"{c}_age", age_years(f"{c}_dob"))
@@ -106,17 +105,16 @@ DIFF_FEATURES = [f"diff_{m}" for m in MATCHUP_MEASURES]
 CATEGORICAL_FEATURES = ["f1_stance", "f2_stance", "weight_class", "title"]
 
 
-def matchup_features(labels: DataFrame, frame: DataFrame) -> DataFrame:
-    """Model input: one labelled row per decided fight, no outcome fields.
+def matchup_features(frame: DataFrame) -> DataFrame:
+    """Model input: one labelled row per decided fight of ``fight_frame``, no outcome fields.
 
-    Only pre-fight measures and fixed fight attributes enter; winner, loser,
+    Besides the label, only pre-fight measures and fixed fight attributes enter; winner, loser,
     method, end time and the fight's own rounds never do.
     """
     cols = []
     for m in MATCHUP_MEASURES:
         cols += [F.col(f"f1_{m}"), F.col(f"f2_{m}"), diff(m)]
-    return (labels.select("fight_id", "label")
-            .join(frame, "fight_id", "inner")
+    return (with_outcomes(frame)
             .select("fight_id", "fight_date", "label", "weight_class", "fight_format",
                     F.coalesce(F.col("fight_type") == "title", F.lit(False)).alias("title"),
                     "f1_stance", "f2_stance", *cols))

@@ -90,7 +90,7 @@ class FightData:
 
     @cached_property
     def frame(self) -> DataFrame:
-        return ft.fight_frame(self.fights, self.corners, self.profiled)
+        return ft.fight_frame(self.profiled, self.corners)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -98,7 +98,7 @@ class FightData:
 
     @cached_property
     def matchups(self) -> DataFrame:
-        return ft.matchup_features(self.labels, self.frame)
+        return ft.matchup_features(self.frame)
 
     @cached_property
     def split_matchups(self) -> DataFrame:

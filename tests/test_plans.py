@@ -39,6 +39,11 @@ def test_round_leaders_take_the_latest_scrape_in_one_aggregate(spark, sf_small):
     assert not re.search(r"Keys \[\d+\]: \[fight_id#\d+, fighter_id#", text)
 
 
+def test_matchups_scan_the_clean_fights_four_times(spark, sf_small):
+    text = _plan(jobs.matchup_features(spark, sf_small))
+    assert len(re.findall(r"Location: .*clean-fights", text)) <= 4
+
+
 def test_fight_scans_push_filters(spark, sf_small):
     df = jobs.fight_totals(spark, sf_small)
     text = _plan(df)
