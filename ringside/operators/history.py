@@ -28,14 +28,36 @@ def _when(cond: Column, value: Column) -> Column:
     return F.when(cond, value)
 
 
+#: Results as digits of two bits in one number, the latest fight in the lowest; 0 is no fight.
+WIN, LOSS, UNDECIDED = 1, 2, 3
+
+
+def _shifted(digits: Column, places: Column) -> Column:
+    return F.call_function("shiftleft", digits.cast("long"), (2 * places).cast("int"))
+
+
+def last_results(days: list[Column]) -> Column:
+    """The digits of several fight days in a row, given as ``d_last``, the latest day first.
+
+    A day's number has its digits above three bits that hold how many there are.
+    """
+    results, n = F.lit(0).cast("long"), F.lit(0)
+    for day in days:
+        day = F.coalesce(day, F.lit(0))
+        results = results + _shifted(F.shiftright(day, 3), n)
+        n = n + day.bitwiseAND(F.lit(7))
+    return results
+
+
 def daily_ledger(stats: DataFrame) -> DataFrame:
     """Partial sums per fighter and fight date, from attach_fight_stats rows."""
     own = F.col("n_rounds").isNotNull()
     slpm_ok = F.col("sig_str_landed").isNotNull() & F.col("duration_s").isNotNull()
     sapm_ok = F.col("opp_sig_str_landed").isNotNull() & F.col("duration_s").isNotNull()
-    # Only the day's last few results are listed; recent form never needs more.
+    # Only the day's last few results are kept, as digits; recent form never needs more.
     from_last = F.row_number().over(Window.partitionBy("fighter_id", "fight_date").orderBy(F.desc("fight_id")))
-    listed = _when(F.col("_from_last") <= MAX_FORM, F.struct("fight_id", "result"))
+    code = F.when(F.col("result") == "win", WIN).when(F.col("result") == "loss", LOSS).otherwise(UNDECIDED)
+    digit = _when(F.col("_from_last") <= MAX_FORM, _shifted(code, F.col("_from_last") - 1))
     return (stats.withColumn("_from_last", from_last).groupBy("fighter_id", "fight_date").agg(
         F.count(F.lit(1)).alias("d_n"),
         F.count_if(F.col("result") == "win").alias("d_win"),
@@ -55,9 +77,8 @@ def daily_ledger(stats: DataFrame) -> DataFrame:
         F.sum(_when(own, F.col("td_attempts"))).alias("d_td_att"),
         F.sum(_when(own, F.col("opp_td_landed"))).alias("d_opp_td_landed"),
         F.sum(_when(own, F.col("opp_td_attempts"))).alias("d_opp_td_att"),
-        F.sort_array(F.collect_list(listed)).alias("_day_last"),
-    ).withColumn("d_results", F.transform("_day_last", lambda s: s["result"]))
-        .drop("_day_last"))
+        (8 * F.sum(digit) + F.least(F.count(F.lit(1)), F.lit(MAX_FORM))).alias("d_last"),
+    ))
 
 
 SUM_COLUMNS = ["n", "win", "loss", "slpm_num", "slpm_den", "sapm_num", "sapm_den",
@@ -68,10 +89,10 @@ COUNT_COLUMNS = {"n", "win", "loss", "td_n", "sub_n"}
 
 
 def form_value(results: Column, n: int) -> Column:
-    """Share of wins among the decided results of the last ``n`` entries."""
-    last = F.slice(results, F.greatest(F.size(results) - n + 1, F.lit(1)), n)
-    wins = F.size(F.filter(last, lambda r: r == "win"))
-    losses = F.size(F.filter(last, lambda r: r == "loss"))
+    """Share of wins among the decided ones of the last ``n`` results, given as digits."""
+    last = [F.shiftright(results, 2 * i).bitwiseAND(F.lit(3)) for i in range(n)]
+    wins = sum((r == WIN).cast("int") for r in last)
+    losses = sum((r == LOSS).cast("int") for r in last)
     return F.when(wins + losses > 0, wins / (wins + losses))
 
 
@@ -97,11 +118,10 @@ def cumulative_ledger(ledger: DataFrame) -> DataFrame:
     """Each ledger day with the sums of all the fighter's earlier days."""
     by_day = Window.partitionBy("fighter_id").orderBy("fight_date")
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    recent = by_day.rowsBetween(-MAX_FORM, -1)
     return ledger.select(
         "fighter_id", "fight_date", "d_n",
         *[F.sum(f"d_{c}").over(before).alias(f"p_{c}") for c in SUM_COLUMNS],
-        F.flatten(F.collect_list("d_results").over(recent)).alias("p_results"),
+        last_results([F.lag("d_last", k).over(by_day) for k in range(1, MAX_FORM + 1)]).alias("p_results"),
         F.lag("fight_date").over(by_day).alias("p_last_date"),
     )
 
@@ -357,11 +377,9 @@ def measures_as_of(stats: DataFrame, fighters: DataFrame, on: str) -> DataFrame:
     recent = (ledger.withColumn("_k", F.row_number().over(latest_days))
               .where(F.col("_k") <= MAX_FORM)
               .groupBy("fighter_id")
-              .agg(F.sort_array(F.collect_list(F.struct("fight_date", "d_results"))).alias("_days"))
-              .select("fighter_id",
-                      F.flatten(F.transform("_days", lambda s: s["d_results"])).alias("p_results")))
+              .agg(last_results([F.max(F.when(F.col("_k") == k, F.col("d_last")))
+                                 for k in range(1, MAX_FORM + 1)]).alias("p_results")))
     return (fighters.select("fighter_id").distinct()
             .join(sums, "fighter_id", "left").join(recent, "fighter_id", "left")
             .select("fighter_id", *measures_from_sums("p_"),
-                    *[form_value(F.coalesce(F.col("p_results"), F.array().cast("array<string>")), n)
-                      .alias(f"form_{n}") for n in FORM_WINDOWS]))
+                    *[form_value(F.coalesce("p_results", F.lit(0)), n).alias(f"form_{n}") for n in FORM_WINDOWS]))

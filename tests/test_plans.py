@@ -44,6 +44,10 @@ def test_matchups_scan_the_clean_fights_four_times(spark, sf_small):
     assert len(re.findall(r"Location: .*clean-fights", text)) <= 4
 
 
+def test_recent_form_keeps_no_lists(spark, sf_small):
+    assert "collect_list" not in _plan(jobs.matchup_features(spark, sf_small))
+
+
 def test_fight_scans_push_filters(spark, sf_small):
     df = jobs.fight_totals(spark, sf_small)
     text = _plan(df)
