@@ -1,6 +1,7 @@
 """Snapshot table: invariants, agreement with the flat queries, and refresh."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from ringside import jobs
 from ringside.plans import snapshots as sp
 from ringside.plans.fightdata import FightData
 from ringside.operators import ingest, nested
+from ringside.schema import SNAPSHOT_TABLE
+from ringside.session import shared_dir
 from ringside.sources import snapshots as sn
 
 
@@ -106,6 +109,22 @@ def test_refresh_rewrites_only_affected_years(spark, sf_small, tmp_path):
     assert len(changed) < len(before)
 
 
+def _bytes(folder):
+    return sum(f.stat().st_size for f in Path(folder).rglob("*") if f.is_file())
+
+
+def test_refresh_stores_rebuilt_histories_once(spark, sf_small, tmp_path):
+    d = FightData(spark, sf_small)
+    since = d.raw_fights.agg(F.max("scraped_at").alias("t")).first()["t"] - timedelta(days=400)
+    path = tmp_path / "snap"
+    sp.write_snapshots(d.fights.limit(0).select(
+        [F.lit(None).cast(f.dataType).alias(f.name) for f in SNAPSHOT_TABLE]), str(path))
+    elsewhere = shared_dir(spark).removeprefix("file:")
+    table, others = _bytes(path), _bytes(elsewhere)
+    sp.refresh_snapshots(spark, str(path), d.raw_fights, d.raw_rounds, d.raw_fighters, since)
+    assert _bytes(elsewhere) - others < (_bytes(path) - table) / 2
+
+
 def test_readers_keep_the_old_table_when_a_refresh_stops(spark, sf_small, tmp_path, monkeypatch):
     d = FightData(spark, sf_small)
     since = d.raw_fights.agg(F.max("scraped_at").alias("t")).first()["t"] - timedelta(days=400)
