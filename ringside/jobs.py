@@ -580,7 +580,7 @@ def predict_matchup(spark: SparkSession, data_dir: str, fighter_a: str | None =
         model_path = scratch_path(spark, "model-logistic")
         md.fit(d.model_input, "logistic").save(model_path)
     fitted = md.FittedModel.load(spark, model_path)
-    bout = md.proposed_bout(d.stats, d.profiles, fighter_a, fighter_b, fight_date)
+    bout = md.proposed_bout(d.stats_of([fighter_a, fighter_b]), d.profiles, fighter_a, fighter_b, fight_date)
     return md.predict_bout(fitted, bout)
 
 

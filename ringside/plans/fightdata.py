@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringside.operators import appearances as ap
 from ringside.operators import features as ft
@@ -75,6 +76,13 @@ class FightData:
     def stats(self) -> DataFrame:
         return ap.attach_fight_stats(self.appearances, self.totals)
 
+    def stats_of(self, fighter_ids: list[str]) -> DataFrame:
+        """``stats`` of these fighters' fights alone, from the rounds of those fights."""
+        fights = self.fights.where(F.col("fighter1_id").isin(fighter_ids) | F.col("fighter2_id").isin(fighter_ids))
+        raw = self.raw_rounds.join(F.broadcast(fights.select("fight_id")), "fight_id", "left_semi")
+        rounds = ig.clean_rounds(raw, fights)
+        return ap.attach_fight_stats(ap.fighter_appearances(fights), ap.fight_totals(rounds))
+
     @cached_property
     def measures(self) -> DataFrame:
         """Pre-fight record, rates, form and layoff of every appearance."""

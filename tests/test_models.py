@@ -137,6 +137,15 @@ def test_predict_matchup_debut_and_known(spark, sf_small):
     assert r["favourite"] in ("no-such-fighter", "another-unknown")
 
 
+def test_stats_of_two_fighters_read_only_their_fights(spark, sf_small):
+    d = FightData(spark, sf_small)
+    two = [r["fighter_id"] for r in d.appearances.groupBy("fighter_id").count().orderBy("count", "fighter_id").tail(2)]
+    mine = F.col("fighter_id").isin(two)
+    found = d.stats_of(two)
+    assert sorted(map(str, found.where(mine).collect())) == sorted(map(str, d.stats.where(mine).collect()))
+    assert found.where(~mine & ~F.col("opponent_id").isin(two)).isEmpty()
+
+
 def test_saved_model_scores_every_fight_like_training(spark, sf_small):
     df = FightData(spark, sf_small).model_input
     path = scratch_path(spark, "model-logistic-test")
