@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,20 @@ def test_permutation_reaches_every_row(spark):
     assert met == {(i, j) for i in range(40) for j in range(40) if i != j}
 
 
+def test_shuffled_features_are_preprocessed_once(spark, sf_small, monkeypatch):
+    df = FightData(spark, sf_small).model_input
+    fitted = md.fit(df, "logistic")
+    test = md._in_random_order(df.where("split = 'test'"), md.SEED).cache()
+    n, shifts = test.count(), random.Random(md.SEED)
+    names = ["diff_age", "weight_class"]
+    want = {c: md.accuracy(fitted.score(test)) - md.accuracy(fitted.score(
+        md._permuted(test, c, shifts.randrange(1, n), n))) for c in names}
+    calls, features = [], md.Preprocessing.features
+    monkeypatch.setattr(md.Preprocessing, "features", lambda *a: calls.append(1) or features(*a))
+    assert md.permutation_drop(fitted, df, names) == pytest.approx(want, abs=1e-12)
+    assert len(calls) == 1
+
+
 def test_predict_matchup_debut_and_known(spark, sf_small):
     row = jobs.predict_matchup(spark, sf_small, "no-such-fighter", "another-unknown",
                                "2030-01-01").collect()
